@@ -15,6 +15,15 @@ Layout:
     streaming  Structured Streaming jobs over the client event feed
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions of this package that run on executors (pandas UDFs and
+# stateful stream functions) are shipped by value, so executors need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 from bazaar.session import build_session, work_dir
 
 __all__ = ["build_session", "work_dir"]

@@ -208,3 +208,23 @@ def session_numbers(df: DataFrame, keys, ts: str, tie: str, chunk: Column,
     out = _join_back(rows, per_chunk, keys)
     out = out.withColumn(name, (F.col("_off") + F.col("_lcum") - 1 + F.col("_first_start")).cast("int"))
     return out.drop("_prev", "_start", "_lcum", "_off", "_first_start", _CHUNK)
+
+
+def max_before(df: DataFrame, order: str, value: str, chunk: Column, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over rows whose ``order`` is strictly
+    smaller (null when there is none), over the whole frame.
+
+    Computed on the distinct ``order`` instants: a running maximum inside each
+    chunk of instants plus the maxima of earlier chunks, so no task sorts the
+    whole frame.  ``chunk`` must be non-decreasing in ``order``.
+    """
+    inst = (df.groupBy(order).agg(F.max(value).alias("_m"))
+            .withColumn("_all", F.lit(0)).withColumn(_CHUNK, chunk))
+    w = Window.partitionBy("_all", _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inst = inst.withColumn("_local", F.max("_m").over(w))
+    per_chunk = inst.groupBy("_all", _CHUNK).agg(F.max("_m").alias("_cm"))
+    wc = Window.partitionBy("_all").orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    per_chunk = per_chunk.select("_all", _CHUNK, F.max("_cm").over(wc).alias("_prior"))
+    inst = _join_back(inst, per_chunk, ["_all"]).select(
+        F.col(order).alias("_o"), F.greatest("_local", "_prior").alias(name))
+    return df.join(inst, df[order] == inst["_o"], "left").drop("_o")

@@ -11,7 +11,7 @@ import pytest
 from tests.oracle import assert_same
 
 MODULES = ["bazaar.plans.star", "bazaar.plans.commerce", "bazaar.plans.activity", "bazaar.plans.customers",
-           "bazaar.plans.catalog", "bazaar.plans.quality"]
+           "bazaar.plans.catalog", "bazaar.plans.quality", "bazaar.plans.exchange"]
 
 
 def _cases():
