@@ -593,3 +593,15 @@ SELECT (floor(balance / 100) * 100)::DECIMAL(14,2) AS bucket_lo,
        COUNT(*)::BIGINT AS n_accounts
 FROM accounts WHERE balance IS NOT NULL GROUP BY 1, 2
 """
+
+
+def approx_purchase_quantiles_by_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of purchase totals per market
+    (null market a group of its own); each answer is a total from the group."""
+    from bazaar.operators.sketches import approx_quantiles
+
+    p = purchases_once(tables(spark, base_dir))
+    q = approx_quantiles(F.col("total_amount").cast("double"), [0.5, 0.9, 0.99])
+    return p.groupBy("market_id").agg(F.count(F.lit(1)).alias("n_purchases"), q.alias("_q")).select(
+        "market_id", "n_purchases", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
+        F.col("_q")[2].alias("p99"))

@@ -33,13 +33,14 @@ def replay_events(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoi
 
 def _keep_first(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
-        for _ in frames:
-            pass
         return
-    batch = pd.concat(list(frames), ignore_index=True)
-    first = batch.sort_values("received_ts", kind="stable").iloc[[0]]
+    parts = list(frames)
+    batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     state.update((True,))
-    yield first
+    if len(batch) == 1:
+        yield batch
+    else:
+        yield batch.iloc[[int(batch["received_ts"].to_numpy().argmin())]]
 
 
 def first_copies(stream: DataFrame) -> DataFrame:
