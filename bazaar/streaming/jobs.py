@@ -1,9 +1,12 @@
 """Streaming jobs: replay, first copies, validated ingest, running purchases.
 
-First copies are kept with Spark's state store: per event_id the job remembers
-that the event was already emitted, and within a micro-batch it emits the copy
-received first.  The state lives in the checkpoint (use the RocksDB state
-store provider for large key counts), so a restart resumes with it.
+First copies are chosen in ``foreachBatch``: within a micro-batch the copy
+received first (an aggregate, combined map-side), then an anti join against
+the event ids already written by earlier batches.  Each batch writes under its
+own ``batch_id`` partition with dynamic partition overwrite, so a batch that
+is replayed after a failure replaces its own output and nothing is written
+twice.  The per-batch lookup reads only the ``event_id`` column of the output.
+Running sums per account keep their state in Spark's state store.
 """
 
 from __future__ import annotations
@@ -11,12 +14,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bazaar.functions.text import norm_code
 from bazaar.functions.timefmt import utc_date
+from bazaar.operators.dedup import first_copy
 from bazaar.plans.exchange import CLEAN_EVENT_DDL, rejection_reason
 from bazaar.sources.schemas import ddl_of
 from bazaar.streaming.source import event_stream, folder_stream, run_available
@@ -31,29 +36,33 @@ def replay_events(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoi
     run_available(stream.writeStream.format("parquet").outputMode("append"), checkpoint_dir, sink_dir)
 
 
-def _keep_first(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    parts = list(frames)
-    batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    state.update((True,))
-    if len(batch) == 1:
-        yield batch
-    else:
-        yield batch.iloc[[int(batch["received_ts"].to_numpy().argmin())]]
+def new_first_copies(batch: DataFrame, batch_id: int, written_dir: str) -> DataFrame:
+    """Rows of ``batch`` that are the first copy of an event not written by an
+    earlier batch (``written_dir`` holds earlier output under ``batch_id``)."""
+    firsts = first_copy(batch, "event_id", "received_ts")
+    try:
+        earlier = (batch.sparkSession.read.parquet(written_dir)
+                   .where(F.col("batch_id") < batch_id).select("event_id"))
+    except AnalysisException:
+        return firsts
+    return firsts.join(earlier, "event_id", "left_anti")
 
 
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Keep the first-received copy of each event_id across the whole stream."""
-    return stream.groupBy("event_id").applyInPandasWithState(
-        _keep_first, outputStructType=stream.schema, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows under ``batch_id``, replacing an earlier
+    attempt of the same batch (dynamic partition overwrite)."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*(partition_by or []), "batch_id").parquet(path))
 
 
 def dedup_events(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str) -> None:
     """Append the first copy of every event to a Parquet folder."""
-    stream = first_copies(event_stream(spark, landing_dir))
-    run_available(stream.writeStream.format("parquet").outputMode("append"), checkpoint_dir, sink_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(new_first_copies(batch, batch_id, sink_dir), sink_dir, batch_id)
+
+    run_available(event_stream(spark, landing_dir).writeStream.foreachBatch(handle), checkpoint_dir)
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, clean_dir: str, quarantine_dir: str,
@@ -67,9 +76,12 @@ def ingest_stream(spark: SparkSession, landing_dir: str, clean_dir: str, quarant
                   f"{checkpoint_dir}/quarantine", quarantine_dir)
     valid = raw.where(F.col("reason").isNull()).drop("reason").withColumn(
         "event_type", norm_code("event_type"))
-    clean = first_copies(valid).withColumn("event_date", utc_date("event_ts"))
-    run_available(clean.writeStream.format("parquet").outputMode("append").partitionBy("event_date"),
-                  f"{checkpoint_dir}/clean", clean_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        clean = new_first_copies(batch, batch_id, clean_dir).withColumn("event_date", utc_date("event_ts"))
+        write_batch(clean, clean_dir, batch_id, ["event_date"])
+
+    run_available(valid.writeStream.foreachBatch(handle), f"{checkpoint_dir}/clean")
 
 
 def _advance(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -89,7 +101,7 @@ def running_purchases(spark: SparkSession, first_copies_dir: str, sink_dir: str,
     Reads the first-copies folder written by ``dedup_events``; the per-account
     count and value are kept in the state store between micro-batches.
     """
-    events = folder_stream(spark, first_copies_dir, ddl_of("activity"))
+    events = folder_stream(spark, first_copies_dir, ddl_of("activity") + ", batch_id bigint")
     buys = events.where((norm_code("event_type") == "purchase") & F.col("account_id").isNotNull())
     out = buys.groupBy("account_id").applyInPandasWithState(
         _advance, outputStructType=RUNNING_DDL, stateStructType="n bigint, v double",
@@ -102,8 +114,13 @@ def read_running(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def read_events(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.schema(ddl_of("activity")).parquet(sink_dir)
+    """Rows of an event folder (a replay sink or a first-copies folder)."""
+    try:
+        return spark.read.schema(ddl_of("activity") + ", batch_id bigint").parquet(sink_dir).drop("batch_id")
+    except AnalysisException:
+        return spark.read.schema(ddl_of("activity")).parquet(sink_dir)
 
 
 def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
-    return spark.read.schema(CLEAN_EVENT_DDL).parquet(clean_dir)
+    return (spark.read.schema(CLEAN_EVENT_DDL + ", batch_id bigint").parquet(clean_dir)
+            .drop("batch_id"))

@@ -211,7 +211,7 @@ def deduped_revenue_windows(spark: SparkSession, first_copies_dir: str, out_dir:
     from bazaar.sources.schemas import ddl_of
     from bazaar.streaming.source import folder_stream
 
-    stream = folder_stream(spark, first_copies_dir, ddl_of("activity"))
+    stream = folder_stream(spark, first_copies_dir, ddl_of("activity") + ", batch_id bigint")
     run_late_aware(stream, out_dir, checkpoint_dir,
                    {"revenue": _revenue, "revenue_buyers": _revenue_buyers})
 
