@@ -496,7 +496,11 @@ GROUP BY GROUPING SETS ((market_id, channel), (market_id), (channel))
 def _month_flags(spark: SparkSession, base_dir: str, month_a: str, month_b: str) -> DataFrame:
     """Per account: did it buy in month A, in month B.  One aggregation replaces
     the intersect / except pair and shuffles each purchase once."""
-    p = purchases_once(tables(spark, base_dir))
+    lo = F.lit(f"{min(month_a, month_b)}-01 00:00:00").cast("timestamp")
+    hi = F.add_months(F.lit(f"{max(month_a, month_b)}-01").cast("date"), 1).cast("timestamp")
+    # The range predicate reaches the Parquet scan; the month test is exact.
+    p = purchases_once(tables(spark, base_dir).purchases.where(
+        (F.col("placed_ts") >= lo) & (F.col("placed_ts") < hi)))
     month = F.date_format("placed_ts", "yyyy-MM")
     return (p.where(month.isin(month_a, month_b))
             .groupBy("account_id")

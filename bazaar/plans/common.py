@@ -20,13 +20,15 @@ def tables(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
 
 
-def purchases_once(t: Tables) -> DataFrame:
+def purchases_once(t) -> DataFrame:
     """Purchases with identical repeated deliveries counted once.
 
-    Rows sharing a purchase_id are copies, so deduplicating on the key alone
-    is exact and cheaper than comparing whole rows.
+    Accepts the table set or an already filtered purchases frame.  Rows
+    sharing a purchase_id are copies, so deduplicating on the key alone is
+    exact and cheaper than comparing whole rows.
     """
-    return distinct_by(t.purchases, "purchase_id")
+    purchases = t if isinstance(t, DataFrame) else t.purchases
+    return distinct_by(purchases, "purchase_id")
 
 
 def lines_once(t: Tables) -> DataFrame:
