@@ -131,3 +131,24 @@ SELECT account_id, recency_days, frequency, monetary,
        (1 + floor(5 * (SELECT COUNT(*) FROM a b WHERE b.monetary < a.monetary) / n.n))::INTEGER AS m_score
 FROM a, n
 """
+
+
+def shared_email_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Email addresses used by two or more accounts once trimmed and
+    lower-cased, for account-merge review: how many accounts, the smallest and
+    largest account_id and how many markets they span."""
+    acc = tables(spark, base_dir).accounts.where(F.col("email").isNotNull())
+    groups = acc.groupBy(norm_code("email").alias("email_key")).agg(
+        F.count(F.lit(1)).alias("n_accounts"),
+        F.min("account_id").alias("first_account_id"),
+        F.max("account_id").alias("last_account_id"),
+        F.count_distinct("market_id").alias("n_markets"))
+    return groups.where(F.col("n_accounts") >= 2)
+
+
+SHARED_EMAIL_ACCOUNTS_SQL = """
+SELECT lower(trim(email, E' \\t\\n\\r')) AS email_key, COUNT(*)::BIGINT AS n_accounts,
+       MIN(account_id) AS first_account_id, MAX(account_id) AS last_account_id,
+       COUNT(DISTINCT market_id)::BIGINT AS n_markets
+FROM accounts WHERE email IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2
+"""
