@@ -315,16 +315,29 @@ ORDER BY revenue DESC, product_id LIMIT 10
 
 
 def product_revenue_rank_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rank (with gaps) and dense rank of products by revenue within their category."""
-    from pyspark.sql import Window
+    """Rank (with gaps) and dense rank of products by revenue within their category.
 
+    rnk = 1 + products of the category with higher revenue, dense = 1 +
+    distinct higher revenues.  Both are running counts over the distinct
+    (category, revenue) values in descending order, chunked by revenue range,
+    so a category holding most products is still ranked by many tasks.
+    """
     t = tables(spark, base_dir)
     rev = _product_line_revenue(lines_once(t))
     prods = t.products.select("product_id", norm_code("category").alias("category"))
     joined = rev.join(prods, "product_id")
-    w = Window.partitionBy("category").orderBy(F.col("revenue").desc())
-    return joined.select("category", "product_id", "revenue",
-                         F.rank().over(w).alias("rnk"), F.dense_rank().over(w).alias("dense"))
+    values = joined.groupBy("category", "revenue").agg(F.count(F.lit(1)).alias("_n"))
+    down = -F.col("revenue")
+    ranked = running_sums(values.withColumn("_down", down), "category", ["_down"],
+                          F.floor(F.col("_down") / 1000),
+                          {"_higher_or_equal": F.col("_n"), "_distinct": F.lit(1)})
+    ranks = ranked.select(
+        F.col("category").alias("_cat"), F.col("revenue").alias("_rev"),
+        (F.col("_higher_or_equal") - F.col("_n") + 1).cast("int").alias("rnk"),
+        F.col("_distinct").cast("int").alias("dense"))
+    out = joined.join(ranks, joined["category"].eqNullSafe(ranks["_cat"])
+                      & (joined["revenue"] == ranks["_rev"]))
+    return out.select("category", "product_id", "revenue", "rnk", "dense")
 
 
 PRODUCT_REVENUE_RANK_BY_CATEGORY_SQL = """
