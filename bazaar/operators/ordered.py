@@ -210,21 +210,29 @@ def session_numbers(df: DataFrame, keys, ts: str, tie: str, chunk: Column,
     return out.drop("_prev", "_start", "_lcum", "_off", "_first_start", _CHUNK)
 
 
-def max_before(df: DataFrame, order: str, value: str, chunk: Column, name: str) -> DataFrame:
-    """Add ``name``: the greatest ``value`` over rows whose ``order`` is strictly
-    smaller (null when there is none), over the whole frame.
-
-    Computed on the distinct ``order`` instants: a running maximum inside each
-    chunk of instants plus the maxima of earlier chunks, so no task sorts the
-    whole frame.  ``chunk`` must be non-decreasing in ``order``.
+def max_before(df: DataFrame, order: str, value: str, chunk: Column, name: str,
+               keys=None) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over rows of the same key whose
+    ``order`` is strictly smaller (null when there is none).  Without ``keys``
+    the whole frame is one group.
+
+    Computed on the distinct ``order`` instants of each key: a running maximum
+    inside each chunk of instants plus the maxima of earlier chunks, so no
+    task sorts a whole key.  ``chunk`` must be non-decreasing in ``order``.
     """
-    inst = (df.groupBy(order).agg(F.max(value).alias("_m"))
-            .withColumn("_all", F.lit(0)).withColumn(_CHUNK, chunk))
-    w = Window.partitionBy("_all", _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    keys = _as_cols(keys) if keys else []
+    group = keys or ["_all"]
+    base = df if keys else df.withColumn("_all", F.lit(0))
+    inst = (base.groupBy(*group, order).agg(F.max(value).alias("_m")).withColumn(_CHUNK, chunk))
+    w = Window.partitionBy(*group, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     inst = inst.withColumn("_local", F.max("_m").over(w))
-    per_chunk = inst.groupBy("_all", _CHUNK).agg(F.max("_m").alias("_cm"))
-    wc = Window.partitionBy("_all").orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    per_chunk = per_chunk.select("_all", _CHUNK, F.max("_cm").over(wc).alias("_prior"))
-    inst = _join_back(inst, per_chunk, ["_all"]).select(
-        F.col(order).alias("_o"), F.greatest("_local", "_prior").alias(name))
-    return df.join(inst, df[order] == inst["_o"], "left").drop("_o")
+    per_chunk = inst.groupBy(*group, _CHUNK).agg(F.max("_m").alias("_cm"))
+    wc = Window.partitionBy(*group).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    per_chunk = per_chunk.select(*group, _CHUNK, F.max("_cm").over(wc).alias("_prior"))
+    inst = _join_back(inst, per_chunk, group).select(
+        *[F.col(k).alias(f"_k_{k}") for k in group], F.col(order).alias("_o"),
+        F.greatest("_local", "_prior").alias(name))
+    cond = reduce(lambda a, b: a & b,
+                  [base[k].eqNullSafe(inst[f"_k_{k}"]) for k in group] + [base[order] == inst["_o"]])
+    out = base.join(inst, cond, "left").drop("_o", *[f"_k_{k}" for k in group])
+    return out if keys else out.drop("_all")

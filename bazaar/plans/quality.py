@@ -20,48 +20,46 @@ def _checks(table: str, agg: DataFrame) -> DataFrame:
         F.lit(table).alias("table_name"), "check_name", F.col("n").cast("bigint").alias("n"))
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))
+def _n(df: DataFrame):
+    """Row count of ``df`` as a scalar subquery column."""
+    return df.agg(F.count(F.lit(1))).scalar()
 
 
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of known defects per table, one row per (table, check).
 
-    Each table is scanned by a handful of aggregations (row counts, distinct
-    rows, anti/semi joins on keys); all are combined map-side.
+    Each count is one aggregation over a table (or its distinct rows, or an
+    anti/semi join on keys), combined map-side; counts that compare two
+    aggregations take the second as a scalar subquery.
     """
     t = tables(spark, base_dir)
     act, pur, lin, acc = t.activity, t.purchases, t.purchase_lines, t.accounts
 
-    act_rows = act.agg(
+    act_distinct = _n(act.dropDuplicates())
+    act_ids = _n(act.select("event_id").distinct())
+    act_agg = act.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("event_ts").isNull()).alias("null_event_ts"),
         F.count_if(F.col("props").isNotNull() & ~is_json_object("props")).alias("bad_props"),
-        F.count_if(F.col("event_type") != norm_code("event_type")).alias("odd_event_type"))
-    act_distinct = act.dropDuplicates().agg(F.count(F.lit(1)).alias("d"))
-    act_ids = act.select("event_id").distinct().agg(F.count(F.lit(1)).alias("e"))
-    act_agg = act_rows.join(act_distinct.join(act_ids, how="inner"), how="inner").select(
-        "rows", (F.col("rows") - F.col("d")).alias("repeated_rows"),
-        (F.col("d") - F.col("e")).alias("extra_deliveries"),
+        F.count_if(F.col("event_type") != norm_code("event_type")).alias("odd_event_type")).select(
+        "rows", (F.col("rows") - act_distinct).alias("repeated_rows"),
+        (act_distinct - act_ids).alias("extra_deliveries"),
         "null_event_ts", "bad_props", "odd_event_type")
 
     pur_distinct = pur.dropDuplicates()
     unknown = pur_distinct.join(acc.select("account_id"), "account_id", "left_anti")
-    pur_agg = _count(pur).withColumnRenamed("n", "rows").join(
-        _count(pur_distinct).withColumnRenamed("n", "d"), how="inner").join(
-        _count(unknown).withColumnRenamed("n", "unknown_account"), how="inner").select(
-        "rows", (F.col("rows") - F.col("d")).alias("repeated_rows"), "unknown_account")
+    pur_agg = pur.agg(F.count(F.lit(1)).alias("rows")).select(
+        "rows", (F.col("rows") - _n(pur_distinct)).alias("repeated_rows"),
+        _n(unknown).alias("unknown_account"))
 
     lin_distinct = lin.dropDuplicates()
     orphan = lin.join(pur.select("purchase_id"), "purchase_id", "left_anti")
     heads = pur.dropDuplicates(["purchase_id"]).select("purchase_id", "placed_ts")
     early = lin_distinct.where(F.col("ship_ts").isNotNull()).join(heads, "purchase_id").where(
         F.col("ship_ts") < F.col("placed_ts"))
-    lin_agg = _count(lin).withColumnRenamed("n", "rows").join(
-        _count(lin_distinct).withColumnRenamed("n", "d"), how="inner").join(
-        _count(orphan).withColumnRenamed("n", "orphan"), how="inner").join(
-        _count(early).withColumnRenamed("n", "ship_before_placed"), how="inner").select(
-        "rows", (F.col("rows") - F.col("d")).alias("repeated_rows"), "orphan", "ship_before_placed")
+    lin_agg = lin.agg(F.count(F.lit(1)).alias("rows")).select(
+        "rows", (F.col("rows") - _n(lin_distinct)).alias("repeated_rows"),
+        _n(orphan).alias("orphan"), _n(early).alias("ship_before_placed"))
 
     acc_agg = acc.agg(F.count_if(F.col("email").isNull()).alias("null_email"))
     rev_agg = t.reviews.agg(F.count_if(F.col("body").isNull() | (F.col("body") == ""))

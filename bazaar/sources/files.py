@@ -15,6 +15,15 @@ TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Overwrite ``path`` with ``df``, optionally partitioned into folders.
+
+    Partitioned output is first clustered on the partition columns with a
+    REBALANCE hint: each folder is written by few tasks (no task-times-folder
+    explosion of small files), and adaptive execution splits a folder that
+    holds a large share of the rows over several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

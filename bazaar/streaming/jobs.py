@@ -51,6 +51,8 @@ def new_first_copies(batch: DataFrame, batch_id: int, written_dir: str) -> DataF
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows under ``batch_id``, replacing an earlier
     attempt of the same batch (dynamic partition overwrite)."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*(partition_by or []), "batch_id").parquet(path))

@@ -24,13 +24,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from bazaar.functions.text import norm_code
 from bazaar.functions.timefmt import floor_to
-from bazaar.operators.ordered import max_before, session_numbers
+from bazaar.operators.ordered import max_before, running_sums, session_numbers
 from bazaar.streaming.source import event_stream, run_available
 
 ALLOWED_LATENESS_SECONDS = 10 * 60
@@ -177,15 +177,23 @@ def session_windows(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
 
 
 def session_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Merge the per-batch session fragments: fragments of an account whose
-    rows lie less than the gap apart form one session."""
+    """Merge the per-batch session fragments of each account.
+
+    Fragments starting at the same instant always share a session.  An
+    instant opens a new session when it lies the gap or more after the latest
+    end among the account's fragments that start earlier; sessions are then
+    numbered by a running count of openings.  Both scans are chunked by day.
+    """
     frags = read_partial(spark, out_dir, "sessions")
-    w = Window.partitionBy("account_id").orderBy("first_ts", "last_ts")
-    prior_end = F.max("last_ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.unix_micros("first_ts") - F.unix_micros(prior_end)
-    starts = frags.withColumn("_new", F.when(prior_end.isNull() | (gap >= SESSION_GAP_SECONDS * 10**6), 1)
-                              .otherwise(0))
-    grouped = starts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    day = F.date_trunc("day", F.col("first_ts"))
+    starts = max_before(frags.select("account_id", "first_ts", "last_ts"), "first_ts", "last_ts",
+                        day, "_prior_end", keys="account_id")
+    gap = F.unix_micros("first_ts") - F.unix_micros("_prior_end")
+    opens = (starts.groupBy("account_id", "first_ts")
+             .agg(F.max(F.col("_prior_end").isNull() | (gap >= SESSION_GAP_SECONDS * 10**6))
+                  .cast("int").alias("_open")))
+    numbered = running_sums(opens, "account_id", ["first_ts"], day, {"_sid": F.col("_open")})
+    grouped = frags.join(numbered.select("account_id", "first_ts", "_sid"), ["account_id", "first_ts"])
     return grouped.groupBy("account_id", "_sid").agg(
         F.min("first_ts").alias("session_start"),
         (F.max("last_ts") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")).alias("session_end"),

@@ -92,3 +92,17 @@ def test_count_strictly_below(rows):
     local = [r.v for r in vals.collect()]
     want = sorted((v, sum(1 for x in local if x < v)) for v in set(local))
     assert _collect(got, ["v", "n_below"]) == want
+
+
+def test_max_before_per_key_and_global(rows):
+    from bazaar.operators.ordered import max_before
+
+    local = [(r.id, r.k, r.ts, r.v) for r in rows.collect()]
+    got = max_before(rows, "ts", "v", _hour(), "m", keys="k")
+    want = {i: max((v2 for _, k2, t2, v2 in local if k2 == k and t2 < t and v2 is not None),
+                   default=None) for i, k, t, _ in local}
+    assert {r.id: r.m for r in got.select("id", "m").collect()} == want
+    got_all = max_before(rows, "ts", "v", _hour(), "m")
+    want_all = {i: max((v2 for _, _, t2, v2 in local if t2 < t and v2 is not None), default=None)
+                for i, _, t, _ in local}
+    assert {r.id: r.m for r in got_all.select("id", "m").collect()} == want_all
