@@ -423,3 +423,51 @@ def activity_props_typed(spark: SparkSession, base_dir: str) -> DataFrame:
         text("$.code").alias("error_code"),
         boolean("$.retry").alias("retry"),
         text("$.ctx.ab").alias("ab"))
+
+
+def delivery_quality_by_client(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery defects per platform and app version, to find faulty clients:
+    rows, exact repeats, redeliveries (a later copy of an event already
+    received), rows arriving an hour or more after their event time, rows
+    whose event time is ahead of the collector, rows without event time, and
+    rows whose properties are not a JSON object."""
+    from bazaar.functions.jsonprops import is_json_object
+
+    a = tables(spark, base_dir).activity
+    hour = 3_600_000_000
+    delay = F.unix_micros("received_ts") - F.unix_micros("event_ts")
+    # Copies are keyed by (event_id, received_ts); later deliveries of an
+    # event are redeliveries.
+    deliveries = a.groupBy("platform", "app_version", "event_id", "received_ts").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.count_if(delay >= hour).alias("_late"),
+        F.count_if(delay < 0).alias("_ahead"),
+        F.count_if(F.col("event_ts").isNull()).alias("_no_ts"),
+        F.count_if(F.col("props").isNotNull() & ~is_json_object("props")).alias("_bad_props"))
+    first = a.groupBy("event_id").agg(F.min("received_ts").alias("_first"))
+    marked = deliveries.join(first, "event_id")
+    return marked.groupBy("platform", "app_version").agg(
+        F.sum("_copies").cast("bigint").alias("n_rows"),
+        F.sum(F.col("_copies") - 1).cast("bigint").alias("n_repeats"),
+        F.count_if(F.col("received_ts") > F.col("_first")).alias("n_redeliveries"),
+        F.sum("_late").cast("bigint").alias("n_late_1h"),
+        F.sum("_ahead").cast("bigint").alias("n_ahead"),
+        F.sum("_no_ts").cast("bigint").alias("n_no_event_ts"),
+        F.sum("_bad_props").cast("bigint").alias("n_bad_props"))
+
+
+DELIVERY_QUALITY_BY_CLIENT_SQL = """
+WITH f AS (SELECT event_id, MIN(received_ts) AS first_received FROM activity GROUP BY 1),
+d AS (SELECT platform, app_version, event_id, received_ts, COUNT(*) AS copies,
+             COUNT(*) FILTER (WHERE epoch_us(received_ts) - epoch_us(event_ts) >= 3600000000) AS late,
+             COUNT(*) FILTER (WHERE epoch_us(received_ts) - epoch_us(event_ts) < 0) AS ahead,
+             COUNT(*) FILTER (WHERE event_ts IS NULL) AS no_ts,
+             COUNT(*) FILTER (WHERE props IS NOT NULL AND NOT (CASE WHEN json_valid(props)
+                              THEN json_type(props) = 'OBJECT' ELSE false END)) AS bad_props
+      FROM activity GROUP BY 1, 2, 3, 4)
+SELECT platform, app_version, SUM(copies)::BIGINT AS n_rows, SUM(copies - 1)::BIGINT AS n_repeats,
+       COUNT(*) FILTER (WHERE d.received_ts > f.first_received)::BIGINT AS n_redeliveries,
+       SUM(late)::BIGINT AS n_late_1h, SUM(ahead)::BIGINT AS n_ahead,
+       SUM(no_ts)::BIGINT AS n_no_event_ts, SUM(bad_props)::BIGINT AS n_bad_props
+FROM d JOIN f USING (event_id) GROUP BY 1, 2
+"""

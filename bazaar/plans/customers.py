@@ -152,3 +152,30 @@ SELECT lower(trim(email, E' \\t\\n\\r')) AS email_key, COUNT(*)::BIGINT AS n_acc
        COUNT(DISTINCT market_id)::BIGINT AS n_markets
 FROM accounts WHERE email IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2
 """
+
+
+def coupon_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases with and without a coupon per market and UTC month: count,
+    buyers, exact revenue and exact mean amount, so the effect of coupons on
+    basket size can be read side by side.  Cancelled and returned purchases do
+    not count; a blank coupon code counts as none."""
+    p = purchases_once(tables(spark, base_dir)).where(~norm_code("status").isin(NON_REVENUE_STATES))
+    has_coupon = F.coalesce(F.length(F.btrim("coupon_code")) > 0, F.lit(False))
+    return p.groupBy("market_id", month_start("placed_ts").alias("month"),
+                     has_coupon.alias("with_coupon")).agg(
+        F.count(F.lit(1)).alias("n_purchases"),
+        F.count_distinct("account_id").alias("n_buyers"),
+        F.sum("total_amount").cast(MONEY).alias("revenue"),
+        F.round(F.sum("total_amount") / F.count(F.lit(1)), 2).cast(MONEY).alias("mean_amount"))
+
+
+COUPON_UPLIFT_SQL = """
+SELECT market_id, CAST(date_trunc('month', timezone('UTC', placed_ts)) AS DATE) AS month,
+       COALESCE(length(trim(coupon_code)) > 0, false) AS with_coupon,
+       COUNT(*)::BIGINT AS n_purchases, COUNT(DISTINCT account_id)::BIGINT AS n_buyers,
+       SUM(total_amount)::DECIMAL(18,2) AS revenue,
+       ROUND(SUM(total_amount) / COUNT(*), 2)::DECIMAL(18,2) AS mean_amount
+FROM (SELECT DISTINCT * FROM purchases)
+WHERE lower(trim(status, E' \\t\\n\\r')) NOT IN ('cancelled', 'returned')
+GROUP BY 1, 2, 3
+"""
