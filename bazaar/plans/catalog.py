@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from bazaar.functions.text import norm_code, norm_text
 from bazaar.functions.unicode import casefold_nfc
 from bazaar.functions.vectors import dot, is_clean_vector, l2_norm, sum_of_squares
-from bazaar.operators.ordered import carry_last, neighbours
-from bazaar.plans.common import lines_once, purchases_once, tables
+from bazaar.operators.ordered import carry_last, neighbours, running_sums
+from bazaar.plans.common import NON_REVENUE_STATES, lines_once, purchases_once, tables
 
 # Longest review chunk, in characters.
 CHUNK_CHARS = 500
@@ -259,3 +259,63 @@ SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*)::BIGINT AS
 FROM b x JOIN b y ON x.purchase_id = y.purchase_id AND x.product_id < y.product_id
 GROUP BY 1, 2 HAVING COUNT(*) >= 5
 """
+
+
+def price_change_impact(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """Units and lines sold of the product in the ``days`` before each price
+    change and in the ``days`` from the change on, to judge its effect.
+
+    Lines count once (repeated deliveries removed), need an existing header,
+    and exclude cancelled and returned purchases.  As in the other interval
+    reports no line is paired with a change: each change adds three probe rows
+    (at t - days, t, t + days) to the product's time-ordered stream of lines;
+    a running sum read at a probe is what sold strictly before that instant,
+    and differences of probes give the two windows.  Chunking by day keeps a
+    best-selling product spread over many tasks.
+    """
+    t = tables(spark, base_dir)
+    heads = purchases_once(t).where(~norm_code("status").isin(NON_REVENUE_STATES)).select(
+        "purchase_id", "placed_ts")
+    sold = lines_once(t).where(F.col("product_id").isNotNull()).join(heads, "purchase_id").select(
+        "product_id", F.col("placed_ts").alias("_t"), F.lit(1).alias("_kind"),
+        F.lit(None).cast("bigint").alias("_change"), F.lit(0).alias("_side"),
+        F.col("quantity").cast("bigint").alias("_q"), F.lit(1).cast("bigint").alias("_l"))
+    changes = t.price_changes.select("change_id", "product_id", "effective_ts")
+    span = F.expr(f"INTERVAL {days} DAYS")
+    probes = [changes.select("product_id", (F.col("effective_ts") + off).alias("_t"),
+                             F.lit(0).alias("_kind"), F.col("change_id").alias("_change"),
+                             F.lit(side).alias("_side"), F.lit(0).cast("bigint").alias("_q"),
+                             F.lit(0).cast("bigint").alias("_l"))
+              for side, off in ((-1, -span), (0, F.expr("INTERVAL 0 DAYS")), (1, span))]
+    stream = sold
+    for p in probes:
+        stream = stream.unionByName(p)
+    summed = running_sums(stream, "product_id", ["_t", "_kind", "_change", "_side"],
+                          F.date_trunc("day", F.col("_t")), {"_units": F.col("_q"), "_lines": F.col("_l")})
+    at = summed.where(F.col("_kind") == 0).groupBy(F.col("_change").alias("change_id")).agg(
+        *[F.max(F.when(F.col("_side") == s, F.col(c))).alias(f"{c}{s + 1}")
+          for s in (-1, 0, 1) for c in ("_units", "_lines")])
+    return changes.join(at, "change_id").select(
+        "change_id", "product_id", "effective_ts",
+        (F.col("_units1") - F.col("_units0")).alias("units_before"),
+        (F.col("_units2") - F.col("_units1")).alias("units_after"),
+        (F.col("_lines1") - F.col("_lines0")).alias("lines_before"),
+        (F.col("_lines2") - F.col("_lines1")).alias("lines_after"))
+
+
+PRICE_CHANGE_IMPACT_SQL = """
+WITH s AS (
+  SELECT l.product_id, p.placed_ts, l.quantity
+  FROM (SELECT DISTINCT * FROM purchase_lines) l
+  JOIN (SELECT DISTINCT purchase_id, placed_ts, status FROM purchases) p ON l.purchase_id = p.purchase_id
+  WHERE l.product_id IS NOT NULL
+    AND lower(trim(p.status, E' \\t\\n\\r')) NOT IN ('cancelled', 'returned'))
+SELECT c.change_id, c.product_id, c.effective_ts,
+       COALESCE(SUM(s.quantity) FILTER (WHERE s.placed_ts < c.effective_ts), 0)::BIGINT AS units_before,
+       COALESCE(SUM(s.quantity) FILTER (WHERE s.placed_ts >= c.effective_ts), 0)::BIGINT AS units_after,
+       COUNT(s.quantity) FILTER (WHERE s.placed_ts < c.effective_ts)::BIGINT AS lines_before,
+       COUNT(s.quantity) FILTER (WHERE s.placed_ts >= c.effective_ts)::BIGINT AS lines_after
+FROM price_changes c LEFT JOIN s ON s.product_id = c.product_id
+ AND s.placed_ts >= c.effective_ts - INTERVAL 7 DAYS AND s.placed_ts < c.effective_ts + INTERVAL 7 DAYS
+GROUP BY c.change_id, c.product_id, c.effective_ts
+"""
