@@ -201,13 +201,20 @@ def session_stats_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     sessions = rows.groupBy("account_id", "session_index").agg(
         F.min("event_ts").alias("_start"), F.max("event_ts").alias("_end"),
         F.count(F.lit(1)).alias("_n"), F.bool_or(F.col("event_type") == "purchase").alias("_buy"))
-    secs = (F.unix_micros("_end") - F.unix_micros("_start")) / F.lit(1_000_000.0)
-    return sessions.groupBy(utc_date("_start").alias("day")).agg(
+    micros = F.unix_micros("_end") - F.unix_micros("_start")
+    # Means from exact integer sums, so the result does not depend on the
+    # order in which partial sums are combined.
+    out = sessions.groupBy(utc_date("_start").alias("day")).agg(
         F.count(F.lit(1)).alias("n_sessions"),
         F.count_distinct("account_id").alias("n_accounts"),
-        F.avg("_n").alias("avg_events"),
-        F.avg(secs).alias("avg_seconds"),
+        F.sum("_n").alias("_events"),
+        F.sum(micros).alias("_micros"),
         F.count_if("_buy").alias("n_with_purchase"))
+    return out.select(
+        "day", "n_sessions", "n_accounts",
+        (F.col("_events") / F.col("n_sessions")).alias("avg_events"),
+        (F.col("_micros") / F.col("n_sessions") / F.lit(1_000_000.0)).alias("avg_seconds"),
+        "n_with_purchase")
 
 
 SESSION_STATS_DAILY_SQL = f"""
@@ -216,7 +223,7 @@ ss AS (SELECT account_id, session_index, MIN(event_ts) AS s, MAX(event_ts) AS e,
               bool_or(event_type = 'purchase') AS buy FROM s2 GROUP BY 1, 2)
 SELECT CAST(timezone('UTC', s) AS DATE) AS day, COUNT(*)::BIGINT AS n_sessions,
        COUNT(DISTINCT account_id)::BIGINT AS n_accounts, AVG(n)::DOUBLE AS avg_events,
-       AVG((epoch_us(e) - epoch_us(s)) / 1000000.0)::DOUBLE AS avg_seconds,
+       SUM(epoch_us(e) - epoch_us(s))::DOUBLE / COUNT(*) / 1000000.0 AS avg_seconds,
        COUNT(*) FILTER (WHERE buy)::BIGINT AS n_with_purchase
 FROM ss GROUP BY 1
 """

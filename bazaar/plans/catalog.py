@@ -196,8 +196,10 @@ def category_centroids(spark: SparkSession, base_dir: str, dims: int = 32) -> Da
     cells = joined.select("category", "model", F.posexplode("embedding").alias("pos", "x"))
     # Every kept vector has all positions, so each position's count is the
     # number of vectors in the group.
+    # Exact decimal sums: the mean does not depend on how partial sums combine.
     means = cells.groupBy("category", "model", "pos").agg(
-        F.avg(F.col("x").cast("double")).alias("m"), F.count(F.lit(1)).alias("n"))
+        (F.sum(F.col("x").cast("double").cast("decimal(38,18)")).cast("double")
+         / F.count(F.lit(1))).alias("m"), F.count(F.lit(1)).alias("n"))
     return means.groupBy("category", "model").agg(
         F.max("n").alias("n_vectors"),
         F.transform(F.sort_array(F.collect_list(F.struct("pos", "m"))), lambda e: e["m"]).alias("centroid"))
@@ -209,7 +211,8 @@ WITH v AS (
   FROM product_vectors pv JOIN products p ON pv.product_id = p.product_id
   WHERE pv.embedding IS NOT NULL AND len(pv.embedding) = 32
     AND NOT list_contains(list_transform(pv.embedding, lambda x: x IS NULL OR isnan(x)), true)),
-c AS (SELECT category, model, i, AVG(embedding[i]::DOUBLE) AS m
+c AS (SELECT category, model, i,
+             SUM(embedding[i]::DOUBLE::DECIMAL(38,18))::DOUBLE / COUNT(*) AS m
       FROM v, range(1, 33) r(i) GROUP BY category, model, i)
 SELECT v2.category, v2.model, v2.n_vectors, c2.centroid FROM
   (SELECT category, model, COUNT(*)::BIGINT AS n_vectors FROM v GROUP BY 1, 2) v2

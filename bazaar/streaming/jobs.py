@@ -12,6 +12,7 @@ Running sums per account keep their state in Spark's state store.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -87,12 +88,19 @@ def ingest_stream(spark: SparkSession, landing_dir: str, clean_dir: str, quarant
 
 
 def _advance(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    count, total = state.get if state.exists else (0, 0.0)
+    count, total = state.get if state.exists else (0, "0")
     batch = pd.concat(list(frames), ignore_index=True).sort_values(
         ["received_ts", "event_id"], kind="stable")
     batch["running_count"] = count + pd.Series(range(1, len(batch) + 1), index=batch.index)
-    batch["running_value"] = total + batch["value"].fillna(0.0).cumsum()
-    state.update((int(batch["running_count"].iloc[-1]), float(batch["running_value"].iloc[-1])))
+    # Exact decimal running sum (each double read by its shortest decimal
+    # text), so the value does not depend on floating-point summation order.
+    running, out = Decimal(total), []
+    for v in batch["value"]:
+        if v == v and v is not None:
+            running += Decimal(repr(float(v)))
+        out.append(float(running))
+    batch["running_value"] = out
+    state.update((int(batch["running_count"].iloc[-1]), str(running)))
     yield batch[["event_id", "account_id", "received_ts", "running_count", "running_value"]]
 
 
@@ -106,7 +114,7 @@ def running_purchases(spark: SparkSession, first_copies_dir: str, sink_dir: str,
     events = folder_stream(spark, first_copies_dir, ddl_of("activity") + ", batch_id bigint")
     buys = events.where((norm_code("event_type") == "purchase") & F.col("account_id").isNotNull())
     out = buys.groupBy("account_id").applyInPandasWithState(
-        _advance, outputStructType=RUNNING_DDL, stateStructType="n bigint, v double",
+        _advance, outputStructType=RUNNING_DDL, stateStructType="n bigint, v string",
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
     run_available(out.writeStream.format("parquet").outputMode("append"), checkpoint_dir, sink_dir)
 

@@ -205,7 +205,8 @@ def session_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def _revenue(counted: DataFrame) -> DataFrame:
     buys = counted.where(norm_code("event_type") == "purchase")
     return buys.groupBy(floor_to("event_ts", 3600).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_purchases"), F.sum("value").alias("revenue"))
+        F.count(F.lit(1)).alias("n_purchases"),
+        F.sum(F.col("value").cast("decimal(38,10)")).alias("revenue"))
 
 
 def _revenue_buyers(counted: DataFrame) -> DataFrame:
@@ -226,7 +227,8 @@ def deduped_revenue_windows(spark: SparkSession, first_copies_dir: str, out_dir:
 
 def revenue_result(spark: SparkSession, out_dir: str) -> DataFrame:
     rev = read_partial(spark, out_dir, "revenue").groupBy("window_start").agg(
-        F.sum("n_purchases").cast("bigint").alias("n_purchases"), F.sum("revenue").alias("revenue"))
+        F.sum("n_purchases").cast("bigint").alias("n_purchases"),
+        F.sum("revenue").cast("double").alias("revenue"))
     buyers = read_partial(spark, out_dir, "revenue_buyers").groupBy("window_start").agg(
         F.count_distinct("account_id").alias("n_buyers"))
     out = rev.join(buyers, "window_start", "left")
