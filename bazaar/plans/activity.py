@@ -127,7 +127,7 @@ def funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     Two aggregation levels: (day, account) then day, both combined map-side, so
     an account with a huge share of events adds no skew.
     """
-    ev = events_once(tables(spark, base_dir)).where(
+    ev = events_once(tables(spark, base_dir), "account_id", "event_ts", "event_type").where(
         F.col("account_id").isNotNull() & F.col("event_ts").isNotNull())
     t = F.col("event_type")
     per_acc = ev.groupBy(utc_date("event_ts").alias("day"), "account_id").agg(
@@ -159,7 +159,7 @@ FROM pa GROUP BY day
 
 
 def _session_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = events_once(tables(spark, base_dir)).where(
+    ev = events_once(tables(spark, base_dir), "account_id", "event_ts", "event_type").where(
         F.col("account_id").isNotNull() & F.col("event_ts").isNotNull())
     return session_numbers(ev.select("account_id", "event_id", "event_ts", "event_type"),
                            "account_id", "event_ts", "event_id", _hour("event_ts"),
@@ -232,7 +232,8 @@ FROM ss GROUP BY 1
 def hourly_activity_local_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events and accounts by ISO weekday and hour of the account's market local time."""
     t = tables(spark, base_dir)
-    ev = events_once(t).where(F.col("event_ts").isNotNull()).select("event_id", "account_id", "event_ts")
+    ev = events_once(t, "account_id", "event_ts").where(F.col("event_ts").isNotNull()).select(
+        "event_id", "account_id", "event_ts")
     acc = t.accounts.where(F.col("market_id").isNotNull()).select("account_id", "market_id")
     markets = F.broadcast(t.markets.select("market_id", "utc_offset_min"))
     joined = ev.join(acc, "account_id").join(markets, "market_id")
@@ -265,7 +266,7 @@ def clicks_before_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
     [t - 1h, t) is the difference of the two probes.  Probes sort before events
     at the same instant.
     """
-    ev = events_once(tables(spark, base_dir)).where(
+    ev = events_once(tables(spark, base_dir), "account_id", "event_ts", "event_type").where(
         F.col("account_id").isNotNull() & F.col("event_ts").isNotNull())
     buys = ev.where(F.col("event_type") == "purchase").select("event_id", "account_id", "event_ts")
     data = ev.where(F.col("event_type").isin("view", "click")).select(
@@ -309,8 +310,8 @@ def latest_view_before_purchase(spark: SparkSession, base_dir: str) -> DataFrame
     backward as-of join).  Views sort before purchases at the same instant and
     by event_id among themselves, so the carried view is the latest one with
     the largest event_id."""
-    ev = events_once(tables(spark, base_dir)).where(
-        F.col("account_id").isNotNull() & F.col("event_ts").isNotNull())
+    ev = events_once(tables(spark, base_dir), "account_id", "event_ts", "event_type",
+                     "product_id").where(F.col("account_id").isNotNull() & F.col("event_ts").isNotNull())
     views = ev.where(F.col("event_type") == "view").select(
         "account_id", F.col("event_ts").alias("_t"), F.lit(0).alias("_kind"),
         F.col("event_id").alias("_id"),
@@ -347,7 +348,8 @@ def account_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account seen in events: first/last event time, events, purchase events,
     distinct products, and its recorded purchases and their exact total."""
     t = tables(spark, base_dir)
-    ev = events_once(t).where(F.col("account_id").isNotNull())
+    ev = events_once(t, "account_id", "event_ts", "event_type", "product_id").where(
+        F.col("account_id").isNotNull())
     behaviour = ev.groupBy("account_id").agg(
         F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen"),
         F.count(F.lit(1)).alias("n_events"),
@@ -383,7 +385,7 @@ def activity_props_keyvalues(spark: SparkSession, base_dir: str) -> DataFrame:
     text as written, objects and arrays their compact JSON text.  Properties
     that are not a valid JSON object give no rows.
     """
-    ev = events_once(tables(spark, base_dir)).select("event_id", "props")
+    ev = events_once(tables(spark, base_dir), "props").select("event_id", "props")
     valid = ev.where(parse_props("props").isNotNull())
     kv = valid.select("event_id", F.explode(object_pairs("props")).alias("_kv"))
     return kv.select("event_id", F.col("_kv.key").alias("key"), F.col("_kv.value").alias("value"))
@@ -394,7 +396,7 @@ def activity_props_typed(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A value that is absent, JSON null, or not of the column's type is null.
     """
-    ev = events_once(tables(spark, base_dir)).select(
+    ev = events_once(tables(spark, base_dir), "event_type", "props").select(
         "event_id", "event_type", parse_props("props").alias("_v"))
     v = F.col("_v")
 
@@ -478,3 +480,24 @@ SELECT platform, app_version, SUM(copies)::BIGINT AS n_rows, SUM(copies - 1)::BI
        SUM(no_ts)::BIGINT AS n_no_event_ts, SUM(bad_props)::BIGINT AS n_bad_props
 FROM d JOIN f USING (event_id) GROUP BY 1, 2
 """
+
+
+ACTIVITY_PROPS_TYPED_SQL = f"""
+WITH {_EVENTS_ONCE_SQL},
+o AS (SELECT event_id, event_type,
+             CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT' THEN props::JSON END AS p FROM ev)
+SELECT event_id, event_type, p IS NOT NULL AS props_valid,
+  CASE WHEN json_type(p, '$.page') = 'VARCHAR' THEN p->>'$.page' END AS page,
+  CASE WHEN json_type(p, '$.ref') = 'VARCHAR' THEN p->>'$.ref' END AS ref,
+  CASE WHEN json_type(p, '$.dwell_ms') IN ('UBIGINT', 'BIGINT') THEN (p->>'$.dwell_ms')::BIGINT END AS dwell_ms,
+  CASE WHEN json_type(p, '$.q') = 'VARCHAR' THEN p->>'$.q' END AS q,
+  CASE WHEN json_type(p, '$.results') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(p->>'$.results' AS INTEGER) END AS results,
+  CASE WHEN json_type(p, '$.qty') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(p->>'$.qty' AS INTEGER) END AS qty,
+  CASE WHEN json_type(p, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN (p->>'$.price')::DOUBLE END AS price,
+  CASE WHEN json_type(p, '$.amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN (p->>'$.amount')::DOUBLE END AS amount,
+  CASE WHEN json_type(p, '$.coupon') = 'VARCHAR' THEN p->>'$.coupon' END AS coupon,
+  CASE WHEN json_type(p, '$.code') = 'VARCHAR' THEN p->>'$.code' END AS error_code,
+  CASE WHEN json_type(p, '$.retry') = 'BOOLEAN' THEN (p->>'$.retry')::BOOLEAN END AS retry,
+  CASE WHEN json_type(p, '$.ctx.ab') = 'VARCHAR' THEN p->>'$.ctx.ab' END AS ab
+FROM o
+"""

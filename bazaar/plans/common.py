@@ -36,11 +36,19 @@ def lines_once(t: Tables) -> DataFrame:
     return t.purchase_lines.dropDuplicates()
 
 
-def events_once(t: Tables) -> DataFrame:
+def events_once(t: Tables, *columns: str) -> DataFrame:
     """One row per event_id: the copy received first, with a normalized type.
 
     A redelivery carries the same event under a later received_ts; copies
-    received at the same instant are identical.
+    received at the same instant are identical.  Name the ``columns`` a
+    report needs (event_id and received_ts are always kept): the first copy is
+    chosen over those columns only, so the scan reads nothing else.
     """
-    ev = first_copy(t.activity, "event_id", "received_ts")
-    return ev.withColumn("event_type", norm_code("event_type"))
+    raw = t.activity
+    if columns:
+        keep = ["event_id", "received_ts"] + [c for c in columns if c not in ("event_id", "received_ts")]
+        raw = raw.select(*keep)
+    ev = first_copy(raw, "event_id", "received_ts")
+    if "event_type" in ev.columns:
+        ev = ev.withColumn("event_type", norm_code("event_type"))
+    return ev

@@ -76,3 +76,37 @@ def test_review_chunks_match_greedy_packing(spark, odd):
         assert have == want, rid
         assert all(n == len(c) for _, c, n in got.get(rid, []))
         assert " ".join(have) == " ".join(w for w in re.split(r"\s+", body) if w)
+
+
+def test_props_keyvalues_against_parsed_json(spark, odd):
+    """Every valid object's members appear once with their value; numbers keep
+    their source text, strings their content, nested values their meaning."""
+    from bazaar.plans.activity import activity_props_keyvalues
+
+    got = {}
+    for r in activity_props_keyvalues(spark, odd).collect():
+        got.setdefault(r.event_id, []).append((r.key, r.value))
+    raw = read_table(spark, odd, "activity").select("event_id", "received_ts", "props").collect()
+    first = {}
+    for r in sorted(raw, key=lambda r: r.received_ts):
+        first.setdefault(r.event_id, r.props)
+    for eid, props in first.items():
+        try:
+            obj = json.loads(props) if props is not None else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict) or not obj:
+            assert eid not in got
+            continue
+        pairs = dict(got[eid])
+        assert list(pairs) == list(obj)
+        for key, value in obj.items():
+            text = pairs[key]
+            if value is None:
+                assert text is None
+            elif isinstance(value, str):
+                assert text == value
+            else:
+                assert json.loads(text) == value
+                if isinstance(value, (int, float)) and not isinstance(value, bool):
+                    assert text in props
