@@ -46,7 +46,12 @@ def new_first_copies(batch: DataFrame, batch_id: int, written_dir: str) -> DataF
                    .where(F.col("batch_id") < batch_id).select("event_id"))
     except AnalysisException:
         return firsts
-    return firsts.join(earlier, "event_id", "left_anti")
+    # Look the batch's ids up in the history rather than the other way round:
+    # the semi join streams the history's id column past the batch's ids
+    # (broadcast by adaptive execution once measured small), so the history
+    # is scanned but never shuffled.  Only the few ids already written remain.
+    seen = earlier.join(firsts.select("event_id"), "event_id", "left_semi")
+    return firsts.join(seen, "event_id", "left_anti")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
