@@ -322,3 +322,17 @@ FROM price_changes c LEFT JOIN s ON s.product_id = c.product_id
  AND s.placed_ts >= c.effective_ts - INTERVAL 7 DAYS AND s.placed_ts < c.effective_ts + INTERVAL 7 DAYS
 GROUP BY c.change_id, c.product_id, c.effective_ts
 """
+
+
+MODEL_VECTOR_AGREEMENT_SQL = """
+WITH v AS (
+  SELECT product_id, model, embedding::DOUBLE[] AS e FROM product_vectors
+  WHERE embedding IS NOT NULL AND len(embedding) > 0
+    AND NOT list_contains(list_transform(embedding, lambda x: x IS NULL OR isnan(x)), true)),
+p AS (SELECT a.product_id, a.e AS a, b.e AS b FROM v a JOIN v b
+      ON a.product_id = b.product_id AND a.model = 'v1' AND b.model = 'v2' AND len(a.e) = len(b.e))
+SELECT product_id, len(a)::INTEGER AS n_dims,
+       CASE WHEN list_dot_product(a, a) = 0 OR list_dot_product(b, b) = 0 THEN NULL
+            ELSE list_dot_product(a, b) / (sqrt(list_dot_product(a, a)) * sqrt(list_dot_product(b, b))) END AS cosine
+FROM p
+"""

@@ -110,3 +110,24 @@ def test_props_keyvalues_against_parsed_json(spark, odd):
                 assert json.loads(text) == value
                 if isinstance(value, (int, float)) and not isinstance(value, bool):
                     assert text in props
+
+
+def test_review_unicode_normalized_on_table(spark, odd):
+    """Checked with an independent spelling of the rule and its laws."""
+    from bazaar.plans.catalog import review_unicode_normalized
+
+    def rule(text):
+        folded = unicodedata.normalize("NFC", unicodedata.normalize("NFC", text).casefold())
+        return " ".join(w for w in re.split(r"[ \t\n\r\f\v ]+", folded) if w)
+
+    got = {r.review_id: (r.body_norm, r.changed) for r in review_unicode_normalized(spark, odd).collect()}
+    bodies = {r.review_id: r.body for r in read_table(spark, odd, "reviews")
+              .where(F.col("body").isNotNull()).collect()}
+    assert set(got) == set(bodies)
+    for rid, body in bodies.items():
+        norm, changed = got[rid]
+        assert norm == rule(body)
+        assert changed == (norm != body)
+        assert rule(norm) == norm
+        assert rule(unicodedata.normalize("NFD", body)) == norm
+        assert rule(body.upper()) == rule(norm.upper())
