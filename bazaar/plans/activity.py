@@ -501,3 +501,50 @@ SELECT event_id, event_type, p IS NOT NULL AS props_valid,
   CASE WHEN json_type(p, '$.ctx.ab') = 'VARCHAR' THEN p->>'$.ctx.ab' END AS ab
 FROM o
 """
+
+
+def product_view_conversion(spark: SparkSession, base_dir: str, hours: int = 24) -> DataFrame:
+    """Per product: accounts that viewed it, and accounts that bought it within
+    ``hours`` of one of their views (purchase at or after the view instant and
+    before view + hours), with the share converted.
+
+    Counted without pairing views and purchases: each view adds two probes (at
+    the view and ``hours`` later) to the (account, product) stream of purchase
+    events; the difference of the running purchase counts at the two probes
+    is the number of purchases inside the window.  Probes sort before
+    purchases at the same instant.
+    """
+    ev = events_once(tables(spark, base_dir), "account_id", "event_ts", "event_type", "product_id").where(
+        F.col("account_id").isNotNull() & F.col("product_id").isNotNull() & F.col("event_ts").isNotNull())
+    keys = ["account_id", "product_id"]
+    buys = ev.where(F.col("event_type") == "purchase").select(
+        *keys, F.col("event_ts").alias("_t"), F.lit(1).alias("_kind"), F.col("event_id").alias("_id"),
+        F.lit(0).alias("_side"), F.lit(1).cast("bigint").alias("_b"))
+    views = ev.where(F.col("event_type") == "view")
+    probes = [views.select(*keys, (F.col("event_ts") + off).alias("_t"), F.lit(0).alias("_kind"),
+                           F.col("event_id").alias("_id"), F.lit(side).alias("_side"),
+                           F.lit(0).cast("bigint").alias("_b"))
+              for side, off in ((-1, F.expr("INTERVAL 0 HOURS")), (1, F.expr(f"INTERVAL {hours} HOURS")))]
+    stream = buys.unionByName(probes[0]).unionByName(probes[1])
+    counted = running_sums(stream, keys, ["_t", "_kind", "_id", "_side"],
+                           F.date_trunc("hour", F.col("_t")), {"_buys": F.col("_b")})
+    per_view = counted.where(F.col("_kind") == 0).groupBy(*keys, "_id").agg(
+        F.sum(F.col("_side") * F.col("_buys")).alias("_n"))
+    per_account = per_view.groupBy(*keys).agg(F.max(F.col("_n") > 0).alias("_converted"))
+    out = per_account.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_viewers"), F.count_if("_converted").alias("n_converted"))
+    return out.withColumn("conversion", F.col("n_converted") / F.col("n_viewers"))
+
+
+PRODUCT_VIEW_CONVERSION_SQL = f"""
+WITH {_EVENTS_ONCE_SQL},
+e AS (SELECT * FROM ev WHERE account_id IS NOT NULL AND product_id IS NOT NULL AND event_ts IS NOT NULL),
+v AS (SELECT x.account_id, x.product_id,
+             bool_or(EXISTS (SELECT 1 FROM e p WHERE p.event_type = 'purchase'
+                             AND p.account_id = x.account_id AND p.product_id = x.product_id
+                             AND p.event_ts >= x.event_ts AND p.event_ts < x.event_ts + INTERVAL 24 HOURS)) AS conv
+      FROM e x WHERE x.event_type = 'view' GROUP BY 1, 2)
+SELECT product_id, COUNT(*)::BIGINT AS n_viewers, COUNT(*) FILTER (WHERE conv)::BIGINT AS n_converted,
+       (COUNT(*) FILTER (WHERE conv))::DOUBLE / COUNT(*) AS conversion
+FROM v GROUP BY product_id
+"""
