@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bazaar.functions.text import norm_code
 from bazaar.operators.dedup import distinct_by, first_copy
