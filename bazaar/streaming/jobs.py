@@ -124,18 +124,25 @@ def running_purchases(spark: SparkSession, first_copies_dir: str, sink_dir: str,
     run_available(out.writeStream.format("parquet").outputMode("append"), checkpoint_dir, sink_dir)
 
 
+def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A written folder, or an empty table of the same schema if nothing has
+    been written there yet."""
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], ddl)
+
+
 def read_running(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.schema(RUNNING_DDL).parquet(sink_dir)
+    return _read_or_empty(spark, sink_dir, RUNNING_DDL)
 
 
 def read_events(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Rows of an event folder (a replay sink or a first-copies folder)."""
-    try:
-        return spark.read.schema(ddl_of("activity") + ", batch_id bigint").parquet(sink_dir).drop("batch_id")
-    except AnalysisException:
-        return spark.read.schema(ddl_of("activity")).parquet(sink_dir)
+    """Rows of an event folder: a replay sink, or a first-copies folder whose
+    batch_id partition column is dropped."""
+    df = _read_or_empty(spark, sink_dir, ddl_of("activity") + ", batch_id bigint")
+    return df.drop("batch_id")
 
 
 def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
-    return (spark.read.schema(CLEAN_EVENT_DDL + ", batch_id bigint").parquet(clean_dir)
-            .drop("batch_id"))
+    return _read_or_empty(spark, clean_dir, CLEAN_EVENT_DDL + ", batch_id bigint").drop("batch_id")

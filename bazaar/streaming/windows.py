@@ -31,6 +31,7 @@ from pyspark.errors import AnalysisException
 from bazaar.functions.text import norm_code
 from bazaar.functions.timefmt import floor_to
 from bazaar.operators.ordered import max_before, running_sums, session_numbers
+from bazaar.sources.schemas import ddl_of
 from bazaar.streaming.source import event_stream, run_available
 
 ALLOWED_LATENESS_SECONDS = 10 * 60
@@ -100,12 +101,32 @@ def run_late_aware(stream: DataFrame, out_dir: str, checkpoint_dir: str,
     run_available(stream.writeStream.foreachBatch(handler), checkpoint_dir)
 
 
+# Schemas of the per-batch partials, so that a partial no batch has written
+# yet reads as an empty table.
+PARTIAL_DDL = {
+    "tumbling": "window_start timestamp, event_type string, n_rows bigint",
+    "sliding_rows": "window_start timestamp, n_rows bigint",
+    "sliding_accounts": "window_start timestamp, account_id bigint",
+    "sessions": "account_id bigint, first_ts timestamp, last_ts timestamp, n_rows bigint",
+    "revenue": "window_start timestamp, n_purchases bigint, revenue decimal(38,10)",
+    "revenue_buyers": "window_start timestamp, account_id bigint",
+}
+
+
+def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    try:
+        return spark.read.schema(ddl + ", batch_id bigint").parquet(path).drop("batch_id")
+    except AnalysisException:
+        return spark.createDataFrame([], ddl)
+
+
 def read_partial(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/partials/{name}").drop("batch_id")
+    return _read_or_empty(spark, f"{out_dir}/partials/{name}", PARTIAL_DDL[name])
 
 
 def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/late").drop("batch_id")
+    """The rows set aside as late, with the feed's columns."""
+    return _read_or_empty(spark, f"{out_dir}/late", ddl_of("activity"))
 
 
 # Tumbling five-minute windows per event type ----------------------------------
@@ -217,7 +238,6 @@ def _revenue_buyers(counted: DataFrame) -> DataFrame:
 def deduped_revenue_windows(spark: SparkSession, first_copies_dir: str, out_dir: str,
                             checkpoint_dir: str) -> None:
     """Hourly purchase revenue over the first copies written by ``dedup_events``."""
-    from bazaar.sources.schemas import ddl_of
     from bazaar.streaming.source import folder_stream
 
     stream = folder_stream(spark, first_copies_dir, ddl_of("activity") + ", batch_id bigint")

@@ -92,3 +92,15 @@ def test_session_fragments_merge_across_batches(spark):
                  for r in windows.session_result(spark, out).where(F.col("account_id") == 7).collect())
     # Account 7: 0, 3, 3 (redelivery counted) then 40, 40, 44 (37 minutes later).
     assert got == [(7, 0, 3), (7, 40, 3)]
+
+
+def test_feed_without_purchases_or_late_rows(spark):
+    landing, firsts, out = _dirs()
+    _land(spark, landing, [_ev(1, 0, 1, 7, "view"), _ev(2, 5, 6, 8, "click")])
+    jobs.dedup_events(spark, landing, firsts, firsts + "-ck")
+    windows.deduped_revenue_windows(spark, firsts, out, out + "-ck")
+    result = windows.revenue_result(spark, out)
+    assert result.columns == ["window_start", "n_purchases", "revenue", "n_buyers"]
+    assert result.count() == 0
+    assert windows.read_late(spark, out).count() == 0
+    assert jobs.read_running(spark, out + "-nothing").count() == 0
