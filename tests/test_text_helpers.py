@@ -16,8 +16,8 @@ from bazaar.functions.unicode import casefold_nfc, fold_text
 from bazaar.plans.catalog import review_chunks
 from bazaar.sources.tables import read_table
 
-SAMPLES = ["Straße  Café\t", "Café straSSe", " a b\n\nc ", "", "ÀÉÎ ǰ x",
-           "plain", "\tMIXED Case   text\t"]
+SAMPLES = ["Straße  Café\t", "Café straSSe", " a\u00a0b\n\nc ", "", "ÀÉÎ ǰ x",
+           "plain", "\tMIXED Case \u00a0 text\t"]
 
 
 def test_fold_text_laws():
@@ -117,8 +117,8 @@ def test_review_unicode_normalized_on_table(spark, odd):
     from bazaar.plans.catalog import review_unicode_normalized
 
     def rule(text):
-        folded = unicodedata.normalize("NFC", unicodedata.normalize("NFC", text).casefold())
-        return " ".join(w for w in re.split(r"[ \t\n\r\f\v ]+", folded) if w)
+        folded = unicodedata.normalize("NFC", text).casefold()
+        return " ".join(w for w in re.split(r"[ \t\n\r\f\v\u00a0]+", folded) if w)
 
     got = {r.review_id: (r.body_norm, r.changed) for r in review_unicode_normalized(spark, odd).collect()}
     bodies = {r.review_id: r.body for r in read_table(spark, odd, "reviews")
