@@ -25,7 +25,7 @@ def test_fold_text_laws():
         once = fold_text(s)
         assert fold_text(once) == once
         assert fold_text(s.upper()) == fold_text(s.lower()) or "ß" in s or "ǰ" in s
-    assert fold_text("Café") == fold_text("Café")
+    assert fold_text("Caf\u00e9") == fold_text("Cafe\u0301")
     assert fold_text("STRASSE") == fold_text("straße")
 
 
