@@ -1,12 +1,12 @@
 """Streaming jobs: replay, first copies, validated ingest, running purchases.
 
 First copies are chosen in ``foreachBatch``: within a micro-batch the copy
-received first (an aggregate, combined map-side), then an anti join against
-the event ids already written by earlier batches.  Each batch writes under its
-own ``batch_id`` partition with dynamic partition overwrite, so a batch that
-is replayed after a failure replaces its own output and nothing is written
-twice.  The per-batch lookup reads only the ``event_id`` column of the output.
-Running sums per account keep their state in Spark's state store.
+received first (an aggregate, combined map-side), minus the event ids that
+earlier batches already wrote.  Each batch writes under its own ``batch_id``
+partition with dynamic partition overwrite, so a batch that is replayed after
+a failure replaces its own output and nothing is written twice.  The lookup
+of earlier ids reads only the ``event_id`` column of the output and does not
+shuffle it.  Running sums per account keep their state in Spark's state store.
 """
 
 from __future__ import annotations
@@ -114,7 +114,10 @@ def running_purchases(spark: SparkSession, first_copies_dir: str, sink_dir: str,
     """Running purchase count and value per account, in received order.
 
     Reads the first-copies folder written by ``dedup_events``; the per-account
-    count and value are kept in the state store between micro-batches.
+    count and value are kept in the state store between micro-batches.  The
+    two jobs form one pipeline: start this one after a run of
+    ``dedup_events`` has finished, so that each of its micro-batches holds
+    whole upstream batches, in received order.
     """
     events = folder_stream(spark, first_copies_dir, ddl_of("activity") + ", batch_id bigint")
     buys = events.where((norm_code("event_type") == "purchase") & F.col("account_id").isNotNull())

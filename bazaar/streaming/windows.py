@@ -237,7 +237,8 @@ def _revenue_buyers(counted: DataFrame) -> DataFrame:
 
 def deduped_revenue_windows(spark: SparkSession, first_copies_dir: str, out_dir: str,
                             checkpoint_dir: str) -> None:
-    """Hourly purchase revenue over the first copies written by ``dedup_events``."""
+    """Hourly purchase revenue over the first copies written by ``dedup_events``
+    (start it after a run of ``dedup_events`` has finished, as one pipeline)."""
     from bazaar.streaming.source import folder_stream
 
     stream = folder_stream(spark, first_copies_dir, ddl_of("activity") + ", batch_id bigint")
