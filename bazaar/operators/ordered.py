@@ -18,20 +18,23 @@ Only step 1 touches all rows, and it is spread over ``(key, chunk)``.  The
 per-chunk table has at most one row per key and chunk.  Results are exact and
 identical to the plain window.
 
-Keys are compared null-safely, so a null key is one group like any other.
+Keys are carried as one struct column: struct equality treats null fields as
+equal, so a null key is one group like any other, and the same column drives
+the window partitioning, the per-chunk aggregate and the join back, so the
+rows are shuffled once.
 The ``order`` columns must give a total order inside a key, and ``chunk``
 must be a column that is non-decreasing along that order.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _CHUNK = "_chunk"
 _LPOS = "_lpos"
+_PK = "_pk"
 
 
 def _as_cols(names) -> list[str]:
@@ -42,17 +45,16 @@ def _order_exprs(order) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
 
-def _join_back(rows: DataFrame, chunks: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach per-chunk values to the rows, comparing keys null-safely."""
-    renamed = chunks
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_ck_{k}")
-    renamed = renamed.withColumnRenamed(_CHUNK, "_ck__chunk")
-    cond = reduce(lambda a, b: a & b,
-                  [rows[k].eqNullSafe(renamed[f"_ck_{k}"]) for k in keys]
-                  + [rows[_CHUNK] == renamed["_ck__chunk"]])
-    joined = rows.join(renamed, cond, "left")
-    return joined.drop(*[f"_ck_{k}" for k in keys], "_ck__chunk")
+def _with_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the struct key column (a constant when there are no keys)."""
+    return df.withColumn(_PK, F.struct(*keys) if keys else F.struct(F.lit(0).alias("_all")))
+
+
+def _join_back(rows: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Attach per-chunk values to the rows on (key struct, chunk)."""
+    renamed = chunks.withColumnRenamed(_PK, "_ck_pk").withColumnRenamed(_CHUNK, "_ck_chunk")
+    cond = (rows[_PK] == renamed["_ck_pk"]) & (rows[_CHUNK] == renamed["_ck_chunk"])
+    return rows.join(renamed, cond, "left").drop("_ck_pk", "_ck_chunk")
 
 
 def running_sums(df: DataFrame, keys, order, chunk: Column,
@@ -63,25 +65,25 @@ def running_sums(df: DataFrame, keys, order, chunk: Column,
     running count (the 1-based position of the row within its key).
     """
     keys = _as_cols(keys)
-    w = Window.partitionBy(*keys, _CHUNK).orderBy(*_order_exprs(order))
+    w = Window.partitionBy(_PK, _CHUNK).orderBy(*_order_exprs(order))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = df.withColumn(_CHUNK, chunk)
+    rows = _with_key(df, keys).withColumn(_CHUNK, chunk)
     for name, expr in sums.items():
         rows = rows.withColumn(f"_v_{name}", expr).withColumn(
             f"_l_{name}", F.sum(f"_v_{name}").over(running))
-    per_chunk = rows.groupBy(*keys, _CHUNK).agg(
+    per_chunk = rows.groupBy(_PK, _CHUNK).agg(
         *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums])
-    wc = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    wc = Window.partitionBy(_PK).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     for name in sums:
         per_chunk = per_chunk.withColumn(f"_o_{name}", F.sum(f"_t_{name}").over(wc))
-    per_chunk = per_chunk.select(*keys, _CHUNK, *[f"_o_{name}" for name in sums])
-    out = _join_back(rows, per_chunk, keys)
+    per_chunk = per_chunk.select(_PK, _CHUNK, *[f"_o_{name}" for name in sums])
+    out = _join_back(rows, per_chunk)
     for name in sums:
         local = F.col(f"_l_{name}")
         offset = F.col(f"_o_{name}")
         out = out.withColumn(name, F.when(offset.isNull(), local).otherwise(local + offset))
     drop = [c for name in sums for c in (f"_v_{name}", f"_l_{name}", f"_o_{name}")]
-    return out.drop(*drop, _CHUNK)
+    return out.drop(*drop, _CHUNK, _PK)
 
 
 def neighbours(df: DataFrame, keys, order, chunk: Column,
@@ -100,10 +102,9 @@ def neighbours(df: DataFrame, keys, order, chunk: Column,
     k_back = max([k for _, k in lags.values()], default=0)
     k_fwd = max([k for _, k in leads.values()], default=0)
     order_exprs = _order_exprs(order)
-    w = Window.partitionBy(*keys, _CHUNK).orderBy(*order_exprs)
-    rows = df.withColumn(_CHUNK, chunk).withColumn(_LPOS, F.row_number().over(w))
-    rows = rows.withColumn("_csize", F.count(F.lit(1)).over(
-        Window.partitionBy(*keys, _CHUNK)))
+    w = Window.partitionBy(_PK, _CHUNK).orderBy(*order_exprs)
+    rows = _with_key(df, keys).withColumn(_CHUNK, chunk).withColumn(_LPOS, F.row_number().over(w))
+    rows = rows.withColumn("_csize", F.count(F.lit(1)).over(Window.partitionBy(_PK, _CHUNK)))
     names = list(lags) + list(leads)
     exprs = {**{n: e for n, (e, _) in lags.items()}, **{n: e for n, (e, _) in leads.items()}}
     value = F.struct(*[exprs[n].alias(n) for n in names])
@@ -116,23 +117,23 @@ def neighbours(df: DataFrame, keys, order, chunk: Column,
     # Per chunk: its first k_fwd and last k_back values, in order.
     edge = (F.col(_LPOS) <= k_fwd) | (F.col(_LPOS) > F.col("_csize") - k_back)
     per_chunk = (rows.where(edge)
-                 .groupBy(*keys, _CHUNK)
+                 .groupBy(_PK, _CHUNK)
                  .agg(F.sort_array(F.collect_list(F.struct(F.col(_LPOS), F.col("_val"))))
                       .alias("_edge"), F.first("_csize").alias("_n")))
     per_chunk = per_chunk.select(
-        *keys, _CHUNK,
+        _PK, _CHUNK,
         F.transform(F.filter("_edge", lambda e: e[_LPOS] > F.col("_n") - k_back),
                     lambda e: e["_val"]).alias("_tail"),
         F.transform(F.filter("_edge", lambda e: e[_LPOS] <= k_fwd),
                     lambda e: e["_val"]).alias("_head"))
-    wc = Window.partitionBy(*keys).orderBy(_CHUNK)
+    wc = Window.partitionBy(_PK).orderBy(_CHUNK)
     # Values before the chunk: tails of up to k_back earlier chunks, oldest first.
     per_chunk = per_chunk.withColumn(
         "_before", F.flatten(F.collect_list("_tail").over(wc.rowsBetween(-max(k_back, 1), -1))))
     per_chunk = per_chunk.withColumn(
         "_after", F.flatten(F.collect_list("_head").over(wc.rowsBetween(1, max(k_fwd, 1)))))
-    per_chunk = per_chunk.select(*keys, _CHUNK, "_before", "_after")
-    out = _join_back(rows, per_chunk, keys)
+    per_chunk = per_chunk.select(_PK, _CHUNK, "_before", "_after")
+    out = _join_back(rows, per_chunk)
     for name, (_, k) in lags.items():
         # Row at local position p needs the (k - p + 1)-th value from the end of _before.
         idx = F.size("_before") - (F.lit(k) - F.col(_LPOS))
@@ -145,7 +146,7 @@ def neighbours(df: DataFrame, keys, order, chunk: Column,
         out = out.withColumn(name, F.when(F.col(_LPOS) + k <= F.col("_csize"),
                                           F.col(f"_lead_{name}")).otherwise(from_after))
     drop = [f"_lag_{n}" for n in lags] + [f"_lead_{n}" for n in leads]
-    return out.drop(*drop, "_before", "_after", "_val", "_csize", _LPOS, _CHUNK)
+    return out.drop(*drop, "_before", "_after", "_val", "_csize", _LPOS, _CHUNK, _PK)
 
 
 def carry_last(df: DataFrame, keys, order, chunk: Column, value: Column,
@@ -158,22 +159,22 @@ def carry_last(df: DataFrame, keys, order, chunk: Column, value: Column,
     last lookup value forward.
     """
     keys = _as_cols(keys)
-    w = Window.partitionBy(*keys, _CHUNK).orderBy(*_order_exprs(order))
-    rows = (df.withColumn(_CHUNK, chunk)
+    w = Window.partitionBy(_PK, _CHUNK).orderBy(*_order_exprs(order))
+    rows = (_with_key(df, keys).withColumn(_CHUNK, chunk)
             .withColumn("_cv", value)
             .withColumn("_local", F.last("_cv", ignorenulls=True).over(
                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
             .withColumn("_lastrank", F.when(F.col("_cv").isNotNull(), F.row_number().over(w))))
     # Every chunk gets a row, including chunks without any value, so that the
     # carried value reaches them too (max_by skips rows whose rank is null).
-    per_chunk = (rows.groupBy(*keys, _CHUNK)
+    per_chunk = (rows.groupBy(_PK, _CHUNK)
                  .agg(F.max_by("_cv", "_lastrank").alias("_chunk_last")))
-    wc = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    wc = Window.partitionBy(_PK).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     per_chunk = per_chunk.select(
-        *keys, _CHUNK, F.last("_chunk_last", ignorenulls=True).over(wc).alias("_carried"))
-    out = _join_back(rows, per_chunk, keys)
+        _PK, _CHUNK, F.last("_chunk_last", ignorenulls=True).over(wc).alias("_carried"))
+    out = _join_back(rows, per_chunk)
     out = out.withColumn(name, F.coalesce(F.col("_local"), F.col("_carried")))
-    return out.drop("_cv", "_local", "_lastrank", "_carried", _CHUNK)
+    return out.drop("_cv", "_local", "_lastrank", "_carried", _CHUNK, _PK)
 
 
 def session_numbers(df: DataFrame, keys, ts: str, tie: str, chunk: Column,
@@ -185,17 +186,17 @@ def session_numbers(df: DataFrame, keys, ts: str, tie: str, chunk: Column,
     """
     keys = _as_cols(keys)
     gap = gap_seconds * 1_000_000
-    w = Window.partitionBy(*keys, _CHUNK).orderBy(F.col(ts), F.col(tie))
-    rows = (df.withColumn(_CHUNK, chunk)
+    w = Window.partitionBy(_PK, _CHUNK).orderBy(F.col(ts), F.col(tie))
+    rows = (_with_key(df, keys).withColumn(_CHUNK, chunk)
             .withColumn("_prev", F.lag(ts).over(w))
             .withColumn("_start", F.when(
                 F.col("_prev").isNull()
                 | (F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev")) >= gap), 1).otherwise(0))
             .withColumn("_lcum", F.sum("_start").over(
                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    per_chunk = rows.groupBy(*keys, _CHUNK).agg(
+    per_chunk = rows.groupBy(_PK, _CHUNK).agg(
         F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.sum("_start").alias("_nstart"))
-    wc = Window.partitionBy(*keys).orderBy(_CHUNK)
+    wc = Window.partitionBy(_PK).orderBy(_CHUNK)
     per_chunk = (per_chunk
                  .withColumn("_prev_last", F.lag("_last").over(wc))
                  .withColumn("_first_start", F.when(
@@ -204,10 +205,10 @@ def session_numbers(df: DataFrame, keys, ts: str, tie: str, chunk: Column,
                  .withColumn("_true", F.col("_nstart") - 1 + F.col("_first_start"))
                  .withColumn("_off", F.coalesce(F.sum("_true").over(
                      wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                 .select(*keys, _CHUNK, "_off", "_first_start"))
-    out = _join_back(rows, per_chunk, keys)
+                 .select(_PK, _CHUNK, "_off", "_first_start"))
+    out = _join_back(rows, per_chunk)
     out = out.withColumn(name, (F.col("_off") + F.col("_lcum") - 1 + F.col("_first_start")).cast("int"))
-    return out.drop("_prev", "_start", "_lcum", "_off", "_first_start", _CHUNK)
+    return out.drop("_prev", "_start", "_lcum", "_off", "_first_start", _CHUNK, _PK)
 
 
 def max_before(df: DataFrame, order: str, value: str, chunk: Column, name: str,
@@ -221,18 +222,14 @@ def max_before(df: DataFrame, order: str, value: str, chunk: Column, name: str,
     task sorts a whole key.  ``chunk`` must be non-decreasing in ``order``.
     """
     keys = _as_cols(keys) if keys else []
-    group = keys or ["_all"]
-    base = df if keys else df.withColumn("_all", F.lit(0))
-    inst = (base.groupBy(*group, order).agg(F.max(value).alias("_m")).withColumn(_CHUNK, chunk))
-    w = Window.partitionBy(*group, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    base = _with_key(df, keys)
+    inst = base.groupBy(_PK, order).agg(F.max(value).alias("_m")).withColumn(_CHUNK, chunk)
+    w = Window.partitionBy(_PK, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     inst = inst.withColumn("_local", F.max("_m").over(w))
-    per_chunk = inst.groupBy(*group, _CHUNK).agg(F.max("_m").alias("_cm"))
-    wc = Window.partitionBy(*group).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    per_chunk = per_chunk.select(*group, _CHUNK, F.max("_cm").over(wc).alias("_prior"))
-    inst = _join_back(inst, per_chunk, group).select(
-        *[F.col(k).alias(f"_k_{k}") for k in group], F.col(order).alias("_o"),
-        F.greatest("_local", "_prior").alias(name))
-    cond = reduce(lambda a, b: a & b,
-                  [base[k].eqNullSafe(inst[f"_k_{k}"]) for k in group] + [base[order] == inst["_o"]])
-    out = base.join(inst, cond, "left").drop("_o", *[f"_k_{k}" for k in group])
-    return out if keys else out.drop("_all")
+    per_chunk = inst.groupBy(_PK, _CHUNK).agg(F.max("_m").alias("_cm"))
+    wc = Window.partitionBy(_PK).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    per_chunk = per_chunk.select(_PK, _CHUNK, F.max("_cm").over(wc).alias("_prior"))
+    inst = _join_back(inst, per_chunk).select(
+        F.col(_PK).alias("_ik"), F.col(order).alias("_o"), F.greatest("_local", "_prior").alias(name))
+    cond = (base[_PK] == inst["_ik"]) & (base[order] == inst["_o"])
+    return base.join(inst, cond, "left").drop("_o", "_ik", _PK)
