@@ -326,17 +326,19 @@ def product_revenue_rank_by_category(spark: SparkSession, base_dir: str) -> Data
     rev = _product_line_revenue(lines_once(t))
     prods = t.products.select("product_id", norm_code("category").alias("category"))
     joined = rev.join(prods, "product_id")
-    values = joined.groupBy("category", "revenue").agg(F.count(F.lit(1)).alias("_n"))
+    # (category, revenue) as one struct: a null category matches itself in the
+    # join back, which stays a plain equi-join.
+    value_key = F.struct("category", "revenue")
+    values = joined.groupBy("category", "revenue").agg(F.count(F.lit(1)).alias("_n")) \
+        .withColumn("_vk", value_key)
     down = -F.col("revenue")
     ranked = running_sums(values.withColumn("_down", down), "category", ["_down"],
                           F.floor(F.col("_down") / 1000),
                           {"_higher_or_equal": F.col("_n"), "_distinct": F.lit(1)})
     ranks = ranked.select(
-        F.col("category").alias("_cat"), F.col("revenue").alias("_rev"),
-        (F.col("_higher_or_equal") - F.col("_n") + 1).cast("int").alias("rnk"),
+        "_vk", (F.col("_higher_or_equal") - F.col("_n") + 1).cast("int").alias("rnk"),
         F.col("_distinct").cast("int").alias("dense"))
-    out = joined.join(ranks, joined["category"].eqNullSafe(ranks["_cat"])
-                      & (joined["revenue"] == ranks["_rev"]))
+    out = joined.withColumn("_vk", value_key).join(ranks, "_vk")
     return out.select("category", "product_id", "revenue", "rnk", "dense")
 
 
