@@ -266,7 +266,7 @@ GROUP BY 1, 2 HAVING COUNT(*) >= 5
 
 def price_change_impact(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
     """Units and lines sold of the product in the ``days`` before each price
-    change and in the ``days`` from the change on, to judge its effect.
+    change and in the ``days`` from the change on, to assess its effect.
 
     Lines count once (repeated deliveries removed), need an existing header,
     and exclude cancelled and returned purchases.  As in the other interval
