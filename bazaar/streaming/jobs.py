@@ -31,10 +31,12 @@ RUNNING_DDL = "event_id bigint, account_id bigint, received_ts timestamp, " \
               "running_count bigint, running_value double"
 
 
-def replay_events(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str) -> None:
+def replay_events(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
+                  every: str | None = None):
     """Append every arriving event row, unchanged, to a Parquet folder."""
     stream = event_stream(spark, landing_dir)
-    run_available(stream.writeStream.format("parquet").outputMode("append"), checkpoint_dir, sink_dir)
+    return run_available(stream.writeStream.format("parquet").outputMode("append"), checkpoint_dir,
+                         sink_dir, every)
 
 
 def new_first_copies(batch: DataFrame, batch_id: int, written_dir: str) -> DataFrame:
@@ -64,24 +66,27 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
      .partitionBy(*(partition_by or []), "batch_id").parquet(path))
 
 
-def dedup_events(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str) -> None:
+def dedup_events(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
+                 every: str | None = None):
     """Append the first copy of every event to a Parquet folder."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(new_first_copies(batch, batch_id, sink_dir), sink_dir, batch_id)
 
-    run_available(event_stream(spark, landing_dir).writeStream.foreachBatch(handle), checkpoint_dir)
+    return run_available(event_stream(spark, landing_dir).writeStream.foreachBatch(handle),
+                         checkpoint_dir, every=every)
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, clean_dir: str, quarantine_dir: str,
-                  checkpoint_dir: str) -> None:
+                  checkpoint_dir: str,
+                  every: str | None = None):
     """Continuous ingest: rejected rows (with reason) to the quarantine folder;
     first valid copies, typed and dated, to the clean folder partitioned by
     event date.  Two queries share the source, each with its own checkpoint."""
     raw = event_stream(spark, landing_dir).withColumn("reason", rejection_reason())
     rejected = raw.where(F.col("reason").isNotNull())
-    run_available(rejected.writeStream.format("parquet").outputMode("append"),
-                  f"{checkpoint_dir}/quarantine", quarantine_dir)
+    quarantine = run_available(rejected.writeStream.format("parquet").outputMode("append"),
+                               f"{checkpoint_dir}/quarantine", quarantine_dir, every)
     valid = raw.where(F.col("reason").isNull()).drop("reason").withColumn(
         "event_type", norm_code("event_type"))
 
@@ -89,7 +94,8 @@ def ingest_stream(spark: SparkSession, landing_dir: str, clean_dir: str, quarant
         clean = new_first_copies(batch, batch_id, clean_dir).withColumn("event_date", utc_date("event_ts"))
         write_batch(clean, clean_dir, batch_id, ["event_date"])
 
-    run_available(valid.writeStream.foreachBatch(handle), f"{checkpoint_dir}/clean")
+    clean = run_available(valid.writeStream.foreachBatch(handle), f"{checkpoint_dir}/clean", every=every)
+    return quarantine, clean
 
 
 def _advance(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -110,7 +116,8 @@ def _advance(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator
 
 
 def running_purchases(spark: SparkSession, first_copies_dir: str, sink_dir: str,
-                      checkpoint_dir: str) -> None:
+                      checkpoint_dir: str,
+                      every: str | None = None):
     """Running purchase count and value per account, in received order.
 
     Reads the first-copies folder written by ``dedup_events``; the per-account
@@ -124,7 +131,8 @@ def running_purchases(spark: SparkSession, first_copies_dir: str, sink_dir: str,
     out = buys.groupBy("account_id").applyInPandasWithState(
         _advance, outputStructType=RUNNING_DDL, stateStructType="n bigint, v string",
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    run_available(out.writeStream.format("parquet").outputMode("append"), checkpoint_dir, sink_dir)
+    return run_available(out.writeStream.format("parquet").outputMode("append"), checkpoint_dir,
+                         sink_dir, every)
 
 
 def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:

@@ -27,11 +27,22 @@ def folder_stream(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
     return spark.readStream.schema(ddl).parquet(folder)
 
 
-def run_available(writer: DataStreamWriter, checkpoint_dir: str, path: str | None = None) -> None:
-    """Process everything available now, in as many micro-batches as the source
-    asks for, then stop.  Progress is kept in ``checkpoint_dir``."""
-    writer = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
+def run_available(writer: DataStreamWriter, checkpoint_dir: str, path: str | None = None,
+                  every: str | None = None):
+    """Run a streaming job with its progress kept in ``checkpoint_dir``.
+
+    By default it processes everything available now, in as many
+    micro-batches as the source asks for, and stops (scheduled, incremental
+    runs).  With ``every`` (for example ``"1 minute"``) it starts a long-running
+    query that triggers at that interval and returns its handle.
+    """
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    if every:
+        writer = writer.trigger(processingTime=every)
+        return writer.start(path) if path else writer.start()
+    writer = writer.trigger(availableNow=True)
     query = writer.start(path) if path else writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming job failed: {query.exception()}")
+    return query

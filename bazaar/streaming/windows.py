@@ -96,9 +96,9 @@ def late_aware_batches(out_dir: str, partials: dict[str, Partial],
 
 
 def run_late_aware(stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                   partials: dict[str, Partial], prepare=None) -> None:
+                   partials: dict[str, Partial], prepare=None, every: str | None = None):
     handler = late_aware_batches(out_dir, partials, prepare=prepare)
-    run_available(stream.writeStream.foreachBatch(handler), checkpoint_dir)
+    return run_available(stream.writeStream.foreachBatch(handler), checkpoint_dir, every=every)
 
 
 # Schemas of the per-batch partials, so that a partial no batch has written
@@ -137,8 +137,10 @@ def _tumbling(counted: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def tumbling_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> None:
-    run_late_aware(event_stream(spark, landing_dir), out_dir, checkpoint_dir, {"tumbling": _tumbling})
+def tumbling_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                    every: str | None = None):
+    return run_late_aware(event_stream(spark, landing_dir), out_dir, checkpoint_dir,
+                          {"tumbling": _tumbling}, every=every)
 
 
 def tumbling_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -165,9 +167,11 @@ def _sliding_accounts(counted: DataFrame) -> DataFrame:
         "window_start", "account_id").distinct()
 
 
-def sliding_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> None:
-    run_late_aware(event_stream(spark, landing_dir), out_dir, checkpoint_dir,
-                   {"sliding_rows": _sliding_rows, "sliding_accounts": _sliding_accounts})
+def sliding_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                   every: str | None = None):
+    return run_late_aware(event_stream(spark, landing_dir), out_dir, checkpoint_dir,
+                          {"sliding_rows": _sliding_rows, "sliding_accounts": _sliding_accounts},
+                          every=every)
 
 
 def sliding_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -192,9 +196,10 @@ def _session_fragments(counted: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows")).drop("_s")
 
 
-def session_windows(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> None:
-    run_late_aware(event_stream(spark, landing_dir), out_dir, checkpoint_dir,
-                   {"sessions": _session_fragments})
+def session_windows(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                    every: str | None = None):
+    return run_late_aware(event_stream(spark, landing_dir), out_dir, checkpoint_dir,
+                          {"sessions": _session_fragments}, every=every)
 
 
 def session_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -236,14 +241,15 @@ def _revenue_buyers(counted: DataFrame) -> DataFrame:
 
 
 def deduped_revenue_windows(spark: SparkSession, first_copies_dir: str, out_dir: str,
-                            checkpoint_dir: str) -> None:
+                            checkpoint_dir: str,
+                            every: str | None = None):
     """Hourly purchase revenue over the first copies written by ``dedup_events``
     (start it after a run of ``dedup_events`` has finished, as one pipeline)."""
     from bazaar.streaming.source import folder_stream
 
     stream = folder_stream(spark, first_copies_dir, ddl_of("activity") + ", batch_id bigint")
-    run_late_aware(stream, out_dir, checkpoint_dir,
-                   {"revenue": _revenue, "revenue_buyers": _revenue_buyers})
+    return run_late_aware(stream, out_dir, checkpoint_dir,
+                          {"revenue": _revenue, "revenue_buyers": _revenue_buyers}, every=every)
 
 
 def revenue_result(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -104,3 +104,23 @@ def test_feed_without_purchases_or_late_rows(spark):
     assert result.count() == 0
     assert windows.read_late(spark, out).count() == 0
     assert jobs.read_running(spark, out + "-nothing").count() == 0
+
+
+def test_ingest_runs_continuously(spark):
+    landing, out, ckpt = _dirs()
+    _land(spark, landing, FIRST)
+    queries = jobs.ingest_stream(spark, landing, out + "/clean", out + "/quarantine", ckpt,
+                                 every="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        _land(spark, landing, SECOND)
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    clean = jobs.read_clean(spark, out + "/clean")
+    assert sorted(r.event_id for r in clean.collect()) == [1, 2, 3, 5, 6, 8]
+    rejected = spark.read.parquet(out + "/quarantine").select("event_id", "reason").collect()
+    assert [(r.event_id, r.reason) for r in rejected] == [(7, "missing_event_ts")]
