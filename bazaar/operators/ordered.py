@@ -157,58 +157,68 @@ def carry_last(df: DataFrame, keys, order, chunk: Column, value: Column,
     (carrying ``value``) with the probe rows (``value`` null), order them so
     that a lookup row sorts before a probe row it should match, and carry the
     last lookup value forward.
+
+    Each chunk's last value is an aggregate of the rows themselves (``max_by``
+    on the order), so it needs no window and the rows are shuffled once.
     """
     keys = _as_cols(keys)
-    w = Window.partitionBy(_PK, _CHUNK).orderBy(*_order_exprs(order))
-    rows = (_with_key(df, keys).withColumn(_CHUNK, chunk)
-            .withColumn("_cv", value)
-            .withColumn("_local", F.last("_cv", ignorenulls=True).over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .withColumn("_lastrank", F.when(F.col("_cv").isNotNull(), F.row_number().over(w))))
-    # Every chunk gets a row, including chunks without any value, so that the
-    # carried value reaches them too (max_by skips rows whose rank is null).
-    per_chunk = (rows.groupBy(_PK, _CHUNK)
-                 .agg(F.max_by("_cv", "_lastrank").alias("_chunk_last")))
+    order_exprs = _order_exprs(order)
+    w = Window.partitionBy(_PK, _CHUNK).orderBy(*order_exprs)
+    base = _with_key(df, keys).withColumn(_CHUNK, chunk).withColumn("_cv", value)
+    rank = F.when(F.col("_cv").isNotNull(), F.struct(*order_exprs))
+    per_chunk = base.groupBy(_PK, _CHUNK).agg(F.max_by("_cv", rank).alias("_chunk_last"))
     wc = Window.partitionBy(_PK).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     per_chunk = per_chunk.select(
         _PK, _CHUNK, F.last("_chunk_last", ignorenulls=True).over(wc).alias("_carried"))
-    out = _join_back(rows, per_chunk)
-    out = out.withColumn(name, F.coalesce(F.col("_local"), F.col("_carried")))
-    return out.drop("_cv", "_local", "_lastrank", "_carried", _CHUNK, _PK)
-
-
-def session_numbers(df: DataFrame, keys, ts: str, tie: str, chunk: Column,
-                    gap_seconds: int, name: str = "session_index") -> DataFrame:
-    """Number each key's sessions from 1 in time order.
-
-    Rows are ordered by ``ts`` then ``tie``; a row opens a new session when it
-    is the key's first or comes ``gap_seconds`` or more after the previous row.
+    rows = _join_back(base, per_chunk)
+    rows = rows.withColumn("_local", F.last("_cv", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    out = rows.withColumn(name, F.coalesce(F.col("_local"), F.col("_carried")))
+    return out.drop("_cv", "_local", "_carried", _CHUNK, _PK)
+
+
+def session_buckets(df: DataFrame, keys, ts: str, gap_seconds: int,
+                    aggs: dict[str, Column] | None = None) -> DataFrame:
+    """Per key and gap-wide time bucket: first and last time, row count, any
+    extra aggregates, and the bucket's session number.
+
+    Buckets are ``gap_seconds`` wide, so two rows of one bucket are always
+    less than a gap apart and belong to the same session: a session can only
+    start at a bucket's first row, when it lies a gap or more after the last
+    row of the key's previous non-empty bucket (or there is none).  Sessions
+    are therefore found from per-bucket aggregates alone (combined map-side)
+    and a window over each key's buckets; no task sorts a key's rows.
+
+    Returns ``keys``, ``_bucket``, ``_first``, ``_last``, ``_n``, the extra
+    aggregates and ``session_index`` (from 1 per key, in time order).
     """
     keys = _as_cols(keys)
     gap = gap_seconds * 1_000_000
-    w = Window.partitionBy(_PK, _CHUNK).orderBy(F.col(ts), F.col(tie))
-    rows = (_with_key(df, keys).withColumn(_CHUNK, chunk)
-            .withColumn("_prev", F.lag(ts).over(w))
-            .withColumn("_start", F.when(
-                F.col("_prev").isNull()
-                | (F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev")) >= gap), 1).otherwise(0))
-            .withColumn("_lcum", F.sum("_start").over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    per_chunk = rows.groupBy(_PK, _CHUNK).agg(
-        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.sum("_start").alias("_nstart"))
-    wc = Window.partitionBy(_PK).orderBy(_CHUNK)
-    per_chunk = (per_chunk
-                 .withColumn("_prev_last", F.lag("_last").over(wc))
-                 .withColumn("_first_start", F.when(
-                     F.col("_prev_last").isNull()
-                     | (F.unix_micros("_first") - F.unix_micros("_prev_last") >= gap), 1).otherwise(0))
-                 .withColumn("_true", F.col("_nstart") - 1 + F.col("_first_start"))
-                 .withColumn("_off", F.coalesce(F.sum("_true").over(
-                     wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                 .select(_PK, _CHUNK, "_off", "_first_start"))
-    out = _join_back(rows, per_chunk)
-    out = out.withColumn(name, (F.col("_off") + F.col("_lcum") - 1 + F.col("_first_start")).cast("int"))
-    return out.drop("_prev", "_start", "_lcum", "_off", "_first_start", _CHUNK, _PK)
+    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(gap)).cast("bigint")
+    extra = [expr.alias(name) for name, expr in (aggs or {}).items()]
+    per = df.groupBy(*keys, bucket.alias("_bucket")).agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_n"), *extra)
+    w = Window.partitionBy(*keys).orderBy("_bucket")
+    prev_last = F.lag("_last").over(w)
+    opens = F.when(prev_last.isNull()
+                   | (F.unix_micros("_first") - F.unix_micros(prev_last) >= gap), 1).otherwise(0)
+    per = per.withColumn("_open", opens)
+    return per.withColumn("session_index", F.sum("_open").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")).drop("_open")
+
+
+def session_numbers(df: DataFrame, keys, ts: str, gap_seconds: int,
+                    name: str = "session_index") -> DataFrame:
+    """Number each key's sessions from 1 in time order: a row opens a new
+    session when it is the key's first or comes ``gap_seconds`` or more after
+    the previous row.  Exact, via ``session_buckets`` and one join back."""
+    keys = _as_cols(keys)
+    gap = gap_seconds * 1_000_000
+    numbered = session_buckets(df, keys, ts, gap_seconds).select(
+        F.struct(*keys).alias("_sk"), "_bucket", F.col("session_index").alias(name))
+    rows = (df.withColumn("_sk", F.struct(*keys))
+            .withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(gap)).cast("bigint")))
+    return rows.join(numbered, ["_sk", "_bucket"], "left").drop("_sk", "_bucket")
 
 
 def max_before(df: DataFrame, order: str, value: str, chunk: Column, name: str,

@@ -14,7 +14,7 @@ from bazaar.functions.jsonprops import parse_props, variant_field
 from bazaar.functions.jsontext import object_pairs
 from bazaar.functions.text import norm_code
 from bazaar.functions.timefmt import utc_date
-from bazaar.operators.ordered import carry_last, running_sums, session_numbers
+from bazaar.operators.ordered import carry_last, running_sums, session_buckets
 from bazaar.operators.sketches import approx_distinct, approx_quantiles
 from bazaar.plans.common import events_once, purchases_once, tables
 
@@ -158,20 +158,24 @@ FROM pa GROUP BY day
 """
 
 
-def _session_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def _session_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = events_once(tables(spark, base_dir), "account_id", "event_ts", "event_type").where(
         F.col("account_id").isNotNull() & F.col("event_ts").isNotNull())
-    return session_numbers(ev.select("account_id", "event_id", "event_ts", "event_type"),
-                           "account_id", "event_ts", "event_id", _hour("event_ts"),
-                           SESSION_GAP_SECONDS)
+    return session_buckets(ev, "account_id", "event_ts", SESSION_GAP_SECONDS,
+                           {"_buy": F.bool_or(F.col("event_type") == "purchase")})
 
 
 def activity_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-account sessions: a new session after 30 idle minutes or more."""
-    rows = _session_rows(spark, base_dir)
-    return rows.groupBy("account_id", "session_index").agg(
-        F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("n_events"))
+    """Per-account sessions: a new session after 30 idle minutes or more.
+
+    Sessions come from gap-wide time buckets (see ``session_buckets``): only
+    aggregates and a window over each account's buckets, so an account with a
+    huge share of events is still summed map-side across many tasks.
+    """
+    per = _session_buckets(spark, base_dir)
+    return per.groupBy("account_id", "session_index").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+        F.sum("_n").cast("bigint").alias("n_events"))
 
 
 _SESSIONS_SQL = """
@@ -197,10 +201,10 @@ FROM s2 GROUP BY account_id, session_index
 def session_stats_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily session count, accounts, mean events and seconds per session, and
     sessions holding a purchase; a session counts on the day it starts."""
-    rows = _session_rows(spark, base_dir)
-    sessions = rows.groupBy("account_id", "session_index").agg(
-        F.min("event_ts").alias("_start"), F.max("event_ts").alias("_end"),
-        F.count(F.lit(1)).alias("_n"), F.bool_or(F.col("event_type") == "purchase").alias("_buy"))
+    per = _session_buckets(spark, base_dir)
+    sessions = per.groupBy("account_id", "session_index").agg(
+        F.min("_first").alias("_start"), F.max("_last").alias("_end"),
+        F.sum("_n").alias("_n"), F.bool_or("_buy").alias("_buy"))
     micros = F.unix_micros("_end") - F.unix_micros("_start")
     # Means from exact integer sums, so the result does not depend on the
     # order in which partial sums are combined.

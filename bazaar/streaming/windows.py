@@ -30,7 +30,7 @@ from pyspark.errors import AnalysisException
 
 from bazaar.functions.text import norm_code
 from bazaar.functions.timefmt import floor_to
-from bazaar.operators.ordered import max_before, running_sums, session_numbers
+from bazaar.operators.ordered import max_before, running_sums, session_buckets
 from bazaar.sources.schemas import ddl_of
 from bazaar.streaming.source import event_stream, run_available
 
@@ -188,12 +188,11 @@ def sliding_result(spark: SparkSession, out_dir: str) -> DataFrame:
 # Per-account session windows ---------------------------------------------------
 
 def _session_fragments(counted: DataFrame) -> DataFrame:
-    rows = counted.where(F.col("account_id").isNotNull()).select("account_id", "event_id", "event_ts")
-    numbered = session_numbers(rows, "account_id", "event_ts", "event_id",
-                               F.date_trunc("hour", F.col("event_ts")), SESSION_GAP_SECONDS, "_s")
-    return numbered.groupBy("account_id", "_s").agg(
-        F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("n_rows")).drop("_s")
+    rows = counted.where(F.col("account_id").isNotNull()).select("account_id", "event_ts")
+    per = session_buckets(rows, "account_id", "event_ts", SESSION_GAP_SECONDS)
+    return per.groupBy("account_id", "session_index").agg(
+        F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"),
+        F.sum("_n").cast("bigint").alias("n_rows")).drop("session_index")
 
 
 def session_windows(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,

@@ -68,7 +68,7 @@ def test_carry_last_matches_last_ignore_nulls(rows):
 
 
 def test_session_numbers_match_gap_rule(rows):
-    got = session_numbers(rows, "k", "ts", "id", _hour(), 30 * 60)
+    got = session_numbers(rows, "k", "ts", 30 * 60)
     w = Window.partitionBy("k").orderBy("ts", "id")
     gap = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(w))
     flagged = rows.withColumn("st", F.when(F.lag("ts").over(w).isNull() | (gap >= 1800 * 10**6), 1)

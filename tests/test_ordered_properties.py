@@ -71,8 +71,7 @@ def test_neighbours_property(spark, rows):
 @given(rows=rows_strategy)
 def test_sessions_property(spark, rows):
     df, data = _frame(spark, rows)
-    got = {r.id: r.s for r in session_numbers(
-        df, "k", "ts", "id", F.date_trunc("hour", "ts"), 45 * 60, "s").collect()}
+    got = {r.id: r.s for r in session_numbers(df, "k", "ts", 45 * 60, "s").collect()}
     want = {}
     for group in _by_key(data).values():
         sid, prev = 0, None
