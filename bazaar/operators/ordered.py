@@ -101,6 +101,8 @@ def neighbours(df: DataFrame, keys, order, chunk: Column,
     leads = leads or {}
     k_back = max([k for _, k in lags.values()], default=0)
     k_fwd = max([k for _, k in leads.values()], default=0)
+    if k_back <= 1 and k_fwd <= 1:
+        return _adjacent(df, keys, order, chunk, lags, leads)
     order_exprs = _order_exprs(order)
     w = Window.partitionBy(_PK, _CHUNK).orderBy(*order_exprs)
     rows = _with_key(df, keys).withColumn(_CHUNK, chunk).withColumn(_LPOS, F.row_number().over(w))
@@ -149,6 +151,36 @@ def neighbours(df: DataFrame, keys, order, chunk: Column,
     return out.drop(*drop, "_before", "_after", "_val", "_csize", _LPOS, _CHUNK, _PK)
 
 
+def _adjacent(df: DataFrame, keys: list[str], order, chunk: Column,
+              lags: dict, leads: dict) -> DataFrame:
+    """``neighbours`` for distance 1: each chunk's first and last rows are
+    aggregates (``min_by`` / ``max_by`` on the order), so the per-chunk table
+    needs no window, and the window inside chunks runs on the rows as joined,
+    which are shuffled once."""
+    order_exprs = _order_exprs(order)
+    names = list(lags) + list(leads)
+    exprs = {**{n: e for n, (e, _) in lags.items()}, **{n: e for n, (e, _) in leads.items()}}
+    base = (_with_key(df, keys).withColumn(_CHUNK, chunk)
+            .withColumn("_val", F.struct(*[exprs[n].alias(n) for n in names])))
+    rank = F.struct(*order_exprs)
+    per_chunk = base.groupBy(_PK, _CHUNK).agg(
+        F.min_by("_val", rank).alias("_head"), F.max_by("_val", rank).alias("_tail"))
+    wc = Window.partitionBy(_PK).orderBy(_CHUNK)
+    per_chunk = per_chunk.select(_PK, _CHUNK, F.lag("_tail").over(wc).alias("_before"),
+                                 F.lead("_head").over(wc).alias("_after"))
+    rows = _join_back(base, per_chunk)
+    w = Window.partitionBy(_PK, _CHUNK).orderBy(*order_exprs)
+    rows = (rows.withColumn(_LPOS, F.row_number().over(w))
+            .withColumn("_csize", F.count(F.lit(1)).over(Window.partitionBy(_PK, _CHUNK))))
+    for name in lags:
+        rows = rows.withColumn(name, F.when(F.col(_LPOS) == 1, F.col("_before")[name])
+                               .otherwise(F.lag(F.col("_val")[name]).over(w)))
+    for name in leads:
+        rows = rows.withColumn(name, F.when(F.col(_LPOS) == F.col("_csize"), F.col("_after")[name])
+                               .otherwise(F.lead(F.col("_val")[name]).over(w)))
+    return rows.drop("_val", "_before", "_after", _LPOS, "_csize", _CHUNK, _PK)
+
+
 def carry_last(df: DataFrame, keys, order, chunk: Column, value: Column,
                name: str) -> DataFrame:
     """Add ``name``: the last non-null ``value`` at or before each row of its key.

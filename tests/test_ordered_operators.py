@@ -106,3 +106,13 @@ def test_max_before_per_key_and_global(rows):
     want_all = {i: max((v2 for _, _, t2, v2 in local if t2 < t and v2 is not None), default=None)
                 for i, _, t, _ in local}
     assert {r.id: r.m for r in got_all.select("id", "m").collect()} == want_all
+
+
+def test_neighbours_distance_one_match_lag_and_lead(rows):
+    got = neighbours(rows, "k", ["ts", "id"], _hour(),
+                     lags={"p": (F.col("v"), 1), "pid": (F.col("id"), 1)},
+                     leads={"n": (F.col("v"), 1)})
+    w = Window.partitionBy("k").orderBy("ts", "id")
+    want = rows.select("id", F.lag("v").over(w).alias("p"), F.lag("id").over(w).alias("pid"),
+                       F.lead("v").over(w).alias("n"))
+    assert _collect(got, ["id", "p", "pid", "n"]) == _collect(want, ["id", "p", "pid", "n"])
