@@ -15,8 +15,14 @@ decreases along the order (typically the hour of the ordering timestamp):
 4. the summaries are joined back on ``(key, chunk)`` and combined.
 
 Only step 1 touches all rows, and it is spread over ``(key, chunk)``.  The
-per-chunk table has at most one row per key and chunk.  Results are exact and
-identical to the plain window.
+per-chunk table has at most one row per key and chunk, and is built from
+plain aggregates of the rows wherever possible, so that the rows are shuffled
+once.  Results are exact and identical to the plain window.
+
+Sessions need even less: with buckets exactly one gap wide, two rows of a
+bucket are always less than a gap apart, so a session can only start at a
+bucket's first row and per-bucket aggregates decide everything
+(``session_buckets``).
 
 Keys are carried as one struct column: struct equality treats null fields as
 equal, so a null key is one group like any other, and the same column drives
