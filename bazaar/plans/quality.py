@@ -12,7 +12,7 @@ from bazaar.functions.text import norm_code
 from bazaar.plans.common import tables
 
 
-def _checks(table: str, agg: DataFrame) -> DataFrame:
+def _check_rows(table: str, agg: DataFrame) -> DataFrame:
     """Turn a one-row aggregate of named counts into (table, check, n) rows."""
     names = agg.columns
     pairs = ", ".join(f"'{c}', `{c}`" for c in names)
@@ -64,9 +64,9 @@ def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     acc_agg = acc.agg(F.count_if(F.col("email").isNull()).alias("null_email"))
     rev_agg = t.reviews.agg(F.count_if(F.col("body").isNull() | (F.col("body") == ""))
                             .alias("null_or_empty_body"))
-    parts = [_checks("activity", act_agg), _checks("purchases", pur_agg),
-             _checks("purchase_lines", lin_agg), _checks("accounts", acc_agg),
-             _checks("reviews", rev_agg)]
+    parts = [_check_rows("activity", act_agg), _check_rows("purchases", pur_agg),
+             _check_rows("purchase_lines", lin_agg), _check_rows("accounts", acc_agg),
+             _check_rows("reviews", rev_agg)]
     return reduce(DataFrame.unionByName, parts)
 
 
