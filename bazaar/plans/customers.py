@@ -174,8 +174,65 @@ SELECT market_id, CAST(date_trunc('month', timezone('UTC', placed_ts)) AS DATE)
        COALESCE(length(trim(coupon_code)) > 0, false) AS with_coupon,
        COUNT(*)::BIGINT AS n_purchases, COUNT(DISTINCT account_id)::BIGINT AS n_buyers,
        SUM(total_amount)::DECIMAL(18,2) AS revenue,
-       ROUND(SUM(total_amount) / COUNT(*), 2)::DECIMAL(18,2) AS mean_amount
+       -- SUM / COUNT rounded half up to cents, in exact integer arithmetic
+       (sign(SUM(total_amount)) * ((2 * abs((SUM(total_amount) * 100)::HUGEINT) + COUNT(*))
+        // (2 * COUNT(*))) / 100)::DECIMAL(18,2) AS mean_amount
 FROM (SELECT DISTINCT * FROM purchases)
 WHERE lower(trim(status, E' \\t\\n\\r')) NOT IN ('cancelled', 'returned')
 GROUP BY 1, 2, 3
 """
+
+
+def cohort_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative revenue of each signup-month cohort by months since signup.
+
+    Revenue is the exact sum of total_amount of the cohort's purchases
+    (repeated deliveries once, cancelled and returned excluded) in each month
+    relative to signup (negative when a purchase predates the recorded
+    signup).  cumulative_revenue runs over the cohort's months in order and
+    revenue_per_account divides it by the cohort size.  The running sum is a
+    window over one row per (cohort, month), whatever the number of purchases.
+    """
+    from pyspark.sql import Window
+
+    t = tables(spark, base_dir)
+    acc = t.accounts.select("account_id", month_start("signup_ts").alias("cohort_month"),
+                            month_index("signup_ts").alias("_m0"))
+    sizes = acc.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    p = purchases_once(t).where(~norm_code("status").isin(NON_REVENUE_STATES)).select(
+        "account_id", "total_amount", month_index("placed_ts").alias("_m"))
+    monthly = p.join(acc, "account_id").groupBy(
+        "cohort_month", (F.col("_m") - F.col("_m0")).cast("int").alias("months_since")).agg(
+        F.sum("total_amount").alias("_rev"))
+    w = Window.partitionBy("cohort_month").orderBy("months_since").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    out = monthly.join(sizes, "cohort_month").withColumn("_cum", F.sum("_rev").over(w))
+    return out.select(
+        "cohort_month", "months_since", "cohort_size",
+        F.col("_rev").cast(MONEY).alias("revenue"),
+        F.col("_cum").cast(MONEY).alias("cumulative_revenue"),
+        F.round(F.col("_cum") / F.col("cohort_size"), 2).cast(MONEY).alias("revenue_per_account"))
+
+
+COHORT_LIFETIME_VALUE_SQL = """
+WITH a AS (SELECT account_id, CAST(date_trunc('month', timezone('UTC', signup_ts)) AS DATE) AS cohort_month,
+                  year(timezone('UTC', signup_ts)) * 12 + month(timezone('UTC', signup_ts)) AS m0
+           FROM accounts),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM a GROUP BY 1),
+m AS (SELECT a.cohort_month,
+             (year(timezone('UTC', p.placed_ts)) * 12 + month(timezone('UTC', p.placed_ts)) - a.m0)::INTEGER AS months_since,
+             SUM(p.total_amount) AS rev
+      FROM (SELECT DISTINCT * FROM purchases) p JOIN a ON p.account_id = a.account_id
+      WHERE lower(trim(p.status, E' \\t\\n\\r')) NOT IN ('cancelled', 'returned')
+      GROUP BY 1, 2),
+c AS (SELECT m.cohort_month, m.months_since, s.cohort_size, m.rev,
+             SUM(m.rev) OVER (PARTITION BY m.cohort_month ORDER BY m.months_since
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+      FROM m JOIN s ON m.cohort_month = s.cohort_month)
+SELECT cohort_month, months_since, cohort_size::BIGINT AS cohort_size,
+       rev::DECIMAL(18,2) AS revenue, cum::DECIMAL(18,2) AS cumulative_revenue,
+       -- cum / cohort_size rounded half up to cents, in exact integer arithmetic
+       (sign(cum) * ((2 * abs((cum * 100)::HUGEINT) + cohort_size) // (2 * cohort_size))
+        / 100)::DECIMAL(18,2) AS revenue_per_account
+FROM c
+"""
