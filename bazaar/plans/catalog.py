@@ -234,6 +234,65 @@ def model_vector_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.when(norms != 0, dot("a", "b") / norms).alias("cosine"))
 
 
+def _baskets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (purchase, product) pairs of the distinct lines with a product."""
+    lines = lines_once(tables(spark, base_dir)).where(F.col("product_id").isNotNull())
+    return lines.select("purchase_id", "product_id").distinct()
+
+
+def _frequent_pairs(baskets: DataFrame, min_support: int) -> tuple[DataFrame, DataFrame]:
+    """(pair counts of at least ``min_support``, per-product basket counts)."""
+    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_baskets"))
+    frequent = per_product.where(F.col("n_baskets") >= min_support).select("product_id")
+    kept = baskets.join(frequent, "product_id", "left_semi")
+    a = kept.select("purchase_id", F.col("product_id").alias("product_a"))
+    b = kept.select("purchase_id", F.col("product_id").alias("product_b"))
+    pairs = a.join(b, "purchase_id").where(F.col("product_a") < F.col("product_b"))
+    counted = pairs.groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("n_purchases")).where(F.col("n_purchases") >= min_support)
+    return counted, per_product
+
+
+def product_pair_lift(spark: SparkSession, base_dir: str,
+                      min_support: int = MIN_PAIR_SUPPORT) -> DataFrame:
+    """Support, confidence both ways and lift of products bought together in
+    at least ``min_support`` purchases, to rank cross-sell suggestions.
+
+    support = baskets with both / all baskets; confidence_ab = baskets with
+    both / baskets with a (and _ba for b); lift = support / (share of a x share
+    of b).  Baskets are purchases with at least one line naming a product.
+    """
+    baskets = _baskets(spark, base_dir)
+    pairs, per_product = _frequent_pairs(baskets, min_support)
+    total = baskets.select(F.count_distinct("purchase_id")).scalar()
+    na = per_product.select(F.col("product_id").alias("product_a"), F.col("n_baskets").alias("_na"))
+    nb = per_product.select(F.col("product_id").alias("product_b"), F.col("n_baskets").alias("_nb"))
+    joined = pairs.join(na, "product_a").join(nb, "product_b")
+    n = F.col("n_purchases").cast("double")
+    return joined.select(
+        "product_a", "product_b", "n_purchases",
+        (n / total).alias("support"),
+        (n / F.col("_na")).alias("confidence_ab"),
+        (n / F.col("_nb")).alias("confidence_ba"),
+        (n * total / (F.col("_na").cast("double") * F.col("_nb"))).alias("lift"))
+
+
+PRODUCT_PAIR_LIFT_SQL = """
+WITH b AS (SELECT DISTINCT purchase_id, product_id FROM purchase_lines WHERE product_id IS NOT NULL),
+n AS (SELECT product_id, COUNT(*) AS nb FROM b GROUP BY 1),
+t AS (SELECT COUNT(DISTINCT purchase_id) AS total FROM b),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS n_purchases
+      FROM b x JOIN b y ON x.purchase_id = y.purchase_id AND x.product_id < y.product_id
+      GROUP BY 1, 2 HAVING COUNT(*) >= 5)
+SELECT p.product_a, p.product_b, p.n_purchases::BIGINT AS n_purchases,
+       p.n_purchases::DOUBLE / t.total AS support,
+       p.n_purchases::DOUBLE / na.nb AS confidence_ab,
+       p.n_purchases::DOUBLE / nb.nb AS confidence_ba,
+       p.n_purchases::DOUBLE * t.total / (na.nb::DOUBLE * nb.nb) AS lift
+FROM p JOIN n na ON na.product_id = p.product_a JOIN n nb ON nb.product_id = p.product_b, t
+"""
+
+
 def product_pairs_bought_together(spark: SparkSession, base_dir: str,
                                   min_support: int = MIN_PAIR_SUPPORT) -> DataFrame:
     """Pairs of different products that appear together in at least
@@ -244,16 +303,8 @@ def product_pairs_bought_together(spark: SparkSession, base_dir: str,
     purchases (the a-priori rule); only pairs of those products are formed.
     Pair counts are combined map-side.
     """
-    lines = lines_once(tables(spark, base_dir)).where(F.col("product_id").isNotNull())
-    baskets = lines.select("purchase_id", "product_id").distinct()
-    frequent = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(
-        F.col("_n") >= min_support).select("product_id")
-    kept = baskets.join(frequent, "product_id", "left_semi")
-    a = kept.select("purchase_id", F.col("product_id").alias("product_a"))
-    b = kept.select("purchase_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "purchase_id").where(F.col("product_a") < F.col("product_b"))
-    return pairs.groupBy("product_a", "product_b").agg(
-        F.count(F.lit(1)).alias("n_purchases")).where(F.col("n_purchases") >= min_support)
+    pairs, _ = _frequent_pairs(_baskets(spark, base_dir), min_support)
+    return pairs
 
 
 PRODUCT_PAIRS_BOUGHT_TOGETHER_SQL = """
