@@ -50,6 +50,7 @@ class Block:
     """Words of consecutive texts: ``first[i]:first[i + 1]`` are those of text ``row + i``."""
     row: int
     data: np.ndarray      # the texts' bytes
+    border: np.ndarray    # where each text starts in them, then their number
     first: np.ndarray     # index of each text's first word, then the number of words
     start: np.ndarray     # byte at which a word starts
     end: np.ndarray       # byte after its last
@@ -115,4 +116,4 @@ class WordHasher:
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.code[data] * self.up[:len(data)], out=sums[1:])
         hashes = mix((sums[end] - sums[start]) * self.down[start])
-        return Block(row, data, np.searchsorted(start, border), start, end, hashes)
+        return Block(row, data, border, np.searchsorted(start, border), start, end, hashes)
