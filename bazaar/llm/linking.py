@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from bazaar.llm.corpus import stored
 
+LINKS = "a bigint, b bigint"
+
 
 def link_sets(values: np.ndarray, first: np.ndarray,
               linked: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -98,8 +100,8 @@ def components(pairs: DataFrame) -> DataFrame:
     the smallest node it knows, until all point to the smallest directly.  Each
     step starts from stored links, so a lost executor does not repeat the others.
     """
-    links = (pairs.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"))
-             .where("child <> parent").distinct())
+    links = stored(pairs.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"))
+                   .where("child <> parent").distinct(), "links")
     while True:
         both = links.select(F.col("child").alias("node"), F.col("parent").alias("other")).unionByName(
             links.select(F.col("parent").alias("node"), F.col("child").alias("other")))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.corpus import fresh_name, read_corpus, stored
-from bazaar.llm.linking import block_pairs, components, link_sets, runs, stars
+from bazaar.llm.linking import LINKS, block_pairs, components, link_sets, runs, stars
 from bazaar.llm.words import Block, WordHasher, mix, white_space_words
 
 WORDS = 5
@@ -41,8 +41,6 @@ ENOUGH = 11
 LIST_ROWS = 20_000
 GROUP_SHINGLES = 4_000_000
 
-LINKS = "a bigint, b bigint"
-
 
 def shingle_sets(block: Block, size: int = WORDS) -> Iterator[np.ndarray]:
     """The sorted set of each text; one with fewer words is one shingle."""
