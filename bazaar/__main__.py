@@ -54,19 +54,20 @@ def stream_main(argv) -> None:
     parser.add_argument("job", nargs="?", help="<module>.<function>, e.g. jobs.dedup_events")
     parser.add_argument("folders", nargs="*", help="the job's folders, in order")
     parser.add_argument("--every", help="run continuously at this interval, e.g. '1 minute'")
+    parser.add_argument("--files-per-batch", type=int, help="most files of a micro-batch; default: all that landed")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the streaming jobs")
     args = parser.parse_args(argv)
     jobs = dict(_stream_jobs())
     if args.list or not args.job:
         for name, fn in sorted(jobs.items()):
-            params = [p for p in inspect.signature(fn).parameters if p not in ("spark", "every")]
+            params = [p for p in inspect.signature(fn).parameters if p not in ("spark", "every", "files_per_batch")]
             print(f"{name:40s} {' '.join(params)}")
         return
     if args.job not in jobs:
         parser.error("give a job from --list")
     spark = build_session(master=args.master)
-    handle = jobs[args.job](spark, *args.folders, every=args.every)
+    handle = jobs[args.job](spark, *args.folders, every=args.every, files_per_batch=args.files_per_batch)
     if args.every:
         for query in handle if isinstance(handle, tuple) else (handle,):
             query.awaitTermination()

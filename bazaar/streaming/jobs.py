@@ -1,159 +1,114 @@
-"""Streaming jobs: replay, first copies, validated ingest, running purchases.
-
-First copies are chosen in ``foreachBatch``: within a micro-batch the copy
-received first (an aggregate, combined map-side), minus the event ids that
-earlier batches already wrote.  Each batch writes under its own ``batch_id``
-partition with dynamic partition overwrite, so a batch that is replayed after
-a failure replaces its own output and nothing is written twice.  The lookup
-of earlier ids reads only the ``event_id`` column of the output and does not
-shuffle it.  Running sums per account keep their state in Spark's state store.
-"""
+"""Streaming jobs: replay, first copies, validated ingest, running purchases."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bazaar.functions.text import norm_code
 from bazaar.functions.timefmt import utc_date
-from bazaar.operators.dedup import first_copy
+from bazaar.operators.ordered import running_sums
 from bazaar.plans.exchange import CLEAN_EVENT_DDL, rejection_reason
 from bazaar.sources.schemas import ddl_of
-from bazaar.streaming.source import event_stream, folder_stream, run_available
+from bazaar.streaming.source import event_stream, new_events, read_written, run_available, seen_events, write_batch
 
 RUNNING_DDL = "event_id bigint, account_id bigint, received_ts timestamp, " \
               "running_count bigint, running_value double"
+TOTALS_DDL = "account_id bigint, n bigint, value decimal(38,10), batch_id bigint"
+#: Every so many batches the totals of all accounts are written anew, so that a
+#: batch never reads the totals of more batches than that.
+TOTALS_EVERY = 50
 
 
 def replay_events(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                  every: str | None = None):
+                  every: str | None = None, files_per_batch: int | None = None):
     """Append every arriving event row, unchanged, to a Parquet folder."""
-    stream = event_stream(spark, landing_dir)
+    stream = event_stream(spark, landing_dir, files_per_batch)
     return run_available(stream.writeStream.format("parquet").outputMode("append"), checkpoint_dir,
                          sink_dir, every)
 
 
-def new_first_copies(batch: DataFrame, batch_id: int, written_dir: str) -> DataFrame:
-    """Rows of ``batch`` that are the first copy of an event not written by an
-    earlier batch (``written_dir`` holds earlier output under ``batch_id``)."""
-    firsts = first_copy(batch, "event_id", "received_ts")
-    try:
-        earlier = (batch.sparkSession.read.parquet(written_dir)
-                   .where(F.col("batch_id") < batch_id).select("event_id"))
-    except AnalysisException:
-        return firsts
-    # Look the batch's ids up in the history rather than the other way round:
-    # the semi join streams the history's id column past the batch's ids
-    # (broadcast by adaptive execution once measured small), so the history
-    # is scanned but never shuffled.  Only the few ids already written remain.
-    seen = earlier.join(firsts.select("event_id"), "event_id", "left_semi")
-    return firsts.join(seen, "event_id", "left_anti")
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows under ``batch_id``, replacing an earlier
-    attempt of the same batch (dynamic partition overwrite)."""
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*(partition_by or []), "batch_id").parquet(path))
-
-
 def dedup_events(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                 every: str | None = None):
+                 every: str | None = None, files_per_batch: int | None = None):
     """Append the first copy of every event to a Parquet folder."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(new_first_copies(batch, batch_id, sink_dir), sink_dir, batch_id)
+    def handle(seen: DataFrame, batch_id: int) -> None:
+        write_batch(new_events(seen), sink_dir, batch_id)
 
-    return run_available(event_stream(spark, landing_dir).writeStream.foreachBatch(handle),
-                         checkpoint_dir, every=every)
+    stream = seen_events(event_stream(spark, landing_dir, files_per_batch))
+    return run_available(stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint_dir, every=every)
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, clean_dir: str, quarantine_dir: str,
-                  checkpoint_dir: str,
-                  every: str | None = None):
+                  checkpoint_dir: str, every: str | None = None, files_per_batch: int | None = None):
     """Continuous ingest: rejected rows (with reason) to the quarantine folder;
     first valid copies, typed and dated, to the clean folder partitioned by
     event date.  Two queries share the source, each with its own checkpoint."""
-    raw = event_stream(spark, landing_dir).withColumn("reason", rejection_reason())
+    raw = event_stream(spark, landing_dir, files_per_batch).withColumn("reason", rejection_reason())
     rejected = raw.where(F.col("reason").isNotNull())
     quarantine = run_available(rejected.writeStream.format("parquet").outputMode("append"),
                                f"{checkpoint_dir}/quarantine", quarantine_dir, every)
     valid = raw.where(F.col("reason").isNull()).drop("reason").withColumn(
         "event_type", norm_code("event_type"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = new_first_copies(batch, batch_id, clean_dir).withColumn("event_date", utc_date("event_ts"))
+    def handle(seen: DataFrame, batch_id: int) -> None:
+        clean = new_events(seen).select(valid.columns).withColumn("event_date", utc_date("event_ts"))
         write_batch(clean, clean_dir, batch_id, ["event_date"])
 
-    clean = run_available(valid.writeStream.foreachBatch(handle), f"{checkpoint_dir}/clean", every=every)
+    clean = run_available(seen_events(valid).writeStream.outputMode("update").foreachBatch(handle),
+                          f"{checkpoint_dir}/clean", every=every)
     return quarantine, clean
 
 
-def _advance(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    count, total = state.get if state.exists else (0, "0")
-    batch = pd.concat(list(frames), ignore_index=True).sort_values(
-        ["received_ts", "event_id"], kind="stable")
-    batch["running_count"] = count + pd.Series(range(1, len(batch) + 1), index=batch.index)
-    # Exact decimal running sum (each double read by its shortest decimal
-    # text), so the value does not depend on floating-point summation order.
-    running, out = Decimal(total), []
-    for v in batch["value"]:
-        if v == v and v is not None:
-            running += Decimal(repr(float(v)))
-        out.append(float(running))
-    batch["running_value"] = out
-    state.update((int(batch["running_count"].iloc[-1]), str(running)))
-    yield batch[["event_id", "account_id", "received_ts", "running_count", "running_value"]]
-
-
-def running_purchases(spark: SparkSession, first_copies_dir: str, sink_dir: str,
-                      checkpoint_dir: str,
-                      every: str | None = None):
-    """Running purchase count and value per account, in received order.
-
-    Reads the first-copies folder written by ``dedup_events``; the per-account
-    count and value are kept in the state store between micro-batches.  The
-    two jobs form one pipeline: start this one after a run of
-    ``dedup_events`` has finished, so that each of its micro-batches holds
-    whole upstream batches, in received order.
-    """
-    events = folder_stream(spark, first_copies_dir, ddl_of("activity") + ", batch_id bigint")
-    buys = events.where((norm_code("event_type") == "purchase") & F.col("account_id").isNotNull())
-    out = buys.groupBy("account_id").applyInPandasWithState(
-        _advance, outputStructType=RUNNING_DDL, stateStructType="n bigint, v string",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    return run_available(out.writeStream.format("parquet").outputMode("append"), checkpoint_dir,
-                         sink_dir, every)
-
-
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """A written folder, or an empty table of the same schema if nothing has
-    been written there yet."""
+def number_purchases(events: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write the running purchases of one batch of first copies, and the accounts' totals after it."""
+    spark = events.sparkSession
+    buys = events.where((norm_code("event_type") == "purchase") & F.col("account_id").isNotNull()).select(
+        "event_id", "account_id", "received_ts",
+        F.coalesce(F.col("value").cast("decimal(38,10)"), F.lit(0)).alias("value")).persist()
     try:
-        return spark.read.schema(ddl).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], ddl)
-
-
-def read_running(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return _read_or_empty(spark, sink_dir, RUNNING_DDL)
+        complete = max(0, batch_id - 1) // TOTALS_EVERY * TOTALS_EVERY
+        before = (read_written(spark, f"{out_dir}/totals", TOTALS_DDL)
+                  .where(F.col("batch_id").between(complete, batch_id - 1))
+                  .groupBy("account_id").agg(F.sum("n").alias("n"), F.sum("value").alias("value")))
+        running = running_sums(buys, "account_id", ["received_ts", "event_id"], F.date_trunc("hour", "received_ts"),
+                               {"own_n": F.lit(1), "own_value": F.col("value")}).drop("value")
+        write_batch(running.join(before, "account_id", "left").select(
+            "event_id", "account_id", "received_ts",
+            (F.col("own_n") + F.coalesce("n", F.lit(0))).cast("bigint").alias("running_count"),
+            (F.col("own_value") + F.coalesce("value", F.lit(0))).cast("double").alias("running_value")),
+            f"{out_dir}/purchases", batch_id)
+        totals = buys.groupBy("account_id").agg(F.count("*").alias("n"), F.sum("value").alias("value"))
+        if batch_id % TOTALS_EVERY == 0:
+            totals = totals.unionByName(before).groupBy("account_id").agg(
+                F.sum("n").alias("n"), F.sum("value").alias("value"))
+        write_batch(totals.select("account_id", "n", F.col("value").cast("decimal(38,10)").alias("value")),
+                    f"{out_dir}/totals", batch_id)
+    finally:
+        buys.unpersist()
+
+
+def running_purchases(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                      every: str | None = None, files_per_batch: int | None = None):
+    """Running purchase count and value per account, in received order, over the
+    first copies of the landing feed."""
+
+    def handle(seen: DataFrame, batch_id: int) -> None:
+        number_purchases(new_events(seen), out_dir, batch_id)
+
+    stream = seen_events(event_stream(spark, landing_dir, files_per_batch))
+    return run_available(stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint_dir, every=every)
+
+
+def read_running(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_written(spark, f"{out_dir}/purchases", RUNNING_DDL + ", batch_id bigint").drop("batch_id")
 
 
 def read_events(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Rows of an event folder: a replay sink, or a first-copies folder whose
     batch_id partition column is dropped."""
-    df = _read_or_empty(spark, sink_dir, ddl_of("activity") + ", batch_id bigint")
-    return df.drop("batch_id")
+    return read_written(spark, sink_dir, ddl_of("activity") + ", batch_id bigint").drop("batch_id")
 
 
 def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
-    return _read_or_empty(spark, clean_dir, CLEAN_EVENT_DDL + ", batch_id bigint").drop("batch_id")
+    return read_written(spark, clean_dir, CLEAN_EVENT_DDL + ", batch_id bigint").drop("batch_id")

@@ -1,17 +1,53 @@
-"""The event feed as a streaming DataFrame, and running jobs to completion."""
+"""The event feed as a streaming DataFrame, and what the streaming jobs share.
+
+Every job handles a micro-batch in one ``foreachBatch`` function, which writes all
+its results below folders named for the batch.  A batch that is repeated after a
+failure replaces what it wrote before, so nothing counts twice.  No job follows
+the output folder of another one: repeated batches write new files there, which a
+stream would take for new rows.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bazaar.session import ensure_utc
 from bazaar.sources.schemas import ddl_of
 
+#: Keyed state lies on disk.  Small stores must not reserve disk ahead.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
-def event_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+
+def event_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``landing_dir`` with the declared event schema,
-    oldest file first, ``files_per_batch`` files per micro-batch."""
+    oldest first.  A micro-batch takes all that has landed, or ``files_per_batch`` files."""
     ensure_utc(spark)
     reader = spark.readStream.schema(ddl_of("activity"))
     if files_per_batch:
@@ -19,12 +55,43 @@ def event_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | N
     return reader.parquet(landing_dir)
 
 
-def folder_stream(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
-    """Stream the output folder of another streaming job.  A folder written by
-    a file sink is read through its commit log, so every micro-batch of the
-    upstream job is seen whole."""
-    ensure_utc(spark)
-    return spark.readStream.schema(ddl).parquet(folder)
+def seen_events(stream: DataFrame) -> DataFrame:
+    """Every event of a micro-batch, with its first copy and the times of the first
+    and the latest batch that had a copy of it.
+
+    Events stay in the state store for good, so copies are known however late they
+    come, and a batch costs the same whatever came before it.  The time of a batch
+    is in the checkpoint: a repeated batch has the same.
+    """
+    row = F.struct("received_ts", *[c for c in stream.columns if c not in ("event_id", "received_ts")])
+    return (stream.select("event_id", row.alias("row"), F.current_timestamp().alias("landed")).groupBy("event_id")
+            .agg(F.min("row").alias("row"), F.min("landed").alias("first"), F.max("landed").alias("latest")))
+
+
+def new_events(seen: DataFrame) -> DataFrame:
+    """First copies of the events that no earlier batch had, from a batch of ``seen_events``."""
+    return seen.where("first = latest").select("event_id", "row.*")
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows under ``batch_id``, replacing an earlier
+    attempt of the same batch (dynamic partition overwrite)."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*(partition_by or []), "batch_id").parquet(path))
+
+
+def read_written(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A written folder, or an empty table of the same schema if the folder is not
+    there yet.  Any other failure to read it is an error."""
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
 
 
 def run_available(writer: DataStreamWriter, checkpoint_dir: str, path: str | None = None,
@@ -37,12 +104,11 @@ def run_available(writer: DataStreamWriter, checkpoint_dir: str, path: str | Non
     query that triggers at that interval and returns its handle.
     """
     writer = writer.option("checkpointLocation", checkpoint_dir)
-    if every:
-        writer = writer.trigger(processingTime=every)
-        return writer.start(path) if path else writer.start()
-    writer = writer.trigger(availableNow=True)
-    query = writer.start(path) if path else writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming job failed: {query.exception()}")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with settings(SparkSession.active(), STATE_SETTINGS):
+        query = writer.start(path) if path else writer.start()
+    if not every:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming job failed: {query.exception()}")
     return query

@@ -26,13 +26,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from bazaar.functions.text import norm_code
 from bazaar.functions.timefmt import floor_to
 from bazaar.operators.ordered import max_before, running_sums, session_buckets
 from bazaar.sources.schemas import ddl_of
-from bazaar.streaming.source import event_stream, run_available
+from bazaar.streaming.source import event_stream, new_events, read_written, run_available, seen_events, write_batch
 
 ALLOWED_LATENESS_SECONDS = 10 * 60
 SESSION_GAP_SECONDS = 30 * 60
@@ -40,19 +39,11 @@ SESSION_GAP_SECONDS = 30 * 60
 Partial = Callable[[DataFrame], DataFrame]
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
 def _previous_mark(spark: SparkSession, out_dir: str, batch_id: int):
-    try:
-        marks = spark.read.parquet(f"{out_dir}/marks")
-    except AnalysisException:
+    """The high-water mark after the batch before, the only one that is read."""
+    if batch_id == 0:
         return None
-    row = marks.where(F.col("batch_id") < batch_id).agg(F.max("mark")).first()
-    return row[0] if row else None
+    return spark.read.schema("mark timestamp").parquet(f"{out_dir}/marks/batch_id={batch_id - 1}").first()[0]
 
 
 def mark_late(batch: DataFrame, previous_mark, allowed_lateness_seconds: int) -> DataFrame:
@@ -72,25 +63,18 @@ def late_aware_batches(out_dir: str, partials: dict[str, Partial],
     """The ``foreachBatch`` function: split late rows off, write partials and mark."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.where(F.col("event_ts").isNotNull())
-        if prepare is not None:
-            rows = prepare(rows)
-        rows = rows.persist()
+        rows = batch if prepare is None else prepare(batch)
+        previous = _previous_mark(batch.sparkSession, out_dir, batch_id)
+        marked = mark_late(rows.where(F.col("event_ts").isNotNull()), previous, allowed_lateness_seconds).persist()
         try:
-            previous = _previous_mark(spark, out_dir, batch_id)
-            marked = mark_late(rows, previous, allowed_lateness_seconds).persist()
-            _write_batch(marked.where("_late").drop("_seen", "_late"), f"{out_dir}/late", batch_id)
+            write_batch(marked.where("_late").drop("_seen", "_late"), f"{out_dir}/late", batch_id)
             counted = marked.where(~F.col("_late")).drop("_seen", "_late")
             for name, partial in partials.items():
-                _write_batch(partial(counted), f"{out_dir}/partials/{name}", batch_id)
-            mark = rows.agg(F.max("event_ts").alias("mark"))
-            if previous is not None:
-                mark = mark.select(F.greatest("mark", F.lit(previous)).alias("mark"))
-            _write_batch(mark, f"{out_dir}/marks", batch_id)
-            marked.unpersist()
+                write_batch(partial(counted), f"{out_dir}/partials/{name}", batch_id)
+            mark = F.greatest(F.max("event_ts"), F.lit(previous).cast("timestamp"))
+            write_batch(marked.agg(mark.alias("mark")), f"{out_dir}/marks", batch_id)
         finally:
-            rows.unpersist()
+            marked.unpersist()
 
     return handle
 
@@ -98,7 +82,7 @@ def late_aware_batches(out_dir: str, partials: dict[str, Partial],
 def run_late_aware(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                    partials: dict[str, Partial], prepare=None, every: str | None = None):
     handler = late_aware_batches(out_dir, partials, prepare=prepare)
-    return run_available(stream.writeStream.foreachBatch(handler), checkpoint_dir, every=every)
+    return run_available(stream.writeStream.outputMode("update").foreachBatch(handler), checkpoint_dir, every=every)
 
 
 # Schemas of the per-batch partials, so that a partial no batch has written
@@ -113,20 +97,17 @@ PARTIAL_DDL = {
 }
 
 
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.schema(ddl + ", batch_id bigint").parquet(path).drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], ddl)
+def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    return read_written(spark, path, ddl + ", batch_id bigint").drop("batch_id")
 
 
 def read_partial(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return _read_or_empty(spark, f"{out_dir}/partials/{name}", PARTIAL_DDL[name])
+    return _read(spark, f"{out_dir}/partials/{name}", PARTIAL_DDL[name])
 
 
 def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rows set aside as late, with the feed's columns."""
-    return _read_or_empty(spark, f"{out_dir}/late", ddl_of("activity"))
+    return _read(spark, f"{out_dir}/late", ddl_of("activity"))
 
 
 # Tumbling five-minute windows per event type ----------------------------------
@@ -138,8 +119,8 @@ def _tumbling(counted: DataFrame) -> DataFrame:
 
 
 def tumbling_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                    every: str | None = None):
-    return run_late_aware(event_stream(spark, landing_dir), out_dir, checkpoint_dir,
+                    every: str | None = None, files_per_batch: int | None = None):
+    return run_late_aware(event_stream(spark, landing_dir, files_per_batch), out_dir, checkpoint_dir,
                           {"tumbling": _tumbling}, every=every)
 
 
@@ -168,8 +149,8 @@ def _sliding_accounts(counted: DataFrame) -> DataFrame:
 
 
 def sliding_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                   every: str | None = None):
-    return run_late_aware(event_stream(spark, landing_dir), out_dir, checkpoint_dir,
+                   every: str | None = None, files_per_batch: int | None = None):
+    return run_late_aware(event_stream(spark, landing_dir, files_per_batch), out_dir, checkpoint_dir,
                           {"sliding_rows": _sliding_rows, "sliding_accounts": _sliding_accounts},
                           every=every)
 
@@ -196,8 +177,8 @@ def _session_fragments(counted: DataFrame) -> DataFrame:
 
 
 def session_windows(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                    every: str | None = None):
-    return run_late_aware(event_stream(spark, landing_dir), out_dir, checkpoint_dir,
+                    every: str | None = None, files_per_batch: int | None = None):
+    return run_late_aware(event_stream(spark, landing_dir, files_per_batch), out_dir, checkpoint_dir,
                           {"sessions": _session_fragments}, every=every)
 
 
@@ -239,16 +220,11 @@ def _revenue_buyers(counted: DataFrame) -> DataFrame:
     return buys.select(floor_to("event_ts", 3600).alias("window_start"), "account_id").distinct()
 
 
-def deduped_revenue_windows(spark: SparkSession, first_copies_dir: str, out_dir: str,
-                            checkpoint_dir: str,
-                            every: str | None = None):
-    """Hourly purchase revenue over the first copies written by ``dedup_events``
-    (start it after a run of ``dedup_events`` has finished, as one pipeline)."""
-    from bazaar.streaming.source import folder_stream
-
-    stream = folder_stream(spark, first_copies_dir, ddl_of("activity") + ", batch_id bigint")
-    return run_late_aware(stream, out_dir, checkpoint_dir,
-                          {"revenue": _revenue, "revenue_buyers": _revenue_buyers}, every=every)
+def deduped_revenue_windows(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                            every: str | None = None, files_per_batch: int | None = None):
+    """Hourly purchase revenue over the first copies of the landing feed."""
+    return run_late_aware(seen_events(event_stream(spark, landing_dir, files_per_batch)), out_dir, checkpoint_dir,
+                          {"revenue": _revenue, "revenue_buyers": _revenue_buyers}, prepare=new_events, every=every)
 
 
 def revenue_result(spark: SparkSession, out_dir: str) -> DataFrame:

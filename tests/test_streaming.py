@@ -10,10 +10,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from bazaar.sources.schemas import ddl_of
 from bazaar.streaming import jobs, windows
+from bazaar.streaming.source import read_written
 
 T0 = dt.datetime(2026, 1, 5, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -69,19 +71,76 @@ def test_tumbling_counts_split_late_rows(spark):
 
 
 def test_running_purchases_follow_received_order(spark):
-    landing, firsts, out = _dirs()
-    ck1, ck2 = firsts + "-ck", out + "-ck"
+    landing, out, ckpt = _dirs()
     _land(spark, landing, FIRST)
-    jobs.dedup_events(spark, landing, firsts, ck1)
-    jobs.running_purchases(spark, firsts, out, ck2)
+    jobs.running_purchases(spark, landing, out, ckpt)
     _land(spark, landing, SECOND)
-    jobs.dedup_events(spark, landing, firsts, ck1)
-    jobs.running_purchases(spark, firsts, out, ck2)
+    jobs.running_purchases(spark, landing, out, ckpt)
     got = sorted((r.event_id, r.running_count, r.running_value)
                  for r in jobs.read_running(spark, out).collect())
     assert got == [(2, 1, 10.0), (8, 2, 15.0)]
 
 
+def test_totals_written_anew_keep_the_running_count(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "TOTALS_EVERY", 2)
+    landing, out, ckpt = _dirs()
+    for i in range(6):
+        _land(spark, landing, [_ev(i, i, i, 7, "purchase", 1.5), _ev(0, 0, i, 7, "purchase", 1.5)])
+        jobs.running_purchases(spark, landing, out, ckpt)
+    got = sorted((r.event_id, r.running_count, r.running_value) for r in jobs.read_running(spark, out).collect())
+    assert got == [(i, i + 1, 1.5 * (i + 1)) for i in range(6)]
+
+
+RESULTS = {
+    "first copies": (jobs.dedup_events, jobs.read_events),
+    "running purchases": (jobs.running_purchases, jobs.read_running),
+    "revenue": (windows.deduped_revenue_windows, windows.revenue_result),
+    "tumbling": (windows.tumbling_counts, windows.tumbling_result),
+    "sliding": (windows.sliding_counts, windows.sliding_result),
+    "sessions": (windows.session_windows, windows.session_result),
+}
+
+
+@pytest.mark.parametrize("name", RESULTS)
+def test_a_repeated_batch_changes_nothing(spark, name):
+    job, result = RESULTS[name]
+    landing, out, ckpt = _dirs()
+    for rows in (FIRST, SECOND):
+        _land(spark, landing, rows)
+        job(spark, landing, out, ckpt)
+    before = sorted(map(str, result(spark, out).collect()))
+    assert before
+    # As after a failure between writing the results and recording the batch as done.
+    for file in ("1", ".1.crc"):
+        os.remove(os.path.join(ckpt, "commits", file))
+    job(spark, landing, out, ckpt)
+    assert os.path.exists(os.path.join(ckpt, "commits", "1"))
+    assert sorted(map(str, result(spark, out).collect())) == before
+
+
+@pytest.mark.parametrize("name", RESULTS)
+def test_files_per_batch_do_not_change_the_result(spark, name):
+    job, result = RESULTS[name]
+    found = []
+    for files in (None, 1):
+        landing, out, ckpt = _dirs()
+        for rows in (FIRST, SECOND):
+            _land(spark, landing, rows)
+        job(spark, landing, out, ckpt, files_per_batch=files)
+        found.append(sorted(map(str, result(spark, out).collect())))
+    assert found[0] == found[1]
+
+
+def test_only_a_missing_folder_reads_as_empty(spark):
+    root, _, _ = _dirs()
+    assert read_written(spark, root, "a bigint").collect() == []
+    os.makedirs(root)
+    with open(os.path.join(root, "part-0.parquet"), "w") as broken:
+        broken.write("not a table")
+    with pytest.raises(Exception, match="part-0"):
+        read_written(spark, root, "a bigint").collect()
+
+
 def test_session_fragments_merge_across_batches(spark):
     landing, out, ckpt = _dirs()
     _land(spark, landing, FIRST)
@@ -95,10 +154,9 @@ def test_session_fragments_merge_across_batches(spark):
 
 
 def test_feed_without_purchases_or_late_rows(spark):
-    landing, firsts, out = _dirs()
+    landing, out, ckpt = _dirs()
     _land(spark, landing, [_ev(1, 0, 1, 7, "view"), _ev(2, 5, 6, 8, "click")])
-    jobs.dedup_events(spark, landing, firsts, firsts + "-ck")
-    windows.deduped_revenue_windows(spark, firsts, out, out + "-ck")
+    windows.deduped_revenue_windows(spark, landing, out, ckpt)
     result = windows.revenue_result(spark, out)
     assert result.columns == ["window_start", "n_purchases", "revenue", "n_buyers"]
     assert result.count() == 0
