@@ -22,7 +22,12 @@ class _Num(str):
 
 
 class _Obj(list):
-    """A JSON object as its (key, value) members in order."""
+    """A JSON object as its (key, value) members in order; repeated keys are an error."""
+
+    def __init__(self, members=()):
+        super().__init__(members)
+        if len({key for key, _ in self}) < len(self):
+            raise ValueError("repeated key")
 
 
 def _compact(v) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.money import MONEY
-from bazaar.functions.text import norm_code
+from bazaar.functions.text import norm_code, strip_edges
 from bazaar.functions.timefmt import month_index, month_start, utc_date
 from bazaar.operators.ranking import count_strictly_below
 from bazaar.plans.common import NON_REVENUE_STATES, purchases_once, tables
@@ -103,18 +103,17 @@ def account_rfm(spark: SparkSession, base_dir: str, reference: str = RFM_REFEREN
     def score(w):
         return (F.floor(F.lit(RFM_CLASSES) * w / n) + 1).cast("int")
 
-    # Worse recency is a larger number of days: count values strictly below its negation.
-    rec = count_strictly_below(per.select((-F.col("recency_days")).alias("v")), "v", F.col("v")) \
-        .select((-F.col("v")).alias("recency_days"), F.col("n_below").alias("_wr"))
-    frq = count_strictly_below(per.select(F.col("frequency").alias("v")), "v", F.col("v")) \
-        .select(F.col("v").alias("frequency"), F.col("n_below").alias("_wf"))
-    mon = count_strictly_below(per.select(F.col("monetary").alias("v")), "v",
-                               F.floor(F.col("v") / 10)) \
-        .select(F.col("v").alias("monetary"), F.col("n_below").alias("_wm"))
-    out = per.join(rec, "recency_days").join(frq, "frequency").join(mon, "monetary")
-    return out.select("account_id", "recency_days", "frequency", "monetary",
-                      score(F.col("_wr")).alias("r_score"), score(F.col("_wf")).alias("f_score"),
-                      score(F.col("_wm")).alias("m_score"))
+    # The three measures as rows, larger being better, so that one pass ranks all.
+    measures = F.array(*[F.struct(F.lit(k).alias("measure"), F.col(c).cast(MONEY).alias("v"))
+                         for k, c in enumerate(("recency_days", "frequency", "monetary"))])
+    better = F.when(F.col("m.measure") == 0, -F.col("m.v")).otherwise(F.col("m.v")).cast(MONEY)
+    rows = per.withColumn("m", F.explode(measures)).select(
+        "account_id", "recency_days", "frequency", "monetary", "m.measure", better.alias("v"))
+    worse = count_strictly_below(rows.select("measure", "v"), "v", F.floor(F.col("v") / 10), keys=["measure"])
+    scored = rows.join(worse, ["measure", "v"]).withColumn("score", score(F.col("n_below")))
+    return scored.groupBy("account_id", "recency_days", "frequency", "monetary").agg(
+        *[F.max(F.when(F.col("measure") == k, F.col("score"))).alias(name)
+          for k, name in enumerate(("r_score", "f_score", "m_score"))])
 
 
 ACCOUNT_RFM_SQL = """
@@ -155,13 +154,13 @@ FROM accounts WHERE email IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2
 
 
 def coupon_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Purchases with and without a coupon per market and UTC month: count,
-    buyers, exact revenue and exact mean amount, so the effect of coupons on
-    basket size can be read side by side.  Cancelled and returned purchases do
+    """Purchases with and without a coupon per market, currency and UTC month:
+    count, buyers, exact revenue and exact mean amount, so the effect of coupons
+    on basket size can be read side by side.  Cancelled and returned purchases do
     not count; a blank coupon code counts as none."""
     p = purchases_once(tables(spark, base_dir)).where(~norm_code("status").isin(NON_REVENUE_STATES))
-    has_coupon = F.coalesce(F.length(F.btrim("coupon_code")) > 0, F.lit(False))
-    return p.groupBy("market_id", month_start("placed_ts").alias("month"),
+    has_coupon = F.coalesce(F.length(strip_edges("coupon_code")) > 0, F.lit(False))
+    return p.groupBy("market_id", "currency", month_start("placed_ts").alias("month"),
                      has_coupon.alias("with_coupon")).agg(
         F.count(F.lit(1)).alias("n_purchases"),
         F.count_distinct("account_id").alias("n_buyers"),
@@ -170,8 +169,8 @@ def coupon_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 COUPON_UPLIFT_SQL = """
-SELECT market_id, CAST(date_trunc('month', timezone('UTC', placed_ts)) AS DATE) AS month,
-       COALESCE(length(trim(coupon_code)) > 0, false) AS with_coupon,
+SELECT market_id, currency, CAST(date_trunc('month', timezone('UTC', placed_ts)) AS DATE) AS month,
+       COALESCE(length(trim(coupon_code, E' \\t\\n\\r')) > 0, false) AS with_coupon,
        COUNT(*)::BIGINT AS n_purchases, COUNT(DISTINCT account_id)::BIGINT AS n_buyers,
        SUM(total_amount)::DECIMAL(18,2) AS revenue,
        -- SUM / COUNT rounded half up to cents, in exact integer arithmetic
@@ -179,19 +178,21 @@ SELECT market_id, CAST(date_trunc('month', timezone('UTC', placed_ts)) AS DATE)
         // (2 * COUNT(*))) / 100)::DECIMAL(18,2) AS mean_amount
 FROM (SELECT DISTINCT * FROM purchases)
 WHERE lower(trim(status, E' \\t\\n\\r')) NOT IN ('cancelled', 'returned')
-GROUP BY 1, 2, 3
+GROUP BY 1, 2, 3, 4
 """
 
 
 def cohort_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cumulative revenue of each signup-month cohort by months since signup.
+    """Cumulative revenue of each signup-month cohort by months since signup, per
+    currency.
 
     Revenue is the exact sum of total_amount of the cohort's purchases
     (repeated deliveries once, cancelled and returned excluded) in each month
     relative to signup (negative when a purchase predates the recorded
     signup).  cumulative_revenue runs over the cohort's months in order and
     revenue_per_account divides it by the cohort size.  The running sum is a
-    window over one row per (cohort, month), whatever the number of purchases.
+    window over one row per cohort, currency and month, whatever the number of
+    purchases.
     """
     from pyspark.sql import Window
 
@@ -200,15 +201,15 @@ def cohort_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
                             month_index("signup_ts").alias("_m0"))
     sizes = acc.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     p = purchases_once(t).where(~norm_code("status").isin(NON_REVENUE_STATES)).select(
-        "account_id", "total_amount", month_index("placed_ts").alias("_m"))
+        "account_id", "currency", "total_amount", month_index("placed_ts").alias("_m"))
     monthly = p.join(acc, "account_id").groupBy(
-        "cohort_month", (F.col("_m") - F.col("_m0")).cast("int").alias("months_since")).agg(
+        "cohort_month", "currency", (F.col("_m") - F.col("_m0")).cast("int").alias("months_since")).agg(
         F.sum("total_amount").alias("_rev"))
-    w = Window.partitionBy("cohort_month").orderBy("months_since").rowsBetween(
+    w = Window.partitionBy("cohort_month", "currency").orderBy("months_since").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     out = monthly.join(sizes, "cohort_month").withColumn("_cum", F.sum("_rev").over(w))
     return out.select(
-        "cohort_month", "months_since", "cohort_size",
+        "cohort_month", "currency", "months_since", "cohort_size",
         F.col("_rev").cast(MONEY).alias("revenue"),
         F.col("_cum").cast(MONEY).alias("cumulative_revenue"),
         F.round(F.col("_cum") / F.col("cohort_size"), 2).cast(MONEY).alias("revenue_per_account"))
@@ -219,17 +220,17 @@ WITH a AS (SELECT account_id, CAST(date_trunc('month', timezone('UTC', signup_ts
                   year(timezone('UTC', signup_ts)) * 12 + month(timezone('UTC', signup_ts)) AS m0
            FROM accounts),
 s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM a GROUP BY 1),
-m AS (SELECT a.cohort_month,
+m AS (SELECT a.cohort_month, p.currency,
              (year(timezone('UTC', p.placed_ts)) * 12 + month(timezone('UTC', p.placed_ts)) - a.m0)::INTEGER AS months_since,
              SUM(p.total_amount) AS rev
       FROM (SELECT DISTINCT * FROM purchases) p JOIN a ON p.account_id = a.account_id
       WHERE lower(trim(p.status, E' \\t\\n\\r')) NOT IN ('cancelled', 'returned')
-      GROUP BY 1, 2),
-c AS (SELECT m.cohort_month, m.months_since, s.cohort_size, m.rev,
-             SUM(m.rev) OVER (PARTITION BY m.cohort_month ORDER BY m.months_since
+      GROUP BY 1, 2, 3),
+c AS (SELECT m.cohort_month, m.currency, m.months_since, s.cohort_size, m.rev,
+             SUM(m.rev) OVER (PARTITION BY m.cohort_month, m.currency ORDER BY m.months_since
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
       FROM m JOIN s ON m.cohort_month = s.cohort_month)
-SELECT cohort_month, months_since, cohort_size::BIGINT AS cohort_size,
+SELECT cohort_month, currency, months_since, cohort_size::BIGINT AS cohort_size,
        rev::DECIMAL(18,2) AS revenue, cum::DECIMAL(18,2) AS cumulative_revenue,
        -- cum / cohort_size rounded half up to cents, in exact integer arithmetic
        (sign(cum) * ((2 * abs((cum * 100)::HUGEINT) + cohort_size) // (2 * cohort_size))
