@@ -24,8 +24,9 @@ def first_copy(df: DataFrame, key: str, order: str) -> DataFrame:
     is combined map-side before the shuffle.
     """
     others = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(F.min_by(F.struct(*others), F.col(order)).alias("_row"))
-    return picked.select(key, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
+    # One aggregate for each column: without text among them, Spark needs no sort.
+    first = [F.min_by(c, order).alias(c) for c in others if c != order]
+    return df.groupBy(key).agg(F.min(order).alias(order), *first).select(*df.columns)
 
 
 def replicate(df: DataFrame, count_col: str, block: int = 4096) -> DataFrame:

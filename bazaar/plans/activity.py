@@ -236,8 +236,12 @@ FROM ss GROUP BY 1
 def hourly_activity_local_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events and accounts by ISO weekday and hour of the account's market local time."""
     t = tables(spark, base_dir)
-    ev = events_once(t, "account_id", "event_ts").where(F.col("event_ts").isNotNull()).select(
-        "event_id", "account_id", "event_ts")
+    # Offsets are whole minutes, so an account's events of a minute stay together.
+    # Counting them first keeps the join small however busy an account is.
+    ev = (events_once(t, "account_id", "event_ts")
+          .where(F.col("event_ts").isNotNull() & F.col("account_id").isNotNull())
+          .groupBy("account_id", F.date_trunc("minute", "event_ts").alias("event_ts"))
+          .agg(F.count(F.lit(1)).alias("_n")))
     acc = t.accounts.where(F.col("market_id").isNotNull()).select("account_id", "market_id")
     markets = F.broadcast(t.markets.select("market_id", "utc_offset_min"))
     joined = ev.join(acc, "account_id").join(markets, "market_id")
@@ -246,7 +250,7 @@ def hourly_activity_local_time(spark: SparkSession, base_dir: str) -> DataFrame:
     iso_weekday = F.pmod(F.dayofweek(local) + 5, 7) + 1
     return joined.groupBy(iso_weekday.cast("int").alias("weekday"),
                           F.hour(local).cast("int").alias("hour")).agg(
-        F.count(F.lit(1)).alias("n_events"), F.count_distinct("account_id").alias("n_accounts"))
+        F.sum("_n").alias("n_events"), F.count_distinct("account_id").alias("n_accounts"))
 
 
 HOURLY_ACTIVITY_LOCAL_TIME_SQL = f"""
@@ -389,9 +393,8 @@ def activity_props_keyvalues(spark: SparkSession, base_dir: str) -> DataFrame:
     text as written, objects and arrays their compact JSON text.  Properties
     that are not a valid JSON object give no rows.
     """
-    ev = events_once(tables(spark, base_dir), "props").select("event_id", "props")
-    valid = ev.where(parse_props("props").isNotNull())
-    kv = valid.select("event_id", F.explode(object_pairs("props")).alias("_kv"))
+    ev = events_once(tables(spark, base_dir), "props").where(F.col("props").isNotNull())
+    kv = ev.select("event_id", F.explode(object_pairs("props")).alias("_kv"))
     return kv.select("event_id", F.col("_kv.key").alias("key"), F.col("_kv.value").alias("value"))
 
 

@@ -336,14 +336,11 @@ def price_change_impact(spark: SparkSession, base_dir: str, days: int = 7) -> Da
         F.col("quantity").cast("bigint").alias("_q"), F.lit(1).cast("bigint").alias("_l"))
     changes = t.price_changes.select("change_id", "product_id", "effective_ts")
     span = F.expr(f"INTERVAL {days} DAYS")
-    probes = [changes.select("product_id", (F.col("effective_ts") + off).alias("_t"),
-                             F.lit(0).alias("_kind"), F.col("change_id").alias("_change"),
-                             F.lit(side).alias("_side"), F.lit(0).cast("bigint").alias("_q"),
-                             F.lit(0).cast("bigint").alias("_l"))
-              for side, off in ((-1, -span), (0, F.expr("INTERVAL 0 DAYS")), (1, span))]
-    stream = sold
-    for p in probes:
-        stream = stream.unionByName(p)
+    probes = changes.withColumn("_side", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))).select(
+        "product_id", (F.col("effective_ts") + span * F.col("_side")).alias("_t"), F.lit(0).alias("_kind"),
+        F.col("change_id").alias("_change"), "_side", F.lit(0).cast("bigint").alias("_q"),
+        F.lit(0).cast("bigint").alias("_l"))
+    stream = sold.unionByName(probes)
     summed = running_sums(stream, "product_id", ["_t", "_kind", "_change", "_side"],
                           F.date_trunc("day", F.col("_t")), {"_units": F.col("_q"), "_lines": F.col("_l")})
     at = summed.where(F.col("_kind") == 0).groupBy(F.col("_change").alias("change_id")).agg(

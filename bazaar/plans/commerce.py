@@ -508,14 +508,18 @@ GROUP BY GROUPING SETS ((market_id, channel), (market_id), (channel))
 """
 
 
+def _purchases_between(t, month_a: str, month_b: str) -> DataFrame:
+    """Purchases from the earlier month's start to the later one's end; the range
+    reaches the Parquet scan."""
+    lo = F.lit(f"{min(month_a, month_b)}-01 00:00:00").cast("timestamp")
+    hi = F.add_months(F.lit(f"{max(month_a, month_b)}-01").cast("date"), 1).cast("timestamp")
+    return purchases_once(t.purchases.where((F.col("placed_ts") >= lo) & (F.col("placed_ts") < hi)))
+
+
 def _month_flags(spark: SparkSession, base_dir: str, month_a: str, month_b: str) -> DataFrame:
     """Per account: did it buy in month A, in month B.  One aggregation replaces
     the intersect / except pair and shuffles each purchase once."""
-    lo = F.lit(f"{min(month_a, month_b)}-01 00:00:00").cast("timestamp")
-    hi = F.add_months(F.lit(f"{max(month_a, month_b)}-01").cast("date"), 1).cast("timestamp")
-    # The range predicate reaches the Parquet scan; the month test is exact.
-    p = purchases_once(tables(spark, base_dir).purchases.where(
-        (F.col("placed_ts") >= lo) & (F.col("placed_ts") < hi)))
+    p = _purchases_between(tables(spark, base_dir), month_a, month_b)
     month = F.date_format("placed_ts", "yyyy-MM")
     return (p.where(month.isin(month_a, month_b))
             .groupBy("account_id")
@@ -572,8 +576,8 @@ def repeat_product_multiset(spark: SparkSession, base_dir: str,
     """(account, product) pairs bought in both months, with multiplicity: the
     smaller of the two monthly line counts (a multiset intersection)."""
     t = tables(spark, base_dir)
-    heads = purchases_once(t).select("purchase_id", "account_id",
-                                     F.date_format("placed_ts", "yyyy-MM").alias("month"))
+    heads = _purchases_between(t, month_a, month_b).select(
+        "purchase_id", "account_id", F.date_format("placed_ts", "yyyy-MM").alias("month"))
     lines = lines_once(t).where(F.col("product_id").isNotNull()).select("purchase_id", "product_id")
     occ = lines.join(heads.where(F.col("month").isin(month_a, month_b)), "purchase_id")
     counts = occ.groupBy("account_id", "product_id").agg(

@@ -35,7 +35,9 @@ def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = tables(spark, base_dir)
     act, pur, lin, acc = t.activity, t.purchases, t.purchase_lines, t.accounts
 
-    act_distinct = _n(act.dropDuplicates())
+    # Copies of an event received at the same instant are identical, as are
+    # purchases with one id, so the keys tell repeated rows.
+    act_distinct = _n(act.select("event_id", "received_ts").distinct())
     act_ids = _n(act.select("event_id").distinct())
     act_agg = act.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -46,7 +48,7 @@ def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
         (act_distinct - act_ids).alias("extra_deliveries"),
         "null_event_ts", "bad_props", "odd_event_type")
 
-    pur_distinct = pur.dropDuplicates()
+    pur_distinct = pur.select("purchase_id", "account_id").dropDuplicates(["purchase_id"])
     unknown = pur_distinct.join(acc.select("account_id"), "account_id", "left_anti")
     pur_agg = pur.agg(F.count(F.lit(1)).alias("rows")).select(
         "rows", (F.col("rows") - _n(pur_distinct)).alias("repeated_rows"),
