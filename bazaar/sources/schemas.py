@@ -33,6 +33,8 @@ _DDL = {
     "reviews": "review_id bigint, product_id bigint, account_id bigint, rating int, lang string, "
                "title string, body string, created_ts timestamp",
     "product_vectors": "product_id bigint, model string, embedding array<float>, updated_ts timestamp",
+    "status_changes": "status_change_id bigint, purchase_id bigint, status string, changed_ts timestamp",
+    "activity_devices": "event_id bigint, device_id bigint",
     # order/line star schema
     "region": "r_regionkey int, r_name string",
     "nation": "n_nationkey int, n_name string, n_regionkey int",

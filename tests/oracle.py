@@ -15,7 +15,7 @@ import os
 import duckdb
 
 TABLES = ["markets", "accounts", "products", "price_changes", "purchases", "purchase_lines",
-          "activity", "reviews", "product_vectors", "region", "nation", "customer", "supplier",
+          "activity", "reviews", "product_vectors", "status_changes", "activity_devices", "region", "nation", "customer", "supplier",
           "part", "orders", "lineitem"]
 
 

@@ -11,7 +11,8 @@ import pytest
 from tests.oracle import assert_same
 
 MODULES = ["bazaar.plans.star", "bazaar.plans.commerce", "bazaar.plans.activity", "bazaar.plans.customers",
-           "bazaar.plans.catalog", "bazaar.plans.quality", "bazaar.plans.exchange"]
+           "bazaar.plans.catalog", "bazaar.plans.quality", "bazaar.plans.exchange",
+           "bazaar.plans.fulfilment", "bazaar.plans.discovery", "bazaar.plans.privacy"]
 
 
 def _cases():
@@ -31,8 +32,8 @@ def _cases():
 
 CASES = _cases()
 
-# Reports whose answer is legitimately empty on every shipped table set; they
-# are exercised on hand-made rows in the operator tests.
+# Reports whose answer is empty on every shipped table set; tests/test_made_rows.py
+# has rows for them.
 EMPTY_ON_SHIPPED_TABLES = {"purchases_without_lines"}
 
 
@@ -44,7 +45,5 @@ def test_matches_sql_on_regular_tables(spark, sf001, fn, sql):
 
 @pytest.mark.parametrize("fn,sql", CASES)
 def test_matches_sql_on_odd_tables(spark, odd, fn, sql):
-    if fn.__name__ == "revenue_by_region":
-        pytest.skip("the star tables carry no odd variant")
     assert_same(fn(spark, odd), odd, sql,
                 require_rows=fn.__name__ not in EMPTY_ON_SHIPPED_TABLES)
