@@ -122,7 +122,9 @@ class Restorer:
             if len(self.known) > 100_000:
                 self.known.clear()
             # Longer passages are no words; they are read in parts.
-            self.known[chars] = "".join(decode(chars[i:i + 40], self.model) for i in range(0, len(chars), 40))
+            word = "".join(decode(chars[i:i + 40], self.model) for i in range(0, len(chars), 40))
+            # What gives one or two letters was a number with a unit.
+            self.known[chars] = word if len(word) > 2 else chars
         return self.known[chars]
 
     def __call__(self, text: str) -> str:
