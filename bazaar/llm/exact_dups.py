@@ -13,8 +13,7 @@ than once are compared in full before a row is dropped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,15 +21,8 @@ from pyspark.sql import functions as F
 
 from bazaar.llm.corpus import fresh_name, read_corpus
 from bazaar.session import work_dir
+from bazaar.streaming.source import STATE_SETTINGS, settings
 
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # Each shuffle partition has a store; small ones must not reserve disk ahead.
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
-}
 INDEX = ("digest string, keeper struct<doc_id: bigint, file: string, row: bigint>, "
          "group_size bigint, batch bigint")
 
@@ -47,21 +39,6 @@ def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def located(rows: DataFrame) -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("_metadata.file_name").alias("file"),
                     F.col("_metadata.row_index").alias("row"))
