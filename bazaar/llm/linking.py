@@ -32,17 +32,24 @@ def link_sets(values: np.ndarray, first: np.ndarray,
     code = code[shared]
     mark = np.zeros(len(known), bool)
     for i in range(n - 1):
-        other = group[i + 1:] != group[i]
         own = code[first[i]:first[i + 1]]
-        if not len(own) or not other.any():
+        rest = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
+        if not len(own) or not len(rest):
             continue
         mark[own] = True
-        sums = np.concatenate(([0], np.cumsum(mark[code[first[i + 1]:]])))
+        size = first[rest + 1] - first[rest]
+        ends = np.cumsum(size)
+        if 4 * ends[-1] < len(code) - first[i + 1]:
+            # Few are left outside the group; only their values are looked at.
+            at = np.arange(ends[-1]) + np.repeat(first[rest] - ends + size, size)
+        else:
+            at, ends = slice(first[i + 1], None), first[rest + 1] - first[i + 1]
+        sums = np.concatenate(([0], np.cumsum(mark[code[at]], dtype=np.int32)))
         mark[own] = False
-        overlap = np.diff(sums[first[i + 1:] - first[i + 1]])
-        near = np.flatnonzero(other & (overlap > 0))
+        overlap = sums[ends] - sums[ends - size]
+        near = np.flatnonzero(overlap)
         if len(near):
-            near = near[linked(i, near + i + 1, overlap[near])] + i + 1
+            near = rest[near[linked(i, rest[near], overlap[near])]]
         if len(near):
             group[np.isin(group, group[near])] = group[i]
     return group

@@ -38,7 +38,7 @@ SKETCH = 32
 #: Common values of two full sketches from which on their sets are compared.
 ENOUGH = 11
 #: Rows of a list, and shingles of a candidate group, that one block may have.
-LIST_ROWS = 20_000
+LIST_ROWS = 5_000
 GROUP_SHINGLES = 4_000_000
 
 
