@@ -9,7 +9,9 @@ likeliest, less a cost for each undone disguise.
 The restored text is scored by word beginnings learned from labelled documents.
 They are chosen one by one, each for the toxic documents that no earlier one
 explains, so words that merely stand near insults, or in copies of a toxic
-document, are never taken for toxic themselves.
+document, are never taken for toxic themselves.  Insults that always came with
+others would be left out that way; words that many toxic documents and no others
+have are therefore added.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ PREFIXES, COUNTS = range(3, 9), (1, 2, 3)
 #: The most labelled documents to learn from, drawn by a hash of their ids.
 SAMPLE_ROWS = 20_000
 MIN_TOXIC, MIN_PRECISION = 3, 0.6
+#: Words in so large a part of the toxic documents, and hardly ever in others, are rules too.
+USUAL_SHARE, USUAL_PRECISION = 0.1, 0.98
 
 _EDGE, _OTHER, _SYMBOLS = 0, 27, 28  # besides a to z: what ends a word, and any other letter
 _SIGN = re.compile(r"[0-9@$!|][a-z]")
@@ -231,6 +235,9 @@ def choose_rules(counts: dict[str, tuple[int, int]], toxic: list[set[str]], n_do
         hits, seen = counts[mark]
         rules[mark] = (hits + 0.5) / (seen + 1)
         left -= where.pop(mark)
+    for mark, (hits, seen) in counts.items():
+        if mark[0] == "=" and hits >= max(10, USUAL_SHARE * len(toxic)) and hits >= USUAL_PRECISION * seen:
+            rules[mark] = (hits + 0.5) / (seen + 1)
     explained = len(toxic) - len(left)
     return rules, (n_toxic - explained + 0.5) / (n_docs - explained + 2)
 

@@ -8,7 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from bazaar.llm.toxicity import Restorer, log_probabilities, toxicity_score, train, trigram_counts
+from bazaar.llm.toxicity import Restorer, choose_rules, log_probabilities, toxicity_score, train, trigram_counts
 from tests.llm.conftest import DOCS
 
 INSULTS = ["blorkface", "snarfling", "grudwit"]
@@ -68,6 +68,12 @@ def test_labels_of_the_held_out_fold_do_not_count(spark, rows, model):
     assert train(docs, turned).rules == model.rules
 
 
+def test_an_insult_that_always_came_with_others_counts_alone():
+    toxic = [{"=grudwit", "=snarfling"}] * 20 + [{"=grudwit"}] * 20
+    rules, otherwise = choose_rules({"=grudwit": (40, 40), "=snarfling": (20, 20)}, toxic, 400, 40)
+    assert rules["=snarfling"] > 0.9 and otherwise < 0.1
+
+
 def test_null_and_empty_texts_have_the_same_score(spark, model):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "a" * 300_000)], "doc_id bigint, text string")
     scores = [r.score for r in docs.select(toxicity_score(model).alias("score")).collect()]
