@@ -1,13 +1,12 @@
 """Repeated lines across a corpus, near copies included.
 
 Lines are compared without case and outer blanks.  Each is a set of eight-character
-shingles, a shorter one a single shingle.  Its MinHash signature has 64 values:
-one hash function deals the shingles into 64 bins and the smallest of each bin
-counts; an empty bin takes over its neighbour's.  Lines that agree in any of 16
-bands of four values become candidates.  Within groups of candidates the full
-sets are compared, and a distributed union-find joins the links of at least 80
-percent similarity into groups.  Of each group the first line stays, by doc_id
-and position.
+shingles, a shorter one a single shingle.  Its MinHash signature has 30 values:
+one hash function deals the shingles into 30 bins and the smallest of each bin
+counts.  Lines that agree in any of ten bands of three bins, and have shingles
+there, become candidates.  Within groups of candidates the full sets are compared,
+and a distributed union-find joins the links of at least 80 percent similarity into
+groups.  Of each group the first line stays, by doc_id and position.
 """
 
 from __future__ import annotations
@@ -16,93 +15,120 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.corpus import fresh_name, read_corpus
+from bazaar.llm.corpus import fresh_name, read_corpus, stored
 from bazaar.llm.linking import LINKS, block_pairs, components, link_sets, runs, stars
 from bazaar.llm.membership import id_filter, maybe_among
 from bazaar.llm.words import BLOCK_BYTES, mix
 
 SHINGLE = 8
 SIMILARITY = 80  # percent
-BINS, BANDS = 64, 16
-#: Lines of a candidate group that one block may have.
-GROUP_LINES = 20_000
+#: Lines with just this similarity agree in a band with a chance of 99.9 percent.
+BANDS, ROWS = 10, 3
+#: Characters of a candidate group that one block may have.
+GROUP_CHARS = 4_000_000
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+#: Lines worked on at once, so that the number of a bin fits into 24 bits.
+MOST_LINES = 500_000
 
+_BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+_NONE = np.iinfo(np.uint64).max
 
-def comparable(text: str | None) -> list[str]:
-    """The lines of a text as they are compared; a null text has none."""
-    return [] if text is None else [line.strip() for line in text.lower().split("\n")]
+
+def comparable(texts: pa.Array) -> pa.ListArray:
+    """The lines of each text as they are compared; a null text is an empty one."""
+    lines = pc.split_pattern(pc.utf8_lower(texts.fill_null("")), "\n")
+    return pa.ListArray.from_arrays(lines.offsets, pc.utf8_trim_whitespace(lines.flatten()))
 
 
 class Lines:
     """Hashes of lines and of their shingles."""
 
-    def __init__(self, lines: list[str]):
-        chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
-        self.first = np.concatenate(([0], np.cumsum([len(x) for x in lines], dtype=np.int64)))
-        up, down = (np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(len(chars), b))))
-                    for b in (_BASE, _INVERSE))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(chars + np.uint64(1)) * up[:-1])))
-        start, end = self.first[:-1], self.first[1:]
+    def __init__(self, lines: pa.StringArray):
+        self.count = len(lines)
+        chars = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), np.uint32)
+        self.first = np.concatenate(([0], np.cumsum(pc.utf8_length(lines).to_numpy(), dtype=np.int64)))
+        up, self.down = (np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(len(chars), b, np.uint64))))
+                         for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((chars + np.uint64(1)) * up[:-1])))
         #: One number for each line; the empty line has 0.
-        self.id = mix((sums[end] - sums[start]) * down[start]).view(np.int64)
-        self.id[start == end] = 0
-        at = np.arange(max(0, len(chars) - SHINGLE + 1))
-        line = np.repeat(np.arange(len(lines)), end - start)
-        at = at[line[at] == line[at + SHINGLE - 1]] if len(at) else at
-        short = np.flatnonzero((end > start) & (end - start < SHINGLE))
-        self.line = np.concatenate((line[at], short))
-        self.shingle = np.concatenate((mix((sums[at + SHINGLE] - sums[at]) * down[at]),
-                                       self.id[short].view(np.uint64)))
-
-    def sets(self) -> Iterator[np.ndarray]:
-        order = np.argsort(self.line, kind="stable")
-        ends = np.searchsorted(self.line[order], np.arange(len(self.first)))
-        for a, b in zip(ends[:-1], ends[1:], strict=True):
-            yield np.unique(self.shingle[order[a:b]])
+        self.id = self._hash(self.first[:-1], self.first[1:]).view(np.int64)
+        self.id[self.first[:-1] == self.first[1:]] = 0
+
+    def _hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.down[start])
+
+    def shingles(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every shingle and the number of its line; a short line is one shingle."""
+        size = np.diff(self.first)
+        line = np.repeat(np.arange(self.count), size)
+        inside = line[:1 - SHINGLE] == line[SHINGLE - 1:]
+        found = mix((self.sums[SHINGLE:] - self.sums[:-SHINGLE]) * self.down[:max(0, len(line) - SHINGLE + 1)])
+        short = np.flatnonzero((size > 0) & (size < SHINGLE))
+        return (np.concatenate((line[:1 - SHINGLE][inside], short)),
+                np.concatenate((found[inside], self.id[short].view(np.uint64))))
+
+    def sets(self) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of each line without repeats, and where each line's begin."""
+        line, shingle = self.shingles()
+        order = np.lexsort((shingle, line))
+        line, shingle = line[order], shingle[order]
+        new = np.ones(len(line), bool)
+        new[1:] = (line[1:] != line[:-1]) | (shingle[1:] != shingle[:-1])
+        return shingle[new], np.searchsorted(line[new], np.arange(self.count + 1))
 
     def bands(self) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the bands of every line that is not empty, and the lines' ids."""
-        n = len(self.id)
-        least = np.full(n * BINS, np.iinfo(np.uint64).max)
-        np.minimum.at(least, self.line * BINS + (self.shingle & np.uint64(BINS - 1)).astype(np.int64), self.shingle)
-        full = self.id != 0
-        least = least.reshape(n, BINS)[full]
-        # The next bin that is not empty, going round.
-        place = np.where(least == np.iinfo(np.uint64).max, 2 * BINS, np.arange(BINS))
-        round_ = np.concatenate((place, np.where(place < BINS, place + BINS, 3 * BINS)), axis=1)
-        after = np.minimum.accumulate(round_[:, ::-1], axis=1)[:, ::-1][:, :BINS]
-        signature = np.take_along_axis(least, after % BINS, axis=1) + (after - np.arange(BINS)).astype(np.uint64)
-        keys = np.zeros((len(least), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-        for part in range(BINS // BANDS):
-            keys = mix(keys + signature[:, part * BANDS:(part + 1) * BANDS])
-        return keys.view(np.int64), self.id[full]
-
-
-def blocks(texts: pa.Array) -> Iterator[list[str]]:
-    """The lines of texts, about a block's length at a time."""
-    held, size = [], 0
-    for text in texts:
-        held += comparable(text.as_py())
-        size += len(text.as_py() or "")
-        if size >= BLOCK_BYTES // 2:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
+        """Keys of all bands that have shingles, and the ids of their lines."""
+        line, shingle = self.shingles()
+        # Sorted by bin, then shingle, in one number: the first of each bin is its smallest.
+        own = (shingle & np.uint64(0xFFFFFF)) * np.uint64(BANDS * ROWS) >> np.uint64(24)
+        bins = line.astype(np.uint64) * np.uint64(BANDS * ROWS) + own
+        dealt = np.sort(bins << np.uint64(40) | shingle >> np.uint64(24))
+        bins = (dealt >> np.uint64(40)).astype(np.int64)
+        new = np.ones(len(bins), bool)
+        new[1:] = bins[1:] != bins[:-1]
+        least = np.full(self.count * BANDS * ROWS, _NONE)
+        least[bins[new]] = dealt[new]
+        least = least.reshape(self.count, BANDS, ROWS)
+        # The line's number, which is in the upper bits, is no part of the signature.
+        least[least != _NONE] &= np.uint64((1 << 40) - 1)
+        keys = np.zeros((self.count, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+        for row in range(ROWS):
+            keys = mix(keys + least[:, :, row])
+        of, band = np.nonzero((least != _NONE).any(axis=2))
+        return keys[of, band].view(np.int64), self.id[of]
+
+
+def blocks(texts: pa.Array) -> Iterator[pa.Array]:
+    """Slices of about a block's length."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + BLOCK_BYTES // 2, "right")))
+        yield texts.slice(start, stop - start)
+        start = stop
+
+
+def distinct_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StringArray]:
+    for batch in batches:
+        for texts in blocks(batch.column(0)):
+            lines = pc.unique(comparable(texts).flatten())
+            for start in range(0, len(lines), MOST_LINES):
+                yield lines.slice(start, MOST_LINES)
 
 
 def band_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lines in blocks(batch.column(0)):
-            keys, ids = Lines(list(dict.fromkeys(lines))).bands()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel()), pa.array(np.repeat(ids, BANDS))], ["key", "id"])
+    for lines in distinct_lines(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in Lines(lines).bands()], ["key", "id"])
+
+
+def identified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lines in distinct_lines(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(Lines(lines).id), lines], ["id", "line"])
 
 
 def meeting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,16 +149,34 @@ def meeting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def exact_links(groups: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between rows (component, one, two, id, line) whose full sets are similar."""
-    for table in runs(groups, 3):
-        own = list(Lines(table.column("line").to_pylist()).sets())
-        size = np.array([len(s) for s in own])
+    for tables in together(runs(groups, 3)):
+        table = pa.concat_tables(tables)
+        ids = table.column("id").to_numpy()
+        values, first = Lines(table.column("line").combine_chunks()).sets()
+        found, start = [], 0
+        for rows in map(len, tables):
+            own = first[start:start + rows + 1]
+            size = np.diff(own)
 
-        def similar(i: int, others: np.ndarray, overlap: np.ndarray) -> np.ndarray:
-            return 100 * overlap >= SIMILARITY * (size[i] + size[others] - overlap)
+            def similar(i: int, others: np.ndarray, overlap: np.ndarray, size: np.ndarray = size) -> np.ndarray:
+                return 100 * overlap >= SIMILARITY * (size[i] + size[others] - overlap)
 
-        first = np.concatenate(([0], np.cumsum(size)))
-        a, b = stars(table.column("id").to_numpy(), link_sets(np.concatenate(own), first, similar))
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            found.append(stars(ids[start:start + rows], link_sets(values[own[0]:own[-1]], own - own[0], similar)))
+            start += rows
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["a", "b"])
+
+
+def together(tables: Iterable[pa.Table]) -> Iterator[list[pa.Table]]:
+    """Lists of tables with about a block of text, as small ones are quicker done at once."""
+    held, size = [], 0
+    for table in tables:
+        held.append(table)
+        size += pc.sum(pc.binary_length(table.column("line"))).as_py()
+        if size >= BLOCK_BYTES // 2:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def similar_lines(docs: DataFrame) -> DataFrame:
@@ -141,20 +185,13 @@ def similar_lines(docs: DataFrame) -> DataFrame:
             .repartition("key").sortWithinPartitions("key", "id").mapInArrow(meeting, LINKS))
     candidates = components(near)
     members = candidates.unionByName(candidates.select(F.col("component").alias("id"), "component").distinct())
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / GROUP_LINES).alias("parts"))
-    dealt = block_pairs(members.join(sizes, "component"), "component", F.col("parts"), F.xxhash64("id"))
-
-    def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lines in blocks(batch.column(0)):
-                lines = list(dict.fromkeys(lines))
-                yield pa.RecordBatch.from_arrays([pa.array(Lines(lines).id), pa.array(lines, pa.string())],
-                                                 ["id", "line"])
-
     among = maybe_among(id_filter(members.select("id")))
-    texts = (docs.select("text").mapInArrow(numbered, "id bigint, line string").where(among(F.col("id")))
+    texts = (docs.select("text").mapInArrow(identified, "id bigint, line string").where(among(F.col("id")))
              .groupBy("id").agg(F.min("line").alias("line")))
-    full = (texts.join(dealt, "id").select("component", "one", "two", "id", "line")
+    found = stored(texts.join(members, "id"), "lines")
+    sizes = found.groupBy("component").agg(F.ceil(F.sum(F.char_length("line")) / GROUP_CHARS).alias("parts"))
+    dealt = block_pairs(found.join(sizes, "component"), "component", F.col("parts"), F.xxhash64("id"))
+    full = (dealt.select("component", "one", "two", "id", "line")
             .repartition("component", "one", "two").sortWithinPartitions("component", "one", "two"))
     return components(full.mapInArrow(exact_links, LINKS))
 
@@ -164,14 +201,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     ``dropped`` holds the numbers, from 0, of the lines that go because an equal
     or similar one came before, in this document or in one with a smaller id.
-    Empty lines stay.  A null text has no lines.  A row without an id keeps all
+    Empty lines stay; null and empty texts are one.  A row without an id keeps all
     its lines; rows that share an id and text are treated alike.
     """
     @F.arrow_udf("array<bigint>")
     def line_ids(texts: pa.Array) -> pa.Array:
-        return pa.array([Lines(comparable(t.as_py())).id for t in texts], pa.list_(pa.int64()))
+        found = []
+        for part in blocks(texts):
+            lines = comparable(part)
+            found.append(pa.ListArray.from_arrays(lines.offsets, pa.array(Lines(lines.flatten()).id)))
+        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int64()))
 
-    numbered = docs.select("doc_id", line_ids("text").alias("ids"))
+    numbered = stored(docs.select("doc_id", line_ids("text").alias("ids")), "line-ids")
     lines = numbered.select("doc_id", F.posexplode("ids").alias("line", "id")).where("id <> 0")
     group = F.coalesce("component", "id").alias("group")
     placed = lines.join(similar_lines(docs), "id", "left").select(group, F.struct("doc_id", "line").alias("at"))

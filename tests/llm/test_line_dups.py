@@ -9,6 +9,10 @@ from bazaar.llm import line_dups
 from tests.llm.conftest import words
 
 
+def comparable(text: str | None) -> list[str]:
+    return [] if text is None else [line.strip() for line in text.lower().split("\n")]
+
+
 def shingles(line: str) -> frozenset[str]:
     return frozenset(line[i:i + 8] for i in range(max(1, len(line) - 7)))
 
@@ -16,7 +20,7 @@ def shingles(line: str) -> frozenset[str]:
 def by_comparing_all(rows: list[tuple[int, str | None]]) -> dict[int, list[int]]:
     """The lines of each document that repeat an earlier one."""
     places = [(i, k, line) for i, text in sorted(rows, key=lambda r: r[0])
-              for k, line in enumerate(line_dups.comparable(text)) if line]
+              for k, line in enumerate(comparable(text)) if line]
     lines = list(dict.fromkeys(line for *_, line in places))
     group = dict(zip(lines, range(len(lines)), strict=True))
     for at, one in enumerate(lines):
@@ -33,9 +37,9 @@ def by_comparing_all(rows: list[tuple[int, str | None]]) -> dict[int, list[int]]
     return dropped
 
 
-@pytest.mark.parametrize("block", [20_000, 2], ids=["one block", "many blocks"])
+@pytest.mark.parametrize("block", [4_000_000, 200], ids=["one block", "many blocks"])
 def test_same_lines_as_comparing_all_pairs(spark, monkeypatch, block):
-    monkeypatch.setattr(line_dups, "GROUP_LINES", block)
+    monkeypatch.setattr(line_dups, "GROUP_CHARS", block)
     rng = random.Random(9)
     usual = [" ".join(words(rng, 15)) for _ in range(6)] + ["Menu", "", "é😀"]
 
