@@ -1,9 +1,9 @@
 """Repeated lines across a corpus, near copies included.
 
 Lines are compared without case and outer blanks.  Each is a set of eight-character
-shingles, a shorter one a single shingle.  Its MinHash signature has 30 values:
-one hash function deals the shingles into 30 bins and the smallest of each bin
-counts.  Lines that agree in any of ten bands of three bins, and have shingles
+shingles, a shorter one a single shingle.  Its MinHash signature has 64 values:
+one hash function deals the shingles into 64 bins and the smallest of each bin
+counts.  Lines that agree in any of 16 bands of four bins, and have shingles
 there, become candidates.  Within groups of candidates the full sets are compared,
 and a distributed union-find joins the links of at least 80 percent similarity into
 groups.  Of each group the first line stays, by doc_id and position.
@@ -27,12 +27,12 @@ from bazaar.llm.words import BLOCK_BYTES, mix
 SHINGLE = 8
 SIMILARITY = 80  # percent
 #: Lines with just this similarity agree in a band with a chance of 99.9 percent.
-BANDS, ROWS = 10, 3
+BANDS, ROWS = 16, 4
 #: Characters of a candidate group that one block may have.
 GROUP_CHARS = 4_000_000
 
 #: Lines worked on at once, so that the number of a bin fits into 24 bits.
-MOST_LINES = 500_000
+MOST_LINES = 250_000
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _NONE = np.iinfo(np.uint64).max
