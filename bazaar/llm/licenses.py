@@ -5,11 +5,14 @@ quotes, other copyright lines, British or American words.  The canonical form
 has none of these differences, so equal licences have equal digests and one hash
 join with the digests of known texts finds them.  Every whole document is looked
 up, and so is every paragraph and line of it, as most texts merely end with a
-notice.
+notice.  Known texts too long to be a mere mention are found anywhere, however the
+text around them is divided: code follows a licence header without a blank line.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,11 @@ SPELLINGS = [
     ("per cent", "percent"), ("non commercial", "noncommercial"), ("non infringement", "noninfringement"),
     ("copyright owner", "copyright holder"), ("https", "http"),
 ]
-_COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n(©]*(copyright\b(?=.*[0-9©])|\(c\)|©|all rights reserved)[^\n]*(\n|$)"
+#: Known texts of so many words are found anywhere in a document.
+PASSAGE_WORDS = 20
+#: An item (c) of a list is no copyright line, so that one needs a year.
+_COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\n(©]*(copyright\b(?=.*[0-9©])|\(c\)(?=.*[0-9]{4})|©|all rights reserved)"
+                   r"[^\n]*(\n|$)")
 
 
 def canonical(text: Column) -> Column:
@@ -46,6 +53,20 @@ def digest(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def passages_among(known: list[str]) -> Callable[[Column], Column]:
+    """Those of the ``known`` passages that a text holds, both canonical and in one line."""
+    # The beginning is rare enough to spare most texts the search for the whole.
+    wanted = [(f" {passage} "[:60], f" {passage} ", passage) for passage in known]
+
+    @F.arrow_udf("array<string>")
+    def passages(texts: pa.Array) -> pa.Array:
+        padded = (f" {t.as_py() or ''} " for t in texts)
+        return pa.array([[p for head, whole, p in wanted if head in text and whole in text] for text in padded],
+                        pa.list_(pa.string()))
+
+    return passages
+
+
 def default_licenses(spark: SparkSession) -> DataFrame:
     names, texts = zip(*known_texts(), strict=True)
     return spark.createDataFrame(pa.table({"license": names, "text": texts}))
@@ -55,16 +76,20 @@ def with_licenses(docs: DataFrame, name: str, known: DataFrame | None = None) ->
     """``docs`` with one more column ``name``: the sorted licences found in each text.
 
     ``known`` has columns license and text; several texts may name one licence.
+    Its long texts are held in memory.
     The column is an empty array where nothing is found, in null and empty texts
     and where doc_id is null.  Rows that share a doc_id have the licences of all
     of them.
     """
     known = default_licenses(docs.sparkSession) if known is None else known
-    digests = (known.where("license IS NOT NULL")
-               .select("license", one_line(canonical(F.col("text"))).alias("text")).where("text <> ''")
-               .select("license", digest(F.col("text")).alias("digest")).distinct())
+    known = (known.where("license IS NOT NULL")
+             .select("license", one_line(canonical(F.col("text"))).alias("text")).where("text <> ''"))
+    digests = known.select("license", digest(F.col("text")).alias("digest")).distinct()
+    long_texts = known.where(F.size(F.split("text", " ")) >= PASSAGE_WORDS).select("text").distinct().collect()
+    passages = passages_among([r["text"] for r in long_texts])
     pieces = F.array_distinct(F.concat(
-        F.array(one_line(F.col("text"))), F.transform(F.split("text", r"\n\n+"), one_line), F.split("text", r"\n")))
+        F.array(one_line(F.col("text"))), F.transform(F.split("text", r"\n\n+"), one_line), F.split("text", r"\n"),
+        passages(one_line(F.col("text")))))
     owner = fresh_name(docs, "owner")
     found = (docs.select(F.col("doc_id").alias(owner), canonical(F.col("text")).alias("text"))
              .select(owner, F.explode(pieces).alias("piece")).where("piece <> ''")

@@ -9,6 +9,10 @@ FOUND = {
     "Copyright (c) 2020 A. Writer\n\n" + FULL_TEXTS["MIT"].replace("\n", "\r\n").upper(): ["MIT"],
     "© 1999 Someone\n" + FULL_TEXTS["ISC"].replace(" ", "  ").replace('"', "''"): ["ISC"],
     "# This work is licenced under CC-BY NC 4.0 #\n* Licence: GPL-3.0": ["CC-BY-NC-4.0", "GPL-3.0"],
+    "#!/bin/sh\n# Copyright 2020 A. Writer\n#\n# " + FULL_TEXTS["Apache-2.0"].replace("\n", "\n# ") + "\nset -e\n": ["Apache-2.0"],
+    "/* " + FULL_TEXTS["MIT"].replace("\n", "\n * ") + "*/\nint main() {}\n\nint x;": ["MIT"],
+    "def f(): pass\n" + FULL_TEXTS["ISC"] + "def g(): pass": ["ISC"],
+    FULL_TEXTS["MIT"][:-40]: [],
     "The MIT License is short.": [],
     "Copyright law is old": [],
     "": [],
