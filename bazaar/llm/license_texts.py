@@ -1,7 +1,15 @@
-"""Texts by which licences are known: full texts, and notices that name one."""
+"""Texts by which licences are known: full texts, file headers, and notices that name one.
+
+The folder license_terms has the terms of the longer licences, without titles and
+appendices, which not every copy has.  It has no terms of AGPL-3.0, CC-BY-4.0,
+CC-BY-NC-4.0 and CC-BY-ND-4.0; these are known by notices, AGPL-3.0 by its header too.
+"""
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 #: Names that notices use, by licence.
 NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"],
@@ -66,8 +74,31 @@ language governing permissions and limitations under the License.
 }
 
 
+#: What the headers of source files say under these licences.
+HEADERS = {
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+                "MPL was not distributed with this file, You can obtain one at"],
+} | {
+    license: [f"you can redistribute it and/or modify it under the terms of the GNU {name} {version}" for version in (
+        f"as published by the Free Software Foundation, either version {number} of the License",
+        f"version {number} as published by the Free Software Foundation",
+        f", version {number}, as published by the Free Software Foundation")]
+    for license, name, number in [
+        ("GPL-2.0", "General Public License", 2), ("GPL-3.0", "General Public License", 3),
+        ("LGPL-3.0", "Lesser General Public License", 3), ("AGPL-3.0", "Affero General Public License", 3)]
+}
+
+
+def terms() -> list[tuple[str, str]]:
+    """(license, text) of the data files; the conditions of BSD licences also without numbers."""
+    found = [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
+             for file in files("bazaar.llm").joinpath("license_terms").iterdir() if file.name.endswith(".txt")]
+    return found + [(license, re.sub(r"(?m)^ *[0-9]\. ", "", text)) for license, text in found if "BSD" in license]
+
+
 def known_texts() -> list[tuple[str, str]]:
-    """(license, text) of every text above."""
+    """(license, text) of every text above and in the data files."""
     notices = [(license, notice.format(article + name)) for license, names in NAMES.items()
                for name in names for notice in NOTICES for article in ("", "the ")]
-    return notices + list(FULL_TEXTS.items())
+    headers = [(license, text) for license, texts in HEADERS.items() for text in texts]
+    return notices + headers + list(FULL_TEXTS.items()) + terms()

@@ -30,9 +30,15 @@ SPELLINGS = [
 ]
 #: Known texts of so many words are found anywhere in a document.
 PASSAGE_WORDS = 20
-#: An item (c) of a list is no copyright line, so that one needs a year.
-_COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\n(©]*(copyright\b(?=.*[0-9©])|\(c\)(?=.*[0-9]{4})|©|all rights reserved)"
-                   r"[^\n]*(\n|$)")
+#: BSD licences name their holder in the terms.
+_HOLDER = (r"neither the name of (.{1,100}?) nor the names of", "neither the name of the copyright holder nor the names of")
+_PROVIDER = (r"software is provided by the (regents|authors?|copyright holders?)( and contributors)? as is",
+             "software is provided by the copyright holders and contributors as is")
+_LIABLE = (r"in no event shall the (regents|authors?|copyright holders?)( or contributors)? be liable for any direct",
+           "in no event shall the copyright holder or contributors be liable for any direct")
+#: Terms have lines that start alike: items (c) of lists, and whole texts in one line.
+_COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\n(©]*(copyright\b(?=.*([0-9]{4}|©|\(c\)))|\(c\)(?=.*[0-9]{4})|©|all rights reserved)"
+                   r"[^\n]{0,200}(\n|$)")
 
 
 def canonical(text: Column) -> Column:
@@ -46,7 +52,19 @@ def canonical(text: Column) -> Column:
 
 
 def one_line(text: Column) -> Column:
-    return F.regexp_replace(text, r"\n+", " ")
+    text = F.regexp_replace(text, r"\n+", " ")
+    for other, usual in SPELLINGS:
+        if " " in other:  # may have been divided by a line break
+            text = F.replace(text, F.lit(other), F.lit(usual))
+    return text
+
+
+def without_holder(text: Column) -> Column:
+    """A canonical text in one line, with the usual words for whoever a BSD licence names."""
+    usual = text
+    for pattern, words in (_HOLDER, _PROVIDER, _LIABLE):
+        usual = F.regexp_replace(usual, pattern, words)
+    return F.when(F.contains(text, F.lit("redistribution and use in source and binary forms")), usual).otherwise(text)
 
 
 def digest(text: Column) -> Column:
@@ -83,13 +101,13 @@ def with_licenses(docs: DataFrame, name: str, known: DataFrame | None = None) ->
     """
     known = default_licenses(docs.sparkSession) if known is None else known
     known = (known.where("license IS NOT NULL")
-             .select("license", one_line(canonical(F.col("text"))).alias("text")).where("text <> ''"))
+             .select("license", without_holder(one_line(canonical(F.col("text")))).alias("text")).where("text <> ''"))
     digests = known.select("license", digest(F.col("text")).alias("digest")).distinct()
     long_texts = known.where(F.size(F.split("text", " ")) >= PASSAGE_WORDS).select("text").distinct().collect()
     passages = passages_among([r["text"] for r in long_texts])
     pieces = F.array_distinct(F.concat(
         F.array(one_line(F.col("text"))), F.transform(F.split("text", r"\n\n+"), one_line), F.split("text", r"\n"),
-        passages(one_line(F.col("text")))))
+        passages(without_holder(one_line(F.col("text"))))))
     owner = fresh_name(docs, "owner")
     found = (docs.select(F.col("doc_id").alias(owner), canonical(F.col("text")).alias("text"))
              .select(owner, F.explode(pieces).alias("piece")).where("piece <> ''")

@@ -1,6 +1,10 @@
 from __future__ import annotations
 
-from bazaar.llm.license_texts import FULL_TEXTS
+from pathlib import Path
+
+import pytest
+
+from bazaar.llm.license_texts import FULL_TEXTS, HEADERS, terms
 from bazaar.llm.licenses import with_licenses
 
 FOUND = {
@@ -30,6 +34,25 @@ def test_texts_in_other_spellings(spark):
         assert r.licenses == (FOUND[r.text] if r.doc_id is not None and r.text is not None else []), r.text
 
 
+@pytest.mark.parametrize("name", ["Apache-2.0", "BSD", "CC0-1.0", "GPL-2", "GPL-3", "LGPL-3", "MPL-2.0"])
+def test_complete_texts_as_systems_ship_them(spark, name):
+    file = Path("/usr/share/common-licenses", name)
+    if not file.exists():
+        pytest.skip("this system has no such file")
+    text = file.read_text()
+    docs = spark.createDataFrame([(1, text), (2, " ".join(text.split()))], "doc_id bigint, text string")
+    found = {r.doc_id: r.licenses for r in with_licenses(docs, "licenses").collect()}
+    license = {"BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}.get(name, name)
+    assert found[1] == found[2] == [license]
+
+
+def test_terms_and_headers_name_their_licence_only(spark):
+    texts = terms() + [(license, f"// {text}.\nint x;") for license, own in HEADERS.items() for text in own]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id bigint, license string, text string")
+    for r in with_licenses(docs, "licenses").collect():
+        assert r.licenses == [r.license], r.text[:200]
+
+
 def test_own_list_repeated_rows_and_clashing_names(spark):
     docs = spark.createDataFrame([(1, "ours", "a", "b"), (1, "ours", "a", "b"), (2, "theirs", None, None)],
                                  "doc_id bigint, text string, digest string, license string")
