@@ -41,8 +41,15 @@ SPEAK_FOR = {
 SPEAK_AGAINST = "version order invoice serial isbn sku ticket id"
 #: Length of a bank account number by country.
 IBAN_LENGTH = {
-    "AT": 20, "BE": 16, "CH": 21, "CZ": 24, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27, "GB": 22,
-    "GR": 27, "HU": 28, "IE": 22, "IT": 27, "LU": 20, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "SE": 24}
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27, "BR": 29,
+    "BY": 28, "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28, "EE": 20, "EG": 29,
+    "ES": 24, "FI": 18, "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28,
+    "HN": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20,
+    "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19,
+    "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28, "NL": 18, "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29,
+    "PT": 25, "QA": 29, "RO": 24, "RS": 22, "RU": 33, "SA": 24, "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24,
+    "SM": 27, "SO": 23, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+    "YE": 30}
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -50,7 +57,9 @@ _DOTTED = re.compile(r"[0-9][0-9.]*+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+_IBAN = re.compile(r"(?<![^\W_])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+_IBAN_BY_COUNTRY = {country: re.compile(rf"[A-Z0-9](?: ?[A-Z0-9]){{{length - 1}}}(?![^\W_])")
+                    for country, length in IBAN_LENGTH.items()}
 _LOCAL_PHONE = re.compile(r"0[0-9]{1,4}[ /-][0-9]+(?:[ -][0-9]+)*+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _WORD = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+)*")
@@ -102,16 +111,14 @@ def phones(text: str) -> Iterator[tuple[int, int]]:
 
 
 def bank_accounts(text: str) -> Iterator[tuple[int, int]]:
-    for m in _IBAN.finditer(text):
-        start, length = m.start(), IBAN_LENGTH.get(m.group()[:2], 0)
-        if not length or start and text[start - 1].isalnum():
-            continue
-        end = start
-        while end < m.end() and length:
-            length -= text[end] != " "
-            end += 1
-        if not length and not text[end:end + 1].isalnum() and mod_97(text[start:end].replace(" ", "")):
-            yield start, end
+    at = 0
+    while begin := _IBAN.search(text, at):
+        at = begin.start() + 1
+        country = _IBAN_BY_COUNTRY.get(begin.group()[:2])
+        m = country.match(text, begin.start()) if country else None
+        if m and mod_97(m.group().replace(" ", "")):
+            at = m.end()
+            yield m.span()
 
 
 def local_phones(text: str) -> Iterator[tuple[int, int]]:

@@ -52,8 +52,15 @@ def test_context_moves_the_score():
     assert only("IBAN GB82 WEST 1234 5698 7654 32.") == [("iban", 1.0)]
 
 
+def test_bank_accounts_of_all_countries_and_side_by_side():
+    accounts = ["DE89370400440532013000", "GB82WEST12345698765432", "RO26BANKABCDEFGH12345678", "HR1210010051863000160",
+                "SK3112000000198742637541", "TR330006100519786457841326", "MT84MALT011000012345MTLCAST001S"]
+    text = "IBAN AB12 " + " ".join(accounts)
+    assert [text[s["start"]:s["end"]] for s in personal_data(text) if s["kind"] == "iban"] == accounts
+
+
 def test_long_runs_take_no_long_time():
-    for text in ("a" * 1_000_000, "1" * 1_000_000, "1." * 500_000, "+1 " * 300_000, "a@" * 500_000, "0 1" * 300_000):
+    for text in ("a" * 1_000_000, "1" * 1_000_000, "1." * 500_000, "+1 " * 300_000, "a@" * 500_000, "0 1" * 300_000, "DE12 " * 200_000):
         personal_data(text)
 
 
