@@ -4,7 +4,8 @@ Insults are often disguised: leetspeak (1d10t), spaced letters (i d i o t) and
 stretched ones (idiooot).  A noisy channel undoes this.  Each disguised passage
 becomes a lattice of what every character may stand for, and Viterbi decoding
 picks the reading that a character trigram model of the whole corpus finds
-likeliest, less a cost for each undone disguise.
+likeliest, less a cost for each undone disguise.  Between spaced letters it also
+finds the borders of words.
 
 The restored text is scored by word beginnings learned from labelled documents.
 They are chosen one by one, each for the toxic documents that no earlier one
@@ -32,7 +33,12 @@ from bazaar.llm.corpus import fresh_name, held_out, read_corpus, stored
 LEET = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
         "@": "a", "$": "s", "!": "i", "|": "il"}
 #: Costs of undone disguises, in nats.
-SIGN_COST, DROP_COST = 0.5, 2.0
+SIGN_COST, DROP_COST, BREAK_COST = 0.5, 2.0, 0.5
+#: Cost of a sign that means itself: the model knows only that no letter stands there.
+PLAIN_COST = 3.0
+#: Cost of a sign that stands for no letter, as in most codes.
+UNREAD_COST = 8.0
+SIGNS = frozenset("0123456789@$!|")
 #: Lengths of word beginnings, and how many different words with one may be asked for.
 PREFIXES, COUNTS = range(3, 9), (1, 2, 3)
 #: The most labelled documents to learn from, drawn by a hash of their ids.
@@ -42,8 +48,9 @@ MIN_TOXIC, MIN_PRECISION = 3, 0.6
 USUAL_SHARE, USUAL_PRECISION = 0.1, 0.98
 
 _EDGE, _OTHER, _SYMBOLS = 0, 27, 28  # besides a to z: what ends a word, and any other letter
-_SIGN = re.compile(r"[0-9@$!|][a-z]")
-_SIGNS = re.compile(r"(?<![a-z0-9@$!|])[a-z]*+(?:[0-9@$!|]{1,2}[a-z]++)+[0-9@$]?(?![0-9])")
+_SIGN = re.compile(r"[0-9@$!|][a-z]|[a-z][0-9@$]")
+_SIGNS = re.compile(r"(?<![a-z0-9@$!|])(?=[0-9@$!|]*+[a-z])(?=[a-z]*+(?:[0-9@$]|[!|]++[a-z0-9@$]))"
+                    r"[a-z0-9@$!|]*[a-z0-9@$]")
 _STRETCHED = re.compile(r"([a-z])\1\1")
 _STRETCHES = re.compile(r"(?<![^\W\d_])[^\W\d_]*?([a-z])\1\1[^\W\d_]*+")
 _SPACED = re.compile(r"(?<=[ ._*-])[a-z0-9@$!|][ ._*-][a-z0-9@$!|](?=[ ._*-])")
@@ -90,28 +97,48 @@ def log_probabilities(counts: np.ndarray) -> np.ndarray:
     return np.log((three + 5 * after_one) / (three.sum(axis=2, keepdims=True) + 5))
 
 
-def decode(chars: str, model: np.ndarray) -> str:
-    """The likeliest word behind a disguised one."""
-    best = {(_EDGE, _EDGE): (0.0, "")}
-    for i, c in enumerate(chars):
+def decode(chars: str, model: np.ndarray) -> tuple[float, str]:
+    """The likeliest reading of a disguised passage, and its log probability.
+    A space in the passage may stand between two words or within one."""
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(_EDGE, _EDGE): (0.0, ())}
+    last = ""
+    for c in chars:
         readings: list[tuple[str, float]] = [(x, SIGN_COST) for x in LEET.get(c, "")]
-        if c.isalpha():
+        if c == " ":
+            readings = [("", 0.0), (" ", BREAK_COST)]
+        elif c.isalpha():
             readings = [(c, 0.0)]
-            if chars[i - 1:i] == c:
+            if last == c:
                 readings.append(("", DROP_COST))
         elif not readings:
-            readings = [("", DROP_COST)]
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (points, word) in best.items():
+            readings = [("", DROP_COST if c not in SIGNS else UNREAD_COST)]
+        last = last if c == " " else c
+        after: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (points, read) in best.items():
             for letter, cost in readings:
                 state, value = (a, b), points - cost
                 if letter:
                     state = (b, symbol(letter))
                     value += model[a, b, state[1]]
                 if state not in after or value > after[state][0]:
-                    after[state] = value, word + letter
+                    after[state] = value, (read, letter) if letter else read
         best = after
-    return max((points + model[a, b, _EDGE], word) for (a, b), (points, word) in best.items())[1]
+    points, read = max(((points + model[a, b, _EDGE], read) for (a, b), (points, read) in best.items()),
+                       key=lambda found: found[0])
+    letters = []
+    while read:
+        read, letter = read
+        letters.append(letter)
+    return float(points), "".join(reversed(letters))
+
+
+def as_written(chars: str, model: np.ndarray) -> float:
+    """Log probability of a passage whose signs mean themselves."""
+    a = b = _EDGE
+    points = 0.0
+    for c in chars + " ":
+        a, b, points = b, symbol(c), points + model[a, b, symbol(c)] - PLAIN_COST * (c in SIGNS)
+    return float(points)
 
 
 class Restorer:
@@ -125,10 +152,12 @@ class Restorer:
         if chars not in self.known:
             if len(self.known) > 100_000:
                 self.known.clear()
-            # Longer passages are no words; they are read in parts.
-            word = "".join(decode(chars[i:i + 40], self.model) for i in range(0, len(chars), 40))
-            # What gives one or two letters was a number with a unit.
-            self.known[chars] = word if len(word) > 2 else chars
+            points, word = decode(chars, self.model)
+            # Codes and numbers with units are likelier as they are written.
+            plain = " " not in chars and not SIGNS.isdisjoint(chars) and as_written(chars, self.model) >= points
+            if len(chars) > 100:  # hardly ever seen again
+                return chars if plain else word
+            self.known[chars] = chars if plain or len(word) <= 2 else word
         return self.known[chars]
 
     def __call__(self, text: str) -> str:

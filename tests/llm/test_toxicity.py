@@ -48,11 +48,23 @@ def test_disguised_words_are_restored(restore):
         assert restore(f"you {disguise('blorkface')} there") == "you blorkface there"
 
 
+def test_signs_in_a_row_and_at_the_end_are_restored(restore):
+    for disguised, word in (("5n4rf11ng", "snarfling"), ("grudw17", "grudwit"), ("810rkf4c3", "blorkface")):
+        assert restore(f"you {disguised} there") == f"you {word} there"
+
+
 def test_plain_text_stays_as_it_is(restore):
     for text in ("in 1999 we paid $40, or 3.5 percent", "a b and c", "room 12b at 10:30", "the river..."):
         assert restore(text) == text
 
 
+def test_codes_and_units_stay_where_numbers_are_usual(spark):
+    usual = " ".join(NEUTRAL) + " in 1999 at 10:30, 2500 x 1080p, 500mb, 40kg"
+    restore = Restorer(log_probabilities(trigram_counts(spark.createDataFrame([(usual,)] * 50, "text string"))))
+    for text in ("1080p and 500mb", "h264", "b2b", "750mb"):
+        assert restore(text) == text
+
+
 def test_held_out_documents_are_told_apart(spark, rows, model):
     held_out = [r for r in rows if zlib.crc32(str(r[0]).encode()) % 5 == 0]
     scored = spark.createDataFrame(held_out, "doc_id bigint, text string, toxic int").select(
