@@ -163,7 +163,7 @@ class Restorer:
     def __call__(self, text: str) -> str:
         text = text.lower()
         if _SPACED.search(text):
-            text = _SPACES.sub(lambda m: self._decoded(re.sub(r"[ ._*-]", "", m.group())), text)
+            text = _SPACES.sub(lambda m: self._decoded(re.sub(r"[._*-]", " ", m.group())), text)
         if _SIGN.search(text):
             text = _SIGNS.sub(lambda m: self._decoded(m.group()), text)
         if _STRETCHED.search(text):

@@ -53,6 +53,10 @@ def test_signs_in_a_row_and_at_the_end_are_restored(restore):
         assert restore(f"you {disguised} there") == f"you {word} there"
 
 
+def test_borders_of_spaced_words_are_found(restore):
+    assert restore("you " + " ".join("grudwitsnarfling") + " there") == "you grudwit snarfling there"
+
+
 def test_plain_text_stays_as_it_is(restore):
     for text in ("in 1999 we paid $40, or 3.5 percent", "a b and c", "room 12b at 10:30", "the river..."):
         assert restore(text) == text
