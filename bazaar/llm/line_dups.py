@@ -19,10 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.corpus import fresh_name, read_corpus, stored
-from bazaar.llm.linking import LINKS, block_pairs, components, link_sets, runs, stars
+from bazaar.llm.corpus import fresh_name, read_corpus
+from bazaar.llm.linking import LINKS, block_pairs, link_sets, runs, stars
 from bazaar.llm.membership import id_filter, maybe_among
 from bazaar.llm.words import BLOCK_BYTES, mix
+from bazaar.operators.components import components
+from bazaar.operators.staging import stored
 
 SHINGLE = 8
 SIMILARITY = 80  # percent

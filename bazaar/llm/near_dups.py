@@ -28,9 +28,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.corpus import fresh_name, read_corpus, stored
-from bazaar.llm.linking import LINKS, block_pairs, components, link_sets, runs, stars
+from bazaar.llm.corpus import fresh_name, read_corpus
+from bazaar.llm.linking import LINKS, block_pairs, link_sets, runs, stars
 from bazaar.llm.words import Block, WordHasher, mix, white_space_words
+from bazaar.operators.components import components
+from bazaar.operators.staging import stored
 
 WORDS = 5
 SIMILARITY = 75  # percent
