@@ -35,8 +35,8 @@ RATIO = 2
 #: Letter groups, frequent letters first; all others are the last group.
 GROUPS = ("e", "a", "t", "n", "i", "o", "r", "s", "h", "l", "d", "cmu", "fgwyp")
 #: Words of one subtree, and pairs from which on a search goes further down.
-SUBTREE = 30_000
-FEW_PAIRS = 4_000
+SUBTREE = 60_000
+FEW_PAIRS = 500
 
 #: Distinct words that a task holds before it hands their counts on, and characters read at once.
 _HELD_WORDS = 500_000
