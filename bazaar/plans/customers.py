@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.money import MONEY
 from bazaar.functions.text import norm_code, strip_edges
 from bazaar.functions.timefmt import month_index, month_start, utc_date
+from bazaar.operators.components import components
 from bazaar.operators.ranking import count_strictly_below
 from bazaar.plans.common import NON_REVENUE_STATES, purchases_once, tables
 
@@ -15,6 +16,8 @@ from bazaar.plans.common import NON_REVENUE_STATES, purchases_once, tables
 RFM_REFERENCE = "2026-04-05 00:00:00"
 # Number of score classes.
 RFM_CLASSES = 5
+# A device with more accounts than this is public and says nothing about them.
+MOST_ACCOUNTS_OF_A_DEVICE = 10
 
 
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,3 +240,44 @@ SELECT cohort_month, currency, months_since, cohort_size::BIGINT AS cohort_size,
         / 100)::DECIMAL(18,2) AS revenue_per_account
 FROM c
 """
+
+
+def account_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that probably belong to one person or household: linked by the same
+    e-mail address or by a device that few accounts use, directly or through others.
+
+    All accounts of an address or device are linked to the smallest of them, so
+    links grow with the accounts and not with their pairs.
+    """
+    t = tables(spark, base_dir)
+    accounts = t.accounts.select("account_id", norm_code("email").alias("email"))
+    emails = accounts.where("email <> ''").select(F.col("email").alias("mark"), "account_id")
+    used = (t.activity.where("account_id IS NOT NULL").select("event_id", "account_id").distinct()
+            .join(t.activity_devices.select("event_id", "device_id").where("device_id IS NOT NULL"), "event_id")
+            .select("device_id", "account_id").distinct().join(accounts.select("account_id"), "account_id", "left_semi"))
+
+    def links(marks: DataFrame, mark: str, most: int | None = None) -> DataFrame:
+        shared = marks.groupBy(mark).agg(F.min("account_id").alias("b"), F.count("*").alias("n")).where("n > 1")
+        if most:
+            shared = shared.where(F.col("n") <= most)
+        return marks.join(shared, mark).select(F.col("account_id").alias("a"), "b")
+
+    found = components(links(emails, "mark").unionAll(links(used, "device_id", MOST_ACCOUNTS_OF_A_DEVICE)))
+    sizes = found.groupBy("component").agg((F.count("*") + 1).alias("n_accounts"))
+    members = found.select("id", "component").unionAll(sizes.select("component", "component"))
+    return members.join(sizes, "component").select(
+        F.col("id").alias("account_id"), F.col("component").alias("group_id"), "n_accounts")
+
+
+ACCOUNT_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT account_id, lower(trim(email, E' \\t\\n\\r\\f\\v')) AS mark FROM accounts WHERE email IS NOT NULL),
+d AS (SELECT DISTINCT v.device_id, a.account_id FROM activity a JOIN activity_devices v USING (event_id)
+      WHERE v.device_id IS NOT NULL AND a.account_id IN (SELECT account_id FROM accounts)),
+few AS (SELECT device_id FROM d GROUP BY 1 HAVING COUNT(*) <= 10),
+l AS (SELECT x.account_id AS a, y.account_id AS b FROM e x JOIN e y USING (mark) WHERE mark <> ''
+      UNION SELECT x.account_id, y.account_id FROM d x JOIN d y USING (device_id) JOIN few USING (device_id)),
+r AS (SELECT a, b FROM l UNION SELECT r.a, l.b FROM r JOIN l ON r.b = l.a),
+g AS (SELECT a AS account_id, MIN(b) AS group_id, COUNT(DISTINCT b)::BIGINT AS n_accounts FROM r GROUP BY 1)
+SELECT * FROM g WHERE n_accounts > 1
+"""

@@ -70,3 +70,17 @@ def test_only_whole_json_objects_are_properties(spark):
     assert {r.props for r in rows if r.valid} == set(OBJECTS)
     # The split into keys and values takes the same texts.
     assert {r.props: r.n for r in rows if r.n is not None and r.n >= 0} == {t: len(json.loads(t)) for t in OBJECTS}
+
+
+def test_accounts_linked_through_others_and_public_devices(spark, tmp_path):
+    """Accounts 1 to 4 are a chain over e-mail addresses and a device, 20 to 30 share one public device."""
+    emails = {1: "A@x.test ", 2: "a@x.test", 3: "b@x.test\t", 4: "B@X.test", 5: "", 6: " ", 7: None, 8: None}
+    accounts = list(emails) + list(range(20, 31))
+    write(spark, tmp_path, "accounts", [{"account_id": i, "signup_ts": T0, "email": emails.get(i)} for i in accounts])
+    used = [(2, 100), (3, 100), (99, 100), (98, 101), (5, 101), (None, 100)] + [(i, 200) for i in range(20, 31)]
+    write(spark, tmp_path, "activity", [
+        {"event_id": n, "account_id": a, "received_ts": T0, "event_type": "view"} for n, (a, _) in enumerate(used)] * 2)
+    write(spark, tmp_path, "activity_devices", [{"event_id": n, "device_id": d} for n, (_, d) in enumerate(used)])
+    found = customers.account_identity_groups(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in found.collect()) == [(i, 1, 4) for i in (1, 2, 3, 4)]
+    assert_same(found, str(tmp_path), customers.ACCOUNT_IDENTITY_GROUPS_SQL)
