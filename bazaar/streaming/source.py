@@ -3,8 +3,8 @@
 Every job handles a micro-batch in one ``foreachBatch`` function, which writes all
 its results below folders named for the batch.  A batch that is repeated after a
 failure replaces what it wrote before, so nothing counts twice.  No job follows
-the output folder of another one: repeated batches write new files there, which a
-stream would take for new rows.
+such a folder: repeated batches write new files there, which a stream would take for
+new rows.  ``event_table`` has a table that can be followed.
 """
 
 from __future__ import annotations
@@ -83,11 +83,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
      .partitionBy(*(partition_by or []), "batch_id").parquet(path))
 
 
-def read_written(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """A written folder, or an empty table of the same schema if the folder is not
-    there yet.  Any other failure to read it is an error."""
+def read_written(spark: SparkSession, path: str, ddl: str, recursive: bool = False) -> DataFrame:
+    """A written folder, with all below it if ``recursive``, or an empty table of the same
+    schema if the folder is not there yet.  Any other failure to read it is an error."""
     try:
-        return spark.read.schema(ddl).parquet(path)
+        return spark.read.schema(ddl).option("recursiveFileLookup", recursive).parquet(path)
     except AnalysisException as failure:
         if failure.getCondition() != "PATH_NOT_FOUND":
             raise
