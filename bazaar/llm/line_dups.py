@@ -1,12 +1,13 @@
 """Repeated lines across a corpus, near copies included.
 
 Lines are compared without case and outer blanks.  Each is a set of eight-character
-shingles, a shorter one a single shingle.  Its MinHash signature has 64 values:
-one hash function deals the shingles into 64 bins and the smallest of each bin
-counts.  Lines that agree in any of 16 bands of four bins, and have shingles
-there, become candidates.  Within groups of candidates the full sets are compared,
-and a distributed union-find joins the links of at least 80 percent similarity into
-groups.  Of each group the first line stays, by doc_id and position.
+shingles, a shorter one a single shingle.  Its MinHash signature has 120 values: one
+hash function deals the shingles into as many bins, the smallest of each bin counts,
+and an empty bin borrows from the next one.  Lines that agree in all six values of
+any of 20 bands meet in a list.  In every list the full sets are compared, and a
+distributed union-find joins the links of at least 80 percent similarity into groups.
+Only compared links are followed, so unlike lines never chain groups together.  Of
+each group the first line stays, by doc_id and position.
 """
 
 from __future__ import annotations
@@ -28,16 +29,16 @@ from bazaar.operators.staging import stored
 
 SHINGLE = 8
 SIMILARITY = 80  # percent
-#: Lines with just this similarity agree in a band with a chance of 99.9 percent.
-BANDS, ROWS = 16, 4
-#: Characters of a candidate group that one block may have.
-GROUP_CHARS = 4_000_000
+#: Lines with just this similarity agree in a band with a chance of 99.8 percent.
+BANDS, ROWS = 20, 6
+BINS = BANDS * ROWS
+#: Characters of a list that one block may have.
+LIST_CHARS = 4_000_000
 
 #: Lines worked on at once, so that the number of a bin fits into 24 bits.
-MOST_LINES = 250_000
+MOST_LINES = 130_000
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
-_NONE = np.iinfo(np.uint64).max
 
 
 def comparable(texts: pa.Array) -> pa.ListArray:
@@ -83,25 +84,31 @@ class Lines:
         return shingle[new], np.searchsorted(line[new], np.arange(self.count + 1))
 
     def bands(self) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of all bands that have shingles, and the ids of their lines."""
+        """Keys of all bands of the lines that have shingles, and the ids of their lines."""
         line, shingle = self.shingles()
         # Sorted by bin, then shingle, in one number: the first of each bin is its smallest.
-        own = (shingle & np.uint64(0xFFFFFF)) * np.uint64(BANDS * ROWS) >> np.uint64(24)
-        bins = line.astype(np.uint64) * np.uint64(BANDS * ROWS) + own
+        own = (shingle & np.uint64(0xFFFFFF)) * np.uint64(BINS) >> np.uint64(24)
+        bins = line.astype(np.uint64) * np.uint64(BINS) + own
         dealt = np.sort(bins << np.uint64(40) | shingle >> np.uint64(24))
         bins = (dealt >> np.uint64(40)).astype(np.int64)
         new = np.ones(len(bins), bool)
         new[1:] = bins[1:] != bins[:-1]
-        least = np.full(self.count * BANDS * ROWS, _NONE)
-        least[bins[new]] = dealt[new]
-        least = least.reshape(self.count, BANDS, ROWS)
-        # The line's number, which is in the upper bits, is no part of the signature.
-        least[least != _NONE] &= np.uint64((1 << 40) - 1)
-        keys = np.zeros((self.count, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+        filled, least = bins[new], dealt[new] & np.uint64((1 << 40) - 1)
+        if not len(filled):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        # An empty bin takes the value of the next filled one of its line, the last ones that of the first.
+        used = np.flatnonzero(np.bincount(filled // BINS, minlength=self.count))
+        at = used[:, None] * BINS + np.arange(BINS)
+        source = np.searchsorted(filled, at)
+        first = np.searchsorted(filled, used * BINS)[:, None]
+        over = np.minimum(source, len(filled) - 1)
+        source = np.where((source < len(filled)) & (filled[over] // BINS == used[:, None]), over, first)
+        # Neighbouring bins, which often share a value, are in different bands.
+        values = least[source].reshape(len(used), ROWS, BANDS)
+        keys = np.zeros((len(used), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for row in range(ROWS):
-            keys = mix(keys + least[:, :, row])
-        of, band = np.nonzero((least != _NONE).any(axis=2))
-        return keys[of, band].view(np.int64), self.id[of]
+            keys = mix(keys + values[:, row])
+        return keys.ravel().view(np.int64), np.repeat(self.id[used], BANDS)
 
 
 def blocks(texts: pa.Array) -> Iterator[pa.Array]:
@@ -134,23 +141,38 @@ def identified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def meeting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links every id to the first that has its key; rows are sorted by key and id."""
-    key, least = None, None
+    """(list, id) for lines that share a key, from rows (key, id) sorted by both.
+
+    A list is named by its lines, so near copies that meet in many bands make one list.
+    """
+    held = [np.empty((0, 2), np.int64)]
     for batch in batches:
-        if not batch.num_rows:
+        rows = np.stack([batch.column(k).to_numpy() for k in (0, 1)], 1)
+        if not len(rows):
             continue
-        keys, ids = (batch.column(k).to_numpy() for k in (0, 1))
-        new = np.concatenate(([keys[0] != key], keys[1:] != keys[:-1]))
-        number = np.cumsum(new)
-        firsts = np.concatenate(([0 if least is None else least], ids[new]))
-        first = firsts[number]
-        away = ids != first
-        key, least = keys[-1], first[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(ids[away]), pa.array(first[away])], ["a", "b"])
+        # The last key may go on in the next batch.
+        last = np.searchsorted(rows[:, 0], rows[-1, 0])
+        if last or held[-1][-1:, 0].tolist() != [rows[0, 0]]:
+            yield lists_of(np.concatenate([*held, rows[:last]]))
+            held = []
+        held.append(rows[last:])
+    yield lists_of(np.concatenate(held))
+
+
+def lists_of(rows: np.ndarray) -> pa.RecordBatch:
+    """(list, id) of the keys in ``rows`` that several ids have."""
+    rows = rows[np.append(True, (rows[1:] != rows[:-1]).any(1))] if len(rows) else rows
+    keys, ids = rows[:, 0], rows[:, 1]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
+    size = np.diff(np.append(first, len(keys)))
+    name = mix(np.add.reduceat(mix(ids.view(np.uint64)), first) + size.astype(np.uint64)) if len(first) else first
+    shared = np.repeat(size > 1, size)
+    return pa.RecordBatch.from_arrays([pa.array(np.repeat(name, size)[shared].view(np.int64)), pa.array(ids[shared])],
+                                      ["list", "id"])
 
 
 def exact_links(groups: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between rows (component, one, two, id, line) whose full sets are similar."""
+    """Links between rows (list, one, two, id, line) whose full sets are similar."""
     for tables in together(runs(groups, 3)):
         table = pa.concat_tables(tables)
         ids = table.column("id").to_numpy()
@@ -183,29 +205,22 @@ def together(tables: Iterable[pa.Table]) -> Iterator[list[pa.Table]]:
 
 def similar_lines(docs: DataFrame) -> DataFrame:
     """(id, component) of lines that have near copies; equal lines share an id."""
-    near = (docs.select("text").mapInArrow(band_keys, "key bigint, id bigint")
-            .repartition("key").sortWithinPartitions("key", "id").mapInArrow(meeting, LINKS))
-    candidates = components(near)
-    members = candidates.unionByName(candidates.select(F.col("component").alias("id"), "component").distinct())
-    among = maybe_among(id_filter(members.select("id")))
+    lists = stored(docs.select("text").mapInArrow(band_keys, "key bigint, id bigint")
+                   .repartition("key").sortWithinPartitions("key", "id")
+                   .mapInArrow(meeting, "list bigint, id bigint").distinct(), "lists")
+    among = maybe_among(id_filter(lists.select("id").distinct()))
     texts = (docs.select("text").mapInArrow(identified, "id bigint, line string").where(among(F.col("id")))
              .groupBy("id").agg(F.min("line").alias("line")))
-    found = stored(texts.join(members, "id"), "lines")
-    sizes = found.groupBy("component").agg(F.ceil(F.sum(F.char_length("line")) / GROUP_CHARS).alias("parts"))
-    dealt = block_pairs(found.join(sizes, "component"), "component", F.col("parts"), F.xxhash64("id"))
-    full = (dealt.select("component", "one", "two", "id", "line")
-            .repartition("component", "one", "two").sortWithinPartitions("component", "one", "two"))
+    found = stored(texts.join(lists, "id"), "lines")
+    sizes = found.groupBy("list").agg(F.ceil(F.sum(F.char_length("line")) / LIST_CHARS).alias("parts"))
+    dealt = block_pairs(found.join(sizes, "list"), "list", F.col("parts"), F.xxhash64("id"))
+    full = (dealt.select("list", "one", "two", "id", "line")
+            .repartition("list", "one", "two").sortWithinPartitions("list", "one", "two"))
     return components(full.mapInArrow(exact_links, LINKS))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_lines, dropped) for every row of ``docs`` (doc_id, text).
-
-    ``dropped`` holds the numbers, from 0, of the lines that go because an equal
-    or similar one came before, in this document or in one with a smaller id.
-    Empty lines stay; null and empty texts are one.  A row without an id keeps all
-    its lines; rows that share an id and text are treated alike.
-    """
+def repeated_by_text(docs: DataFrame) -> DataFrame:
+    """``repeated_lines`` with the hash of the text, by which rows that share an id differ."""
     @F.arrow_udf("array<bigint>")
     def line_ids(texts: pa.Array) -> pa.Array:
         found = []
@@ -214,27 +229,41 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             found.append(pa.ListArray.from_arrays(lines.offsets, pa.array(Lines(lines.flatten()).id)))
         return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int64()))
 
-    numbered = stored(docs.select("doc_id", line_ids("text").alias("ids")), "line-ids")
-    lines = numbered.select("doc_id", F.posexplode("ids").alias("line", "id")).where("id <> 0")
+    numbered = stored(docs.select("doc_id", F.xxhash64("text").alias("hash"), line_ids("text").alias("ids")), "line-ids")
+    lines = numbered.select("doc_id", "hash", F.posexplode("ids").alias("line", "id")).where("id <> 0")
     group = F.coalesce("component", "id").alias("group")
-    placed = lines.join(similar_lines(docs), "id", "left").select(group, F.struct("doc_id", "line").alias("at"))
+    placed = lines.join(similar_lines(docs), "id", "left").select(group, F.struct("doc_id", "hash", "line").alias("at"))
     firsts = placed.groupBy("group").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
-    dropped = (placed.join(firsts, "group").where("at <> first").groupBy(F.col("at.doc_id").alias("owner"))
+    dropped = (placed.join(firsts, "group").where("at <> first")
+               .groupBy(F.col("at.doc_id").alias("owner"), F.col("at.hash").alias("of"))
                .agg(F.array_sort(F.collect_set("at.line")).alias("dropped")))
-    return (numbered.join(dropped, F.col("doc_id") == F.col("owner"), "left")
-            .select("doc_id", F.size("ids").cast("long").alias("n_lines"),
+    return (numbered.join(dropped, (F.col("doc_id") == F.col("owner")) & (F.col("hash") == F.col("of")), "left")
+            .select("doc_id", "hash", F.size("ids").cast("long").alias("n_lines"),
                     F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped")))
 
 
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_lines, dropped) for every row of ``docs`` (doc_id, text).
+
+    ``dropped`` holds the numbers, from 0, of the lines that go because an equal
+    or similar one came before, in this document or in one with a smaller id.
+    Empty lines stay; null and empty texts are one.  A row without an id keeps all
+    its lines; rows that share an id and text are treated alike, and texts that share
+    an id each lose their own lines.  An empty table gives an empty result, and texts
+    of any length are read whole.
+    """
+    return repeated_by_text(docs).drop("hash")
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with texts that have lost their repeated lines."""
-    gone, owner = fresh_name(docs, "gone"), fresh_name(docs, "owner")
-    found = (repeated_lines(docs).where(F.size("dropped") > 0)
-             .groupBy(F.col("doc_id").alias(owner)).agg(F.max("dropped").alias(gone)))
+    gone, owner, of = (fresh_name(docs, name) for name in ("gone", "owner", "of"))
+    found = (repeated_by_text(docs).where(F.size("dropped") > 0)
+             .groupBy(F.col("doc_id").alias(owner), F.col("hash").alias(of)).agg(F.max("dropped").alias(gone)))
     lines = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.col(gone), i))
-    return (docs.join(found, F.col("doc_id") == F.col(owner), "left")
+    return (docs.join(found, (F.col("doc_id") == F.col(owner)) & (F.xxhash64("text") == F.col(of)), "left")
             .withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
-            .drop(gone, owner))
+            .drop(gone, owner, of))
 
 
 def repeated_lines_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,10 +23,13 @@ def by_comparing_all(rows: list[tuple[int, str | None]]) -> dict[int, list[int]]
               for k, line in enumerate(comparable(text)) if line]
     lines = list(dict.fromkeys(line for *_, line in places))
     group = dict(zip(lines, range(len(lines)), strict=True))
+    sets = {line: shingles(line) for line in lines}
     for at, one in enumerate(lines):
+        a = sets[one]
         for other in lines[at + 1:]:
-            a, b = shingles(one), shingles(other)
-            if 100 * len(a & b) >= line_dups.SIMILARITY * len(a | b) and group[one] != group[other]:
+            b = sets[other]
+            # Sets of very different sizes are never similar enough.
+            if 0.7 < len(a) / len(b) < 1.4 and 100 * len(a & b) >= line_dups.SIMILARITY * len(a | b) and group[one] != group[other]:
                 old, new = group[other], group[one]
                 group = {k: new if v == old else v for k, v in group.items()}
     dropped, seen = defaultdict(list), set()
@@ -39,7 +42,7 @@ def by_comparing_all(rows: list[tuple[int, str | None]]) -> dict[int, list[int]]
 
 @pytest.mark.parametrize("block", [4_000_000, 200], ids=["one block", "many blocks"])
 def test_same_lines_as_comparing_all_pairs(spark, monkeypatch, block):
-    monkeypatch.setattr(line_dups, "GROUP_CHARS", block)
+    monkeypatch.setattr(line_dups, "LIST_CHARS", block)
     rng = random.Random(9)
     usual = [" ".join(words(rng, 15)) for _ in range(6)] + ["Menu", "", "é😀"]
 
@@ -64,3 +67,19 @@ def test_texts_lose_only_repeated_lines(spark):
                                  "doc_id bigint, text string")
     assert {r.doc_id: r.text for r in line_dups.drop_repeated_lines(docs).collect()} == {
         1: "Home | About\n\none", 2: "two\nthree\n", 3: None}
+
+
+def test_texts_that_share_an_id_lose_their_own_lines_only(spark):
+    docs = spark.createDataFrame([(1, "first\nsecond"), (2, "a line of its own"), (2, "first\nthird")],
+                                 "doc_id bigint, text string")
+    assert sorted(r.text for r in line_dups.drop_repeated_lines(docs).collect()) == [
+        "a line of its own", "first\nsecond", "third"]
+
+
+def test_unlike_lines_meet_in_no_large_list(spark, tiny):
+    """Lists hold little more than near copies, and most of those that all pairs have are found."""
+    docs = spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "text")
+    found = {r.doc_id: set(r.dropped) for r in line_dups.repeated_lines(docs).collect()}
+    expected = by_comparing_all([(r.doc_id, r.text) for r in docs.collect()])
+    wanted = sum(map(len, expected.values()))
+    assert wanted and sum(len(found[i] & set(lines)) for i, lines in expected.items()) >= 0.99 * wanted
