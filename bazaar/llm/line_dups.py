@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.corpus import fresh_name, read_corpus
-from bazaar.llm.linking import LINKS, block_pairs, link_sets, runs, stars
+from bazaar.llm.linking import LINKS, block_pairs, link_sets, stars
 from bazaar.llm.membership import id_filter, maybe_among
 from bazaar.llm.words import BLOCK_BYTES, mix
 from bazaar.operators.components import components
@@ -97,12 +97,12 @@ class Lines:
         if not len(filled):
             return np.empty(0, np.int64), np.empty(0, np.int64)
         # An empty bin takes the value of the next filled one of its line, the last ones that of the first.
-        used = np.flatnonzero(np.bincount(filled // BINS, minlength=self.count))
-        at = used[:, None] * BINS + np.arange(BINS)
-        source = np.searchsorted(filled, at)
-        first = np.searchsorted(filled, used * BINS)[:, None]
-        over = np.minimum(source, len(filled) - 1)
-        source = np.where((source < len(filled)) & (filled[over] // BINS == used[:, None]), over, first)
+        source = np.full((self.count, BINS), len(filled), np.int32)
+        source.ravel()[filled] = np.arange(len(filled), dtype=np.int32)
+        source = np.minimum.accumulate(source[:, ::-1], axis=1)[:, ::-1]
+        used = np.flatnonzero(source[:, 0] < len(filled))
+        source = source[used]
+        source = np.where(source < len(filled), source, source[:, :1])
         # Neighbouring bins, which often share a value, are in different bands.
         values = least[source].reshape(len(used), ROWS, BANDS)
         keys = np.zeros((len(used), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
@@ -171,36 +171,61 @@ def lists_of(rows: np.ndarray) -> pa.RecordBatch:
                                       ["list", "id"])
 
 
-def exact_links(groups: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between rows (list, one, two, id, line) whose full sets are similar."""
-    for tables in together(runs(groups, 3)):
-        table = pa.concat_tables(tables)
-        ids = table.column("id").to_numpy()
-        values, first = Lines(table.column("line").combine_chunks()).sets()
-        found, start = [], 0
-        for rows in map(len, tables):
-            own = first[start:start + rows + 1]
-            size = np.diff(own)
+def whole_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows (list, one, two, id, line) of complete lists, about a block of text at once,
+    and where each list starts."""
+    held, size = [], 0
 
-            def similar(i: int, others: np.ndarray, overlap: np.ndarray, size: np.ndarray = size) -> np.ndarray:
-                return 100 * overlap >= SIMILARITY * (size[i] + size[others] - overlap)
+    def starts(table: pa.Table) -> np.ndarray:
+        keys = [table.column(k).to_numpy() for k in range(3)]
+        return np.flatnonzero(np.append(True, np.any([k[1:] != k[:-1] for k in keys], axis=0)))
 
-            found.append(stars(ids[start:start + rows], link_sets(values[own[0]:own[-1]], own - own[0], similar)))
-            start += rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["a", "b"])
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            held.append(batch.slice(at, 1000))
+            size += pc.sum(pc.binary_length(held[-1].column("line"))).as_py()
+            if size < BLOCK_BYTES // 2:
+                continue
+            table = pa.Table.from_batches(held)
+            first = starts(table)
+            if len(first) > 1:
+                yield table.slice(0, first[-1]), first[:-1]
+            # The last list may go on.
+            table = table.slice(first[-1])
+            held, size = table.to_batches(), pc.sum(pc.binary_length(table.column("line"))).as_py() if len(first) > 1 else 0
+    if held:
+        table = pa.Table.from_batches(held)
+        yield table, starts(table)
 
 
-def together(tables: Iterable[pa.Table]) -> Iterator[list[pa.Table]]:
-    """Lists of tables with about a block of text, as small ones are quicker done at once."""
-    held, size = [], 0
-    for table in tables:
-        held.append(table)
-        size += pc.sum(pc.binary_length(table.column("line"))).as_py()
-        if size >= BLOCK_BYTES // 2:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
+def exact_links(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between rows (list, one, two, id, line) whose full sets are similar."""
+    for table, start in whole_lists(rows):
+        ids = table.column("id").to_numpy()
+        values, first = Lines(table.column("line").combine_chunks()).sets()
+        size = np.diff(first)
+        members = np.diff(np.append(start, len(ids)))
+
+        # Most lists are pairs; all of them are compared at once.
+        a = start[members == 2]
+        of = np.full(len(ids), -1)
+        of[a] = of[a + 1] = np.arange(len(a))
+        owner = np.repeat(of, size)
+        mine = owner >= 0
+        order = np.lexsort((values[mine], owner[mine]))
+        value, owner = values[mine][order], owner[mine][order]
+        overlap = np.bincount(owner[1:][(value[1:] == value[:-1]) & (owner[1:] == owner[:-1])], minlength=len(a))
+        a = a[100 * overlap >= SIMILARITY * (size[a] + size[a + 1] - overlap)]
+        found = [(np.maximum(ids[a], ids[a + 1]), np.minimum(ids[a], ids[a + 1]))]
+
+        for low, n in zip(start[members > 2], members[members > 2], strict=True):
+            own, many = first[low:low + n + 1], size[low:low + n]
+
+            def similar(i: int, others: np.ndarray, overlap: np.ndarray, many: np.ndarray = many) -> np.ndarray:
+                return 100 * overlap >= SIMILARITY * (many[i] + many[others] - overlap)
+
+            found.append(stars(ids[low:low + n], link_sets(values[own[0]:own[-1]], own - own[0], similar)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["a", "b"])
 
 
 def similar_lines(docs: DataFrame) -> DataFrame:
