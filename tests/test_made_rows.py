@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.jsonprops import is_json_object
 from bazaar.functions.jsontext import object_pairs
-from bazaar.plans import commerce, customers
+from bazaar.plans import behaviour, commerce, customers
+from bazaar.plans.discovery import search_term_corrections
 from bazaar.sources.schemas import ddl_of
 from tests.oracle import assert_same
 
@@ -84,3 +86,50 @@ def test_accounts_linked_through_others_and_public_devices(spark, tmp_path):
     found = customers.account_identity_groups(spark, str(tmp_path))
     assert sorted(tuple(r) for r in found.collect()) == [(i, 1, 4) for i in (1, 2, 3, 4)]
     assert_same(found, str(tmp_path), customers.ACCOUNT_IDENTITY_GROUPS_SQL)
+
+
+def test_touching_sessions_do_not_overlap(spark, tmp_path):
+    """Devices 1 and 2 take turns to the minute; 3 and 4 are in use while 1 is."""
+    used = [(1, 0), (1, 10), (2, 40), (2, 65), (3, 95), (1, 100), (4, 110), (3, 130)]
+    write(spark, tmp_path, "activity", [
+        {"event_id": n, "account_id": 7, "received_ts": T0, "event_type": "view", "event_ts": T0 + dt.timedelta(minutes=m)}
+        for n, (_, m) in enumerate(used)])
+    for last, peak, start in ((4, 1, 0), (5, 1, 0), (6, 2, 100), (8, 3, 110)):
+        write(spark, tmp_path, "activity_devices", [{"event_id": n, "device_id": d} for n, (d, _) in enumerate(used[:last])])
+        found = behaviour.concurrent_devices_per_account(spark, str(tmp_path)).collect()
+        assert [(r.n_devices, r.peak_devices) for r in found] == [(len({d for d, _ in used[:last]}), peak)]
+        assert found[0].peak_start.replace(tzinfo=None) == (T0 + dt.timedelta(minutes=start)).replace(tzinfo=None)
+
+
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_corrections_equal_comparing_all_terms(spark, tmp_path):
+    """Made-up terms of few letters, so that many are near each other."""
+    rng = random.Random(6)
+    words = ["".join(rng.choice("abé😀 ") for _ in range(rng.randrange(1, 9))).strip() for _ in range(150)]
+    words += [w + rng.choice("ab") + "shoes" for w in words[:60]] + ["x" * 300, "x" * 299 + "y", "x" * 298 + "yz", ""]
+    searches = [(rng.choice(words), rng.choice([0, 0, 0, 0, 3, None, "5"])) for _ in range(400)] + [("x" * 300, 0), ("x" * 299 + "y", 1)]
+    write(spark, tmp_path, "activity", [
+        {"event_id": n, "received_ts": T0, "event_type": "Search ", "props": json.dumps({"q": f" {q.upper()}", "results": r})}
+        for n, (q, r) in enumerate(searches)] * 2)
+    by_term = {}
+    for q, r in searches:
+        if term := " ".join(q.split()):
+            by_term.setdefault(term, []).append(r)
+    works = {t: len(r) for t, r in by_term.items() if 3 in r or 1 in r}
+    expected = set()
+    for term, results in by_term.items():
+        if term not in works and 0 in results:
+            near = [(d, -n, w) for w, n in works.items() if (d := distance(term, w)) <= (2 if len(term) >= 6 else 1)]
+            d, n, w = min(near, default=(None, None, None))
+            expected.add((term, len(results), w, d, n and -n))
+    found = search_term_corrections(spark, str(tmp_path)).collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+    assert sum(r.distance == 2 for r in found) > 3 < sum(r.distance is None for r in found)
