@@ -13,7 +13,7 @@ from tests.oracle import assert_same
 MODULES = ["bazaar.plans.star", "bazaar.plans.commerce", "bazaar.plans.activity", "bazaar.plans.customers",
            "bazaar.plans.catalog", "bazaar.plans.quality", "bazaar.plans.exchange",
            "bazaar.plans.fulfilment", "bazaar.plans.discovery", "bazaar.plans.privacy",
-           "bazaar.plans.behaviour"]
+           "bazaar.plans.behaviour", "bazaar.plans.forecast"]
 
 
 def _cases():
