@@ -39,7 +39,7 @@ def _reports():
 
 
 def _stream_jobs():
-    for mod_name in ("jobs", "windows"):
+    for mod_name in ("jobs", "windows", "event_table", "market_sales"):
         module = importlib.import_module(f"bazaar.streaming.{mod_name}")
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:

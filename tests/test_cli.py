@@ -26,7 +26,7 @@ def test_stream_mode_runs_a_job(spark):
     from bazaar.sources.schemas import ddl_of
     import datetime as dt
 
-    assert "jobs.dedup_events" in dict(_stream_jobs())
+    assert {"jobs.dedup_events", "event_table.ingest_events", "market_sales.follow_sales"} <= set(dict(_stream_jobs()))
     root = tempfile.mkdtemp(prefix="cli-stream-")
     landing, out, ckpt = (os.path.join(root, n) for n in ("landing", "out", "ckpt"))
     t0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
