@@ -97,8 +97,12 @@ def terms() -> list[tuple[str, str]]:
 
 
 def known_texts() -> list[tuple[str, str]]:
-    """(license, text) of every text above and in the data files."""
+    """(license, text) of every text above and in the data files.
+
+    A name of one word is no notice by itself: MIT is also a university, and a German word.
+    """
     notices = [(license, notice.format(article + name)) for license, names in NAMES.items()
-               for name in names for notice in NOTICES for article in ("", "the ")]
+               for name in names for notice in NOTICES for article in ("", "the ")
+               if notice != "{}" or not name.isalpha()]
     headers = [(license, text) for license, texts in HEADERS.items() for text in texts]
     return notices + headers + list(FULL_TEXTS.items()) + terms()

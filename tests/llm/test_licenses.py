@@ -18,6 +18,8 @@ FOUND = {
     "def f(): pass\n" + FULL_TEXTS["ISC"] + "def g(): pass": ["ISC"],
     FULL_TEXTS["MIT"][:-40]: [],
     "The MIT License is short.": [],
+    "Universities:\nStanford\nMIT\nOxford\n\nISC\n\nUngte da.\nMit.": [],
+    "SPDX-License-Identifier: MIT\nLicense: ISC\nGPL-3.0": ["GPL-3.0", "ISC", "MIT"],
     "Copyright law is old": [],
     "": [],
     " \n ": [],
