@@ -259,6 +259,30 @@ def session_numbers(df: DataFrame, keys, ts: str, gap_seconds: int,
     return rows.join(numbered, ["_sk", "_bucket"], "left").drop("_sk", "_bucket")
 
 
+def _earlier_maxima(keyed: DataFrame, order: str, values: dict[str, Column], chunk: Column) -> DataFrame:
+    """One row per key struct and distinct ``order``, with the greatest of each value
+    over the key's rows whose ``order`` is strictly smaller (null when there is none)."""
+    inst = keyed.groupBy(_PK, order).agg(*[F.max(v).alias(f"_m_{n}") for n, v in values.items()]).withColumn(_CHUNK, chunk)
+    w = Window.partitionBy(_PK, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inst = inst.withColumns({f"_local_{n}": F.max(f"_m_{n}").over(w) for n in values})
+    per_chunk = inst.groupBy(_PK, _CHUNK).agg(*[F.max(f"_m_{n}").alias(f"_cm_{n}") for n in values])
+    wc = Window.partitionBy(_PK).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    per_chunk = per_chunk.select(_PK, _CHUNK, *[F.max(f"_cm_{n}").over(wc).alias(f"_prior_{n}") for n in values])
+    return _join_back(inst, per_chunk).select(
+        _PK, order, *[F.greatest(f"_local_{n}", f"_prior_{n}").alias(n) for n in values])
+
+
+def maxima_before(df: DataFrame, keys, order: str, values: dict[str, Column], chunk: Column) -> DataFrame:
+    """One row per key and distinct ``order``: the greatest of each of ``values`` over
+    the key's rows whose ``order`` is strictly smaller (null when there is none).
+
+    Works like ``max_before`` without going back to the rows.
+    """
+    keys = _as_cols(keys)
+    found = _earlier_maxima(_with_key(df, keys), order, values, chunk)
+    return found.select(*[F.col(_PK)[k].alias(k) for k in keys], order, *values)
+
+
 def max_before(df: DataFrame, order: str, value: str, chunk: Column, name: str,
                keys=None) -> DataFrame:
     """Add ``name``: the greatest ``value`` over rows of the same key whose
@@ -269,15 +293,7 @@ def max_before(df: DataFrame, order: str, value: str, chunk: Column, name: str,
     inside each chunk of instants plus the maxima of earlier chunks, so no
     task sorts a whole key.  ``chunk`` must be non-decreasing in ``order``.
     """
-    keys = _as_cols(keys) if keys else []
-    base = _with_key(df, keys)
-    inst = base.groupBy(_PK, order).agg(F.max(value).alias("_m")).withColumn(_CHUNK, chunk)
-    w = Window.partitionBy(_PK, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    inst = inst.withColumn("_local", F.max("_m").over(w))
-    per_chunk = inst.groupBy(_PK, _CHUNK).agg(F.max("_m").alias("_cm"))
-    wc = Window.partitionBy(_PK).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    per_chunk = per_chunk.select(_PK, _CHUNK, F.max("_cm").over(wc).alias("_prior"))
-    inst = _join_back(inst, per_chunk).select(
-        F.col(_PK).alias("_ik"), F.col(order).alias("_o"), F.greatest("_local", "_prior").alias(name))
+    base = _with_key(df, _as_cols(keys) if keys else [])
+    inst = _earlier_maxima(base, order, {name: F.col(value)}, chunk).withColumnsRenamed({_PK: "_ik", order: "_o"})
     cond = (base[_PK] == inst["_ik"]) & (base[order] == inst["_o"])
     return base.join(inst, cond, "left").drop("_o", "_ik", _PK)

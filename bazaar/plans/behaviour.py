@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.jsonprops import parse_props, text_field
 from bazaar.functions.text import norm_code
-from bazaar.operators.ordered import running_sums, session_buckets
+from bazaar.operators.ordered import maxima_before, running_sums, session_buckets
+from bazaar.operators.staging import stored
 from bazaar.plans.common import events_once, tables
 
 SESSION_GAP_SECONDS = 30 * 60
 #: A referral counts for purchases so many days later.
 REFERRAL_DAYS = 7
 NO_REFERRAL = "(none)"
+STEP_TYPES = ["view", "search", "click", "add_to_cart"]
+#: Steps count for purchases so many days later.
+PATH_DAYS = 7
+#: Paths are common if purchases of so many of all buyers follow them.
+PATH_SHARE = 0.05
 
 _FIRST_COPIES_SQL = """ev AS (
   SELECT * EXCLUDE (event_type, rn), lower(trim(event_type, E' \\t\\n\\r')) AS type
@@ -125,3 +133,43 @@ SELECT m.currency, COALESCE(s.ref, '(none)') AS ref, COUNT(*)::BIGINT AS n_purch
 FROM b LEFT JOIN s USING (event_id) LEFT JOIN accounts a ON a.account_id = b.account_id
 LEFT JOIN markets m ON m.market_id = a.market_id GROUP BY 1, 2
 """
+
+
+def paths_to_purchase(spark: SparkSession, base_dir: str, min_share: float = PATH_SHARE) -> DataFrame:
+    """The sequences of views, searches, clicks and cart additions, of any length, that
+    purchases of at least ``min_share`` of all buyers follow within seven days.
+
+    Paths grow from the purchase backwards.  Each purchase keeps one time for a path it
+    follows: the latest at which the path can start.  Another step fits in front if
+    the account's last step of its type before that time lies within the seven days.
+    So a purchase is never paired with single steps, and a busy account is no large
+    group.  Only common paths grow on, as no rare one can become common.
+    """
+    events = (events_once(tables(spark, base_dir), "event_ts", "account_id", "event_type")
+              .where("event_ts IS NOT NULL AND account_id IS NOT NULL")
+              .where(F.col("event_type").isin("purchase", *STEP_TYPES))
+              .select("account_id", F.col("event_ts").alias("at"), "event_type"))
+    events = stored(events, "path-events")
+    steps = stored(maxima_before(events, "account_id", "at", {
+        kind: F.when(F.col("event_type") == kind, F.col("at")) for kind in STEP_TYPES},
+        F.date_trunc("day", F.col("at"))), "path-steps")
+    # Purchases of an account at one instant follow the same paths.
+    start = events.where("event_type = 'purchase'").groupBy("account_id", "at").agg(F.count("*").alias("n"))
+    followed = start.select("account_id", F.col("at").alias("bought"), "n", "at", F.lit(None).cast("string").alias("path"))
+    n_buyers = start.select("account_id").distinct().count()
+
+    in_front = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("at")) for kind in STEP_TYPES]))
+    levels = []
+    while not levels or not levels[-1].isEmpty():
+        longer = (followed.join(steps, ["account_id", "at"]).select("account_id", "bought", "n", "path", in_front.alias("s"))
+                  .where(F.col("s.at") >= F.col("bought") - F.expr(f"INTERVAL {PATH_DAYS} DAYS"))
+                  .select("account_id", "bought", "n", "s.at", F.concat_ws(" > ", "s.kind", "path").alias("path")))
+        longer = stored(longer, "paths-followed")
+        share = F.col("n_accounts") / F.lit(n_buyers)
+        common = (longer.groupBy("path", "account_id").agg(F.sum("n").alias("n"))
+                  .groupBy("path").agg(F.count("*").alias("n_accounts"), F.sum("n").alias("n_purchases"))
+                  .select("path", F.lit(len(levels) + 1).alias("n_steps"), "n_accounts", "n_purchases", share.alias("share"))
+                  .where(F.col("share") >= min_share))
+        levels.append(stored(common, "paths-common"))
+        followed = longer.join(levels[-1].select("path"), "path", "left_semi")
+    return reduce(DataFrame.unionByName, levels)
