@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from bazaar.functions.text import norm_code
 from bazaar.functions.timefmt import utc_date
-from bazaar.operators.ordered import running_sums
 from bazaar.plans.exchange import CLEAN_EVENT_DDL, rejection_reason
 from bazaar.sources.schemas import ddl_of
 from bazaar.streaming.source import event_stream, new_events, read_written, run_available, seen_events, write_batch
 
 RUNNING_DDL = "event_id bigint, account_id bigint, received_ts timestamp, " \
               "running_count bigint, running_value double"
-TOTALS_DDL = "account_id bigint, n bigint, value decimal(38,10), batch_id bigint"
-#: Every so many batches the totals of all accounts are written anew, so that a
-#: batch never reads the totals of more batches than that.
-TOTALS_EVERY = 50
 
 
 def replay_events(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
@@ -60,48 +60,53 @@ def ingest_stream(spark: SparkSession, landing_dir: str, clean_dir: str, quarant
     return quarantine, clean
 
 
-def number_purchases(events: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write the running purchases of one batch of first copies, and the accounts' totals after it."""
-    spark = events.sparkSession
-    buys = events.where((norm_code("event_type") == "purchase") & F.col("account_id").isNotNull()).select(
-        "event_id", "account_id", "received_ts",
-        F.coalesce(F.col("value").cast("decimal(38,10)"), F.lit(0)).alias("value")).persist()
-    try:
-        complete = max(0, batch_id - 1) // TOTALS_EVERY * TOTALS_EVERY
-        before = (read_written(spark, f"{out_dir}/totals", TOTALS_DDL)
-                  .where(F.col("batch_id").between(complete, batch_id - 1))
-                  .groupBy("account_id").agg(F.sum("n").alias("n"), F.sum("value").alias("value")))
-        running = running_sums(buys, "account_id", ["received_ts", "event_id"], F.date_trunc("hour", "received_ts"),
-                               {"own_n": F.lit(1), "own_value": F.col("value")}).drop("value")
-        write_batch(running.join(before, "account_id", "left").select(
-            "event_id", "account_id", "received_ts",
-            (F.col("own_n") + F.coalesce("n", F.lit(0))).cast("bigint").alias("running_count"),
-            (F.col("own_value") + F.coalesce("value", F.lit(0))).cast("double").alias("running_value")),
-            f"{out_dir}/purchases", batch_id)
-        totals = buys.groupBy("account_id").agg(F.count("*").alias("n"), F.sum("value").alias("value"))
-        if batch_id % TOTALS_EVERY == 0:
-            totals = totals.unionByName(before).groupBy("account_id").agg(
-                F.sum("n").alias("n"), F.sum("value").alias("value"))
-        write_batch(totals.select("account_id", "n", F.col("value").cast("decimal(38,10)").alias("value")),
-                    f"{out_dir}/totals", batch_id)
-    finally:
-        buys.unpersist()
+class PurchaseCounter(StatefulProcessor):
+    """Numbers the purchases of one account and adds up their value, over all batches.
+
+    Spark keeps the account's count, value and purchase ids in its state store.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", "n bigint, value decimal(38,10)")
+        self.seen = handle.getMapState("seen", "event_id bigint", "n bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        n, value = self.total.get() or (0, Decimal(0))
+        found = []
+        new = pd.concat(rows).sort_values(["received_ts", "event_id"]).drop_duplicates("event_id")
+        for row in new.itertuples():
+            if not self.seen.containsKey((row.event_id,)):
+                n, value = n + 1, value + row.value
+                self.seen.updateValue((row.event_id,), (n,))
+                found.append((row.event_id, key[0], row.received_ts, n, float(value)))
+        if found:
+            self.total.update((n, value))
+            yield pd.DataFrame(found, columns=["event_id", "account_id", "received_ts", "running_count", "running_value"])
 
 
 def running_purchases(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                       every: str | None = None, files_per_batch: int | None = None):
     """Running purchase count and value per account, in received order, over the
-    first copies of the landing feed."""
+    first copies of the landing feed.
 
-    def handle(seen: DataFrame, batch_id: int) -> None:
-        number_purchases(new_events(seen), out_dir, batch_id)
+    Copies of an event have the same type and account, so only purchases, and of
+    these only the ids, stay in the state store.
+    """
+    buys = (event_stream(spark, landing_dir, files_per_batch)
+            .where((norm_code("event_type") == "purchase") & F.col("account_id").isNotNull())
+            .select("event_id", "account_id", "received_ts",
+                    F.coalesce(F.col("value").cast("decimal(38,10)"), F.lit(0)).cast("decimal(38,10)").alias("value")))
+    running = buys.groupBy("account_id").transformWithStateInPandas(
+        PurchaseCounter(), outputStructType=RUNNING_DDL, outputMode="Update", timeMode="None")
 
-    stream = seen_events(event_stream(spark, landing_dir, files_per_batch))
-    return run_available(stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint_dir, every=every)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out_dir, batch_id)
+
+    return run_available(running.writeStream.outputMode("update").foreachBatch(handle), checkpoint_dir, every=every)
 
 
 def read_running(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_written(spark, f"{out_dir}/purchases", RUNNING_DDL + ", batch_id bigint").drop("batch_id")
+    return read_written(spark, out_dir, RUNNING_DDL + ", batch_id bigint").drop("batch_id")
 
 
 def read_events(spark: SparkSession, sink_dir: str) -> DataFrame:

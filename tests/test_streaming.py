@@ -81,8 +81,7 @@ def test_running_purchases_follow_received_order(spark):
     assert got == [(2, 1, 10.0), (8, 2, 15.0)]
 
 
-def test_totals_written_anew_keep_the_running_count(spark, monkeypatch):
-    monkeypatch.setattr(jobs, "TOTALS_EVERY", 2)
+def test_running_count_goes_on_over_restarts(spark):
     landing, out, ckpt = _dirs()
     for i in range(6):
         _land(spark, landing, [_ev(i, i, i, 7, "purchase", 1.5), _ev(0, 0, i, 7, "purchase", 1.5)])
