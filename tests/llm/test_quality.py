@@ -49,9 +49,22 @@ def test_without_trusted_documents_all_have_the_prior(docs):
     assert {r[0] for r in docs.select(quality_score(model)).distinct().collect()} == {0.5}
 
 
-def test_risk_of_positive_and_unlabelled_rows_finds_the_border():
+@pytest.mark.parametrize("rows", [400, 10_000])
+def test_risk_of_positive_and_unlabelled_rows_finds_the_border(spark, rows):
+    """With a small sample, too, as the passes over all rows correct it."""
     rng = np.random.default_rng(1)
-    good, bad = rng.normal(1.5, 1, (4000, 3)), rng.normal(-1.5, 1, (4000, 3))
+    good, bad = (rng.normal(at, 1, (4000, 3)).astype(np.float32) for at in (1.5, -1.5))
     mixed = np.concatenate([good[:1500], bad[:3500]])
-    model = fit(good[1500:].astype(np.float32), mixed.astype(np.float32), prior=0.3)
+    vectors = spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(mixed)], "doc_id bigint, x binary")
+    model = fit(good[1500:], vectors, 0.3, rows)
+    assert np.allclose(model.mean, mixed.mean(axis=0), atol=1e-4) and np.allclose(model.spread, mixed.std(axis=0) + 0.01, atol=1e-3)
     assert (model.score(good[:1500]) > 0.5).mean() > 0.95 and (model.score(bad) < 0.5).mean() > 0.95
+
+
+def test_passes_over_all_rows_lead_to_the_fit_on_all_rows(spark):
+    rng = np.random.default_rng(2)
+    good, bad = (rng.normal(at, 1, (3000, 3)).astype(np.float32) for at in (0.7, -0.7))
+    vectors = spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(np.concatenate([good, bad]))],
+                                    "doc_id bigint, x binary").cache()
+    whole, sampled = (fit(good, vectors, 0.5, rows) for rows in (6000, 300))
+    assert np.allclose(np.append(whole.weights, whole.bias), np.append(sampled.weights, sampled.bias), atol=0.1)
