@@ -11,8 +11,6 @@ from bazaar.plans.common import lines_once, purchases_once, tables
 
 FIRST_DAY = "2026-03-22"
 DAYS = 14
-#: A buyer's recent purchases are those of so many days.
-RECENT_DAYS = 28
 #: Two-week periods to learn the chance of buying again from.
 PERIODS = 3
 #: Every group of buyers counts as if it had so many more with the average chance.
@@ -73,9 +71,9 @@ def repeat_purchase_forecast(spark: SparkSession, base_dir: str, first_day: str
     """For everyone who bought before ``first_day``: the chance of buying again within
     two weeks from then on, and whether they did.
 
-    Buyers with as many purchases in the last four weeks, and as many weeks since the
-    last one, are one group.  Its chance is how often such buyers bought again in the
-    three two-week periods before ``first_day``, drawn towards the average of all.
+    Buyers who bought about as often so far are one group.  Its chance is how often such
+    buyers bought again in the three two-week periods before ``first_day``, drawn
+    towards the average of all.
     """
     placed = purchases_once(tables(spark, base_dir).purchases.select("purchase_id", "account_id", "placed_ts"))
     back = F.explode(F.sequence(F.lit(0), F.lit(PERIODS))).alias("back")
@@ -83,14 +81,15 @@ def repeat_purchase_forecast(spark: SparkSession, base_dir: str, first_day: str
     days = (F.unix_micros("placed_ts") - F.unix_micros(start)) / F.lit(86_400_000_000)  # after the period's start
     known = (placed.select("account_id", "placed_ts", back).select("account_id", "back", days.alias("days"))
              .groupBy("account_id", "back").agg(
-                 F.max(F.when(F.col("days") < 0, F.col("days"))).alias("last"),
-                 F.count_if((F.col("days") < 0) & (F.col("days") >= -RECENT_DAYS)).alias("recent"),
+                 F.count_if(F.col("days") < 0).alias("n"),
                  F.coalesce(F.max((F.col("days") >= 0) & (F.col("days") < DAYS)), F.lit(False)).alias("bought"))
-             .where("last IS NOT NULL")
-             .select("account_id", "back", "bought", F.least(F.floor(-F.col("last") / 7), F.lit(RECENT_DAYS // 7)).alias("weeks"),
-                     F.floor(F.log2(F.col("recent") + F.lit(1))).alias("often")))
-    past = known.where("back > 0").groupBy("weeks", "often").agg(
-        F.count("*").alias("n"), F.count_if("bought").alias("again"))
+             .where("n > 0"))
+    # The first purchase of all starts the time in which everybody's are counted.
+    begin = F.unix_micros(placed.select(F.min("placed_ts")).scalar())
+    observed = (F.unix_micros(start) - begin) / F.lit(86_400_000_000)
+    # Two groups for each doubling of the purchases a day.
+    known = known.select("account_id", "back", "bought", F.floor(2 * F.log2(F.col("n") / observed)).alias("often"))
+    past = known.where("back > 0").groupBy("often").agg(F.count("*").alias("n"), F.count_if("bought").alias("again"))
     average = past.select(F.coalesce(F.sum("again") / F.sum("n"), F.lit(0.5))).scalar()
     chance = (F.coalesce("again", F.lit(0)) + F.lit(PRIOR_BUYERS) * average) / (F.coalesce("n", F.lit(0)) + F.lit(PRIOR_BUYERS))
-    return known.where("back = 0").join(past, ["weeks", "often"], "left").select("account_id", chance.alias("chance"), "bought")
+    return known.where("back = 0").join(past, "often", "left").select("account_id", chance.alias("chance"), "bought")
