@@ -6,7 +6,7 @@ with the fraction as probability.  The draw is a hash of the document's id and
 a seed, so every rerun, on any cluster, takes the same copies.
 
 A few very long documents would pull independent draws far from the target, so
-the draw's threshold starts as the fraction and is then moved to where the
+the draw's threshold is not the fraction itself but the place near it where the
 drawn documents' words, summed in hash order, come nearest to what is missing.
 """
 
