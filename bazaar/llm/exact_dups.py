@@ -26,6 +26,10 @@ from bazaar.streaming.source import STATE_SETTINGS, settings
 INDEX = ("digest string, keeper struct<doc_id: bigint, file: string, row: bigint>, "
          "group_size bigint, batch bigint")
 
+#: Equal texts that one task takes at least, and groups that can be dealt to several tasks.
+ROWS_TOGETHER = 10_000
+LARGE_GROUPS = 10_000
+
 
 def normalized(text: str | Column) -> Column:
     """The text as it is compared: A-Z as a-z, all else as it is, null as empty."""
@@ -70,6 +74,20 @@ def read_index(spark: SparkSession, index: str) -> DataFrame:
     return rows.groupBy("digest").agg(last).select("digest", "last.keeper", "last.group_size")
 
 
+def with_entries(own: DataFrame, entries: DataFrame, n_rows: int) -> DataFrame:
+    """Join documents with the entry of their digest.
+
+    Digests that very many documents share are dealt to several tasks.  Fewer than
+    ``LARGE_GROUPS`` can have that many, so their list is small enough to broadcast.
+    """
+    most = max(ROWS_TOGETHER, n_rows // LARGE_GROUPS + 1)
+    parts = F.ceil(F.col("group.group_size") / most)
+    large = F.broadcast(entries.where(parts > 1).select("digest", parts.alias("parts")))
+    part = F.coalesce(F.pmod(F.xxhash64("at"), F.col("parts")), F.lit(0)).cast("long").alias("part")
+    dealt = entries.select("*", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+    return own.join(large, "digest", "left").select(*own.columns, part).join(dealt, ["digest", "part"]).drop("part")
+
+
 def with_groups(docs: DataFrame, name: str, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """``docs`` with one more column ``name``, a struct of
 
@@ -101,7 +119,7 @@ def with_groups(docs: DataFrame, name: str, digest: Callable[[Column], Column] =
     differing = texts.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest").cache()
     group = F.struct("keeper", "group_size").alias("group")
     own = rows.select("document", "digest", located(rows).alias("at"))
-    result = own.join(seen.select("digest", group), "digest")
+    result = with_entries(own, seen.select("digest", group), rows.count())
     if not differing.isEmpty():
         split = own.join(differing, "digest", "left_semi").withColumn("text", normalized("document.text"))
         result = result.join(differing, "digest", "left_anti").unionByName(
