@@ -27,7 +27,7 @@ INDEX = ("digest string, keeper struct<doc_id: bigint, file: string, row: bigint
          "group_size bigint, batch bigint")
 
 #: Equal texts that one task takes at least, and groups that can be dealt to several tasks.
-ROWS_TOGETHER = 10_000
+ROWS_TOGETHER = 1_000
 LARGE_GROUPS = 10_000
 
 
@@ -112,14 +112,14 @@ def with_groups(docs: DataFrame, name: str, digest: Callable[[Column], Column] =
 
     # Full texts of digests that occur again.  Copies meet in the partial
     # aggregation, so a group of any size moves a few texts at most.
-    again = seen.where("group_size > 1").select("digest")
-    texts = (rows.select("digest", located(rows).alias("at"), normalized("document.text").alias("text"))
-             .join(again, "digest", "left_semi").groupBy("digest", "text")
+    n_rows, group = rows.count(), F.struct("keeper", "group_size").alias("group")
+    again = seen.where("group_size > 1").select("digest", group)
+    texts = (with_entries(rows.select("digest", located(rows).alias("at"), normalized("document.text").alias("text")),
+                          again, n_rows).groupBy("digest", "text")
              .agg(F.max("at").alias("keeper"), F.count("*").alias("group_size")))
     differing = texts.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest").cache()
-    group = F.struct("keeper", "group_size").alias("group")
     own = rows.select("document", "digest", located(rows).alias("at"))
-    result = with_entries(own, seen.select("digest", group), rows.count())
+    result = with_entries(own, seen.select("digest", group), n_rows)
     if not differing.isEmpty():
         split = own.join(differing, "digest", "left_semi").withColumn("text", normalized("document.text"))
         result = result.join(differing, "digest", "left_anti").unionByName(

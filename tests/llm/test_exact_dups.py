@@ -22,7 +22,7 @@ def groups(rows):
 
 @pytest.mark.parametrize("digest", [exact_dups.sha256, lambda text: F.left(exact_dups.sha256(text), F.lit(1))],
                          ids=["digest", "digest with many collisions"])
-@pytest.mark.parametrize("together", [1, 10_000], ids=["large groups", "small groups"])
+@pytest.mark.parametrize("together", [1, 1_000], ids=["large groups", "small groups"])
 def test_same_groups_as_comparing_all_texts(odd_docs, monkeypatch, digest, together):
     monkeypatch.setattr(exact_dups, "ROWS_TOGETHER", together)
     rows = exact_dups.with_groups(odd_docs, "found", digest).collect()
