@@ -29,6 +29,8 @@ INDEX = ("digest string, keeper struct<doc_id: bigint, file: string, row: bigint
 #: Equal texts that one task takes at least, and groups that can be dealt to several tasks.
 ROWS_TOGETHER = 1_000
 LARGE_GROUPS = 10_000
+#: Marks that digests are reduced to; a list of them always fits into memory.
+MARKS = 1 << 22
 
 
 def normalized(text: str | Column) -> Column:
@@ -88,6 +90,16 @@ def with_entries(own: DataFrame, entries: DataFrame, n_rows: int) -> DataFrame:
     return own.join(large, "digest", "left").select(*own.columns, part).join(dealt, ["digest", "part"]).drop("part")
 
 
+def with_marks_of(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``rows`` whose digest may be among ``entries``, and few others.
+
+    Only marks of the digests are sent around, so the other rows are not moved.
+    """
+    mark = F.pmod(F.xxhash64("digest"), F.lit(MARKS)).alias("mark")
+    marks = F.broadcast(entries.select(mark).distinct())
+    return rows.select("*", mark).join(marks, "mark", "left_semi").drop("mark")
+
+
 def with_groups(docs: DataFrame, name: str, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """``docs`` with one more column ``name``, a struct of
 
@@ -114,8 +126,8 @@ def with_groups(docs: DataFrame, name: str, digest: Callable[[Column], Column] =
     # aggregation, so a group of any size moves a few texts at most.
     n_rows, group = rows.count(), F.struct("keeper", "group_size").alias("group")
     again = seen.where("group_size > 1").select("digest", group)
-    texts = (with_entries(rows.select("digest", located(rows).alias("at"), normalized("document.text").alias("text")),
-                          again, n_rows).groupBy("digest", "text")
+    repeated = with_marks_of(rows.select("digest", located(rows).alias("at"), F.col("document.text").alias("text")), again)
+    texts = (with_entries(repeated.withColumn("text", normalized("text")), again, n_rows).groupBy("digest", "text")
              .agg(F.max("at").alias("keeper"), F.count("*").alias("group_size")))
     differing = texts.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest").cache()
     own = rows.select("document", "digest", located(rows).alias("at"))

@@ -52,3 +52,10 @@ def test_later_deliveries_meet_earlier_ones(spark):
         exact_dups.follow(spark, f"{folder}/in", f"{folder}/index", f"{folder}/checkpoint")
     seen = {r.digest: (r.keeper.doc_id, r.group_size) for r in exact_dups.read_index(spark, f"{folder}/index").collect()}
     assert seen == {"a": (5, 3), "b": (2, 1), "c": (4, 1)}
+
+
+def test_texts_that_occur_once_are_not_moved(spark):
+    rows = spark.range(5000).selectExpr("sha2(cast(id AS string), 256) AS digest", "id")
+    moved = exact_dups.with_marks_of(rows, rows.where("id < 50"))
+    assert 50 <= moved.count() < 60
+    assert moved.where("id < 50").count() == 50
