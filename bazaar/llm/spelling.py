@@ -37,6 +37,8 @@ GROUPS = ("e", "a", "t", "n", "i", "o", "r", "s", "h", "l", "d", "cmu", "fgwyp")
 #: Words of one subtree, and pairs from which on a search goes further down.
 SUBTREE = 60_000
 FEW_PAIRS = 500
+#: Pairs that a task compares at once; each takes a few hundred bytes meanwhile.
+PAIRS_TOGETHER = 100_000
 
 #: Distinct words that a task holds before it hands their counts on, and characters read at once.
 _HELD_WORDS = 500_000
@@ -145,7 +147,7 @@ def search(tree: Words, asked: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]
     while stack:
         low, high, level, words, spent = stack.pop()
         if (high - low) * len(words) <= FEW_PAIRS or level == counts.shape[1]:
-            rows = max(1, 1_000_000 // (high - low))
+            rows = max(1, PAIRS_TOGETHER // (high - low))
             for at in range(0, len(words), rows):
                 part = words[at:at + rows]
                 yield np.repeat(part, high - low), np.tile(order[low:high], len(part))
@@ -190,7 +192,7 @@ def near_words(subtrees: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pair in search(tree, asked):
             held.append(pair)
             size += len(pair[0])
-            if size >= 500_000:
+            if size >= PAIRS_TOGETHER:
                 yield verified(held)
                 held, size = [], 0
         if held:

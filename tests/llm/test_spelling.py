@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from bazaar.llm import spelling
@@ -60,3 +63,16 @@ def test_odd_rows_and_empty_table(spark, odd_docs, no_docs):
     assert {tuple(r) for r in spelling.spelling_variants(odd_docs).collect()} == plain_variants(
         [r.text for r in odd_docs.collect()])
     assert spelling.spelling_variants(no_docs).collect() == []
+
+
+def test_memory_of_a_large_subtree():
+    """1,200 words with the same letters are 1.4 million pairs, compared a few at a time."""
+    words = ["".join(p) for p in itertools.islice(itertools.permutations("abcdefgh"), 1200)]
+    rows = pa.table({"subtree": ["1"] * 2400, "asked": [False] * 1200 + [True] * 1200, "word": words * 2, "n": [3] * 2400})
+    tracemalloc.start()
+    try:
+        for _ in spelling.near_words(rows.to_batches()):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    finally:
+        tracemalloc.stop()
