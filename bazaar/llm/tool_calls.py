@@ -4,8 +4,7 @@ Calls and results meet in a hash join on conversation and call id.  A call may
 take an earlier result as an argument, written ``{"$result": "<call id>"}``; its
 step is then one more than the last step it waits for.  Sorting a conversation
 by step, turn and id puts every call after those that it needs.  The steps come
-from rounds of joins, as many as the longest chain of references, so that no
-conversation has to fit into one task.
+from rounds of joins, so that no conversation has to fit into one task.
 
 Arguments are checked against the tool's JSON schema, and every call is written
 as canonical JSON: sorted keys, no white space, one spelling for each number.
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from bazaar.operators.staging import stored
+from bazaar.session import work_dir
 
 REFERENCE = "$result"
 KEY = ["conv_id", "call_id"]
@@ -135,23 +135,52 @@ def record(ids: pa.Array, names: pa.Array, arguments: pa.Array, results: pa.Arra
                     pa.string())
 
 
+def _further(rows: DataFrame, ways: DataFrame) -> DataFrame:
+    """``rows`` (conv_id, call_id, needed, far) with the needed call replaced by where its way leads."""
+    ways = ways.select("conv_id", F.col("call_id").alias("needed"), F.col("needed").alias("next"), F.col("far").alias("more"))
+    return rows.join(ways, ["conv_id", "needed"], "left").select(
+        *KEY, F.coalesce("next", "needed").alias("needed"), (F.col("far") + F.coalesce("more", F.lit(0))).alias("far"))
+
+
 def steps(needs: DataFrame) -> DataFrame:
     """(conv_id, call_id, step) of every call in ``needs`` (conv_id, call_id, needed).
 
     A call that needs itself, directly or through others, or that waits for such
     a call, has no step.
+
+    Calls that need one other call form chains.  Every round doubles the length of the
+    way that is known, so a few rounds reach the end of any chain.  Only calls that
+    need several others are then placed one after the other.
     """
-    waiting = stored(needs.distinct(), "waiting")
-    needed = F.col("needed").alias("call_id")
-    placed = stored(waiting.select("conv_id", needed).distinct().join(waiting, KEY, "left_anti"), "placed")
-    found, step = placed.withColumn("step", F.lit(0)).limit(0), 0
-    while not placed.isEmpty():
-        step += 1
-        left = stored(waiting.join(placed.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"], "left_anti")
-                      .select(waiting.columns), "waiting")
-        placed = stored(waiting.select(KEY).distinct().join(left, KEY, "left_anti"), "placed")
-        found, waiting = found.unionByName(placed.withColumn("step", F.lit(step))), left
-    return found.unionByName(waiting.select(*KEY, F.lit(None).cast("int").alias("step")).distinct())
+    spark, needs = needs.sparkSession, stored(needs.distinct(), "needs")
+    single = needs.groupBy(KEY).agg(F.count("*").alias("n"), F.min("needed").alias("needed")).where("n = 1")
+    ways = stored(single.select(*KEY, "needed", F.lit(1).alias("far")), "ways")
+    longest = ways.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    for _ in range(longest.bit_length()):
+        ways = stored(_further(ways, ways), "ways")
+
+    several = needs.join(ways.select(KEY), KEY, "left_anti").withColumn("far", F.lit(1))
+    waiting = stored(_further(several, ways).withColumn("at", F.lit(None).cast("int")), "waiting")
+    ends = ways.select("conv_id", "needed").unionByName(waiting.select("conv_id", "needed")).distinct()
+    placed = (ends.withColumnRenamed("needed", "call_id").join(needs.select(KEY), KEY, "left_anti")
+              .withColumn("step", F.lit(0)))
+    # One folder for all rounds keeps the plan short.
+    folder, schema, n = work_dir(spark, "steps"), placed.schema, 0
+    while True:
+        placed.write.parquet(f"{folder}/{n}")
+        placed = spark.read.schema(schema).parquet(f"{folder}/{n}")
+        if placed.isEmpty():
+            break
+        known = placed.select("conv_id", F.col("call_id").alias("needed"), "step")
+        waiting = stored(waiting.join(placed.select(KEY), KEY, "left_anti").join(known, ["conv_id", "needed"], "left").select(
+            *KEY, "needed", "far", F.coalesce("at", F.col("step") + F.col("far")).alias("at")), "waiting")
+        placed = (waiting.groupBy(KEY).agg(F.max("at").alias("step"), F.count_if(F.col("at").isNull()).alias("open"))
+                  .where("open = 0").drop("open"))
+        n += 1
+    found = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    chained = ways.join(found.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"]).select(
+        *KEY, (F.col("step") + F.col("far")).alias("step"))
+    return needs.select(KEY).distinct().join(found.unionByName(chained), KEY, "left")
 
 
 def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping[str, Any]]) -> DataFrame:

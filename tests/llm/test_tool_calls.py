@@ -6,7 +6,9 @@ import json
 
 import pytest
 
+from bazaar.llm import tool_calls
 from bazaar.llm.tool_calls import canonical, link_calls, parse, schema_errors
+from bazaar.operators.staging import stored
 
 CALLS = "conv_id bigint, turn bigint, call_id string, name string, arguments string"
 RESULTS = "conv_id bigint, turn bigint, call_id string, content string"
@@ -75,3 +77,15 @@ def test_what_is_not_json(text):
 def test_canonical_form_depends_on_the_value_only():
     assert canonical(parse('{ "b": [1.0, 1e2, 0.5], "a": "\\u00e9" }')) == '{"a":"é","b":[1,100,0.5]}'
     assert parse(canonical(parse('{"b": [1, {"c": "\\n"}]}'))) == {"b": [1, {"c": "\n"}]}
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    """Made-up calls: a chain of 60, a call that needs its end and its middle, one after that, and a circle."""
+    written = []
+    monkeypatch.setattr(tool_calls, "stored", lambda df, name: written.append(name) or stored(df, name))
+    rows = [(1, str(n), str(n - 1)) for n in range(1, 61)]
+    rows += [(1, "both", "60"), (1, "both", "30"), (1, "last", "both"), (1, "x", "y"), (1, "y", "x"), (1, "z", "x"), (1, "z", "1")]
+    found = tool_calls.steps(spark.createDataFrame(rows, "conv_id long, call_id string, needed string"))
+    expected = {str(n): n for n in range(1, 61)} | {"both": 61, "last": 62, "x": None, "y": None, "z": None}
+    assert {r.call_id: r.step for r in found.collect()} == expected
+    assert len(written) < 20
