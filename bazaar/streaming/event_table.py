@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.timefmt import utc_date
 from bazaar.session import ensure_utc
 from bazaar.sources.schemas import ddl_of
-from bazaar.streaming.source import event_stream, new_events, read_written, run_available, seen_events
+from bazaar.streaming.source import event_stream, gathered, new_events, read_written, run_available, seen_events
 
 EVENTS_DDL = ddl_of("activity") + ", event_date date"
 LOG_DDL = "folder string, batch_id bigint"
@@ -63,7 +63,8 @@ def publish(events: DataFrame, table_dir: str, batch_id: int) -> None:
     if not read_written(spark, log, LOG_DDL).isEmpty():
         return
     folder = _new_folder("batch", batch_id)
-    _write(events.withColumn("event_date", utc_date("event_ts")).hint("rebalance", "event_date"), table_dir, folder)
+    with gathered(events.withColumn("event_date", utc_date("event_ts")), ["event_date"]) as dated:
+        _write(dated, table_dir, folder)
     _name(spark, log, folder, batch_id)
 
 

@@ -112,6 +112,14 @@ def test_compaction_between_batches(spark, folders, monkeypatch):
     assert sum(n for n, _ in files.values()) == 9 and all(f <= -(-n // 2) for n, f in files.values())
 
 
+def test_a_batch_writes_one_small_file_per_date(spark, folders):
+    """However many partitions the state has."""
+    land(spark, folders("landing"), [event(i, i % 48, i) for i in range(200)])
+    event_table.ingest_events(spark, folders("landing"), folders("table"), folders("c1"))
+    files = event_table.files_per_date(event_table.read_event_table(spark, folders("table"))).collect()
+    assert len(files) == 3 and {r.n_files for r in files} == {1} and sum(r.n_rows for r in files) == 200
+
+
 def test_empty_table(spark, folders):
     event_table.open_table(spark, folders("table"))
     event_table.compact(spark, folders("table"))
