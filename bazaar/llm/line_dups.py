@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.corpus import fresh_name, read_corpus
-from bazaar.llm.linking import LINKS, block_pairs, link_sets, stars
+from bazaar.llm.linking import LINKS, block_pairs, link_sets, runs, stars
 from bazaar.llm.membership import id_filter, maybe_among
 from bazaar.llm.words import BLOCK_BYTES, mix
 from bazaar.operators.components import components
@@ -35,6 +35,9 @@ BINS = BANDS * ROWS
 #: Characters of a list that one block may have.
 LIST_CHARS = 4_000_000
 
+#: Band keys are shuffled in parts by their first bits, this many keys at once.
+PART_BITS, PACKED_KEYS = 12, 1_000_000
+
 #: Lines worked on at once, so that the number of a bin fits into 24 bits.
 MOST_LINES = 130_000
 
@@ -131,8 +134,31 @@ def distinct_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StringArray
 
 
 def band_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (part, keys, ids): the band keys of many lines, dealt by their first bits.
+
+    Shuffling lists of keys costs far less than shuffling a row for each key.
+    """
+    held, size = [], 0
     for lines in distinct_lines(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in Lines(lines).bands()], ["key", "id"])
+        held.append(Lines(lines).bands())
+        size += len(held[-1][0])
+        if size >= PACKED_KEYS:
+            yield packed(held)
+            held, size = [], 0
+    if held:
+        yield packed(held)
+
+
+def packed(bands: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    keys, ids = (np.concatenate(x) for x in zip(*bands, strict=True))
+    part = (keys.view(np.uint64) >> np.uint64(64 - PART_BITS)).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    ends = np.cumsum(np.bincount(part, minlength=1 << PART_BITS))
+    filled = np.flatnonzero(np.diff(ends, prepend=0))
+    offsets = pa.array(np.append(0, ends[filled]), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(filled, pa.int32()), *(pa.ListArray.from_arrays(offsets, pa.array(x[order])) for x in (keys, ids))],
+        ["part", "keys", "ids"])
 
 
 def identified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,26 +167,24 @@ def identified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def meeting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(list, id) for lines that share a key, from rows (key, id) sorted by both.
+    """(list, id) for lines that share a key, from rows of ``band_keys`` sorted by part.
 
     A list is named by its lines, so near copies that meet in many bands make one list.
     """
-    held = [np.empty((0, 2), np.int64)]
-    for batch in batches:
-        rows = np.stack([batch.column(k).to_numpy() for k in (0, 1)], 1)
-        if not len(rows):
-            continue
-        # The last key may go on in the next batch.
-        last = np.searchsorted(rows[:, 0], rows[-1, 0])
-        if last or held[-1][-1:, 0].tolist() != [rows[0, 0]]:
-            yield lists_of(np.concatenate([*held, rows[:last]]))
-            held = []
-        held.append(rows[last:])
-    yield lists_of(np.concatenate(held))
-
-
-def lists_of(rows: np.ndarray) -> pa.RecordBatch:
-    """(list, id) of the keys in ``rows`` that several ids have."""
+    for rows in runs(batches, 1):
+        yield lists_of(*(pc.list_flatten(rows.column(c)).to_numpy() for c in ("keys", "ids")))
+
+
+def lists_of(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """(list, id) of the ``keys`` that several ids have."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    again = keys[1:] == keys[:-1]
+    # Most keys occur once; only the others are sorted by id too.
+    shared = np.append(again, False) | np.append(False, again) if len(keys) else np.empty(0, bool)
+    keys, ids = keys[shared], ids[order[shared]]
+    order = np.lexsort((ids, keys))
+    rows = np.stack([keys[order], ids[order]], 1)
     rows = rows[np.append(True, (rows[1:] != rows[:-1]).any(1))] if len(rows) else rows
     keys, ids = rows[:, 0], rows[:, 1]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
@@ -230,8 +254,8 @@ def exact_links(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def similar_lines(docs: DataFrame) -> DataFrame:
     """(id, component) of lines that have near copies; equal lines share an id."""
-    lists = stored(docs.select("text").mapInArrow(band_keys, "key bigint, id bigint")
-                   .repartition("key").sortWithinPartitions("key", "id")
+    lists = stored(docs.select("text").mapInArrow(band_keys, "part int, keys array<bigint>, ids array<bigint>")
+                   .repartition("part").sortWithinPartitions("part")
                    .mapInArrow(meeting, "list bigint, id bigint").distinct(), "lists")
     among = maybe_among(id_filter(lists.select("id").distinct()))
     texts = (docs.select("text").mapInArrow(identified, "id bigint, line string").where(among(F.col("id")))
