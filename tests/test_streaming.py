@@ -56,6 +56,16 @@ def test_dedup_keeps_first_copy_across_restart(spark):
     assert first_two.replace(tzinfo=None) == (T0 + dt.timedelta(minutes=4)).replace(tzinfo=None)
 
 
+def test_only_ids_of_events_stay_in_the_state(spark):
+    landing, out, ckpt = _dirs()
+    _land(spark, landing, FIRST + SECOND)
+    jobs.dedup_events(spark, landing, out, ckpt)
+    state = spark.read.format("statestore").load(ckpt)
+    assert state.select("key.*").columns == ["event_id"]
+    assert not {"row", "props"} & set(state.select("value.*").columns)
+    assert sorted(r.event_id for r in state.select("key.*").collect()) == [1, 2, 3, 5, 6, 7, 8]
+
+
 def test_tumbling_counts_split_late_rows(spark):
     landing, out, ckpt = _dirs()
     _land(spark, landing, FIRST)
