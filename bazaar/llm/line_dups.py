@@ -13,6 +13,7 @@ each group the first line stays, by doc_id and position.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ BANDS, ROWS = 20, 6
 BINS = BANDS * ROWS
 #: Characters of a list that one block may have.
 LIST_CHARS = 4_000_000
+#: Lines times distinct shingles of a list that is compared as one matrix.
+MATRIX_CELLS = 1_000_000
 
 #: Band keys are shuffled in parts by their first bits, this many keys at once.
 PART_BITS, PACKED_KEYS = 12, 1_000_000
@@ -50,6 +53,18 @@ def comparable(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(lines.offsets, pc.utf8_trim_whitespace(lines.flatten()))
 
 
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The base and its inverse to the powers of 0 to ``size``, modulo 2**64."""
+    return tuple(np.multiply.accumulate(np.append(np.uint64(1), np.full(size, b, np.uint64)))
+                 for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
+@cache
+def usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Enough for all blocks but those of a single long text."""
+    return powers(BLOCK_BYTES)
+
+
 class Lines:
     """Hashes of lines and of their shingles."""
 
@@ -57,9 +72,9 @@ class Lines:
         self.count = len(lines)
         chars = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), np.uint32)
         self.first = np.concatenate(([0], np.cumsum(pc.utf8_length(lines).to_numpy(), dtype=np.int64)))
-        up, self.down = (np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(len(chars), b, np.uint64))))
-                         for b in (_BASE, pow(_BASE, -1, 1 << 64)))
-        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((chars + np.uint64(1)) * up[:-1])))
+        up, self.down = usual_powers() if len(chars) <= BLOCK_BYTES else powers(len(chars))
+        self.sums = np.zeros(len(chars) + 1, np.uint64)
+        np.cumsum((chars + np.uint64(1)) * up[:len(chars)], out=self.sums[1:])
         #: One number for each line; the empty line has 0.
         self.id = self._hash(self.first[:-1], self.first[1:]).view(np.int64)
         self.id[self.first[:-1] == self.first[1:]] = 0
@@ -77,14 +92,16 @@ class Lines:
         return (np.concatenate((line[:1 - SHINGLE][inside], short)),
                 np.concatenate((found[inside], self.id[short].view(np.uint64))))
 
-    def sets(self) -> tuple[np.ndarray, np.ndarray]:
-        """The shingles of each line without repeats, and where each line's begin."""
+    def sets(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """The shingles of each line without repeats, where each line's begin, and the bits of a shingle.
+
+        A value is the line's number, then a shingle's hash in the lower bits, so all values are sorted.
+        """
         line, shingle = self.shingles()
-        order = np.lexsort((shingle, line))
-        line, shingle = line[order], shingle[order]
-        new = np.ones(len(line), bool)
-        new[1:] = (line[1:] != line[:-1]) | (shingle[1:] != shingle[:-1])
-        return shingle[new], np.searchsorted(line[new], np.arange(self.count + 1))
+        bits = 64 - self.count.bit_length()
+        found = np.sort(line.astype(np.uint64) << np.uint64(bits) | shingle >> np.uint64(64 - bits))
+        found = found[np.append(True, found[1:] != found[:-1])] if len(found) else found
+        return found, np.searchsorted(found, np.arange(self.count + 1, dtype=np.uint64) << np.uint64(bits)), bits
 
     def bands(self) -> tuple[np.ndarray, np.ndarray]:
         """Keys of all bands of the lines that have shingles, and the ids of their lines."""
@@ -222,33 +239,50 @@ def whole_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, n
         yield table, starts(table)
 
 
+def similar_sets(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A group number for every set, as from ``link_sets``.  Small lists are compared as one matrix."""
+    size = np.diff(first)
+    known, code = np.unique(values, return_inverse=True)
+    if len(size) * len(known) > MATRIX_CELLS:
+        return link_sets(values, first, lambda i, others, overlap: 100 * overlap >= SIMILARITY * (
+            size[i] + size[others] - overlap))
+    has = np.zeros((len(size), len(known)), np.float32)
+    has[np.repeat(np.arange(len(size)), size), code] = 1
+    overlap = (has @ has.T).astype(np.int64)
+    linked = 100 * overlap >= SIMILARITY * (size[:, None] + size - overlap)
+    group = np.arange(len(size))
+    while True:
+        least = np.where(linked, group, len(size)).min(axis=1)
+        if (least == group).all():
+            return group
+        group = least
+
+
 def exact_links(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between rows (list, one, two, id, line) whose full sets are similar."""
     for table, start in whole_lists(rows):
         ids = table.column("id").to_numpy()
-        values, first = Lines(table.column("line").combine_chunks()).sets()
+        values, first, bits = Lines(table.column("line").combine_chunks()).sets()
         size = np.diff(first)
         members = np.diff(np.append(start, len(ids)))
 
-        # Most lists are pairs; all of them are compared at once.
-        a = start[members == 2]
-        of = np.full(len(ids), -1)
-        of[a] = of[a + 1] = np.arange(len(a))
-        owner = np.repeat(of, size)
-        mine = owner >= 0
-        order = np.lexsort((values[mine], owner[mine]))
-        value, owner = values[mine][order], owner[mine][order]
-        overlap = np.bincount(owner[1:][(value[1:] == value[:-1]) & (owner[1:] == owner[:-1])], minlength=len(a))
-        a = a[100 * overlap >= SIMILARITY * (size[a] + size[a + 1] - overlap)]
-        found = [(np.maximum(ids[a], ids[a + 1]), np.minimum(ids[a], ids[a + 1]))]
-
-        for low, n in zip(start[members > 2], members[members > 2], strict=True):
-            own, many = first[low:low + n + 1], size[low:low + n]
-
-            def similar(i: int, others: np.ndarray, overlap: np.ndarray, many: np.ndarray = many) -> np.ndarray:
-                return 100 * overlap >= SIMILARITY * (many[i] + many[others] - overlap)
-
-            found.append(stars(ids[low:low + n], link_sets(values[own[0]:own[-1]], own - own[0], similar)))
+        # Most lists are near copies of their first line; all lines are compared with that one at once.
+        head = np.repeat(start, members)
+        away = np.repeat((np.arange(len(ids)) - head).astype(np.uint64) << np.uint64(bits), size)
+        wanted = values - away  # the same shingle of the list's first line
+        same = values[np.searchsorted(values, wanted)] == wanted
+        overlap = np.diff(np.append(0, np.cumsum(same))[first])
+        near = 100 * overlap >= SIMILARITY * (size + size[head] - overlap)
+        whole = np.logical_and.reduceat(near, start)
+        least = np.repeat(np.minimum.reduceat(ids, start), members)
+        linked = np.repeat(whole, members) & (ids != least)
+        found = [(ids[linked], least[linked])]
+
+        values &= np.uint64((1 << bits) - 1)
+        mixed = ~whole & (members > 2)
+        for low, n in zip(start[mixed], members[mixed], strict=True):
+            own = first[low:low + n + 1]
+            found.append(stars(ids[low:low + n], similar_sets(values[own[0]:own[-1]], own - own[0])))
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["a", "b"])
 
 

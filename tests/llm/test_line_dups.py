@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from bazaar.llm import line_dups
@@ -83,3 +85,34 @@ def test_unlike_lines_meet_in_no_large_list(spark, tiny):
     expected = by_comparing_all([(r.doc_id, r.text) for r in docs.collect()])
     wanted = sum(map(len, expected.values()))
     assert wanted and sum(len(found[i] & set(lines)) for i, lines in expected.items()) >= 0.99 * wanted
+
+
+def near_copies(rng: random.Random, n: int) -> list[str]:
+    text = " ".join(words(rng, 40))
+    return [text[:at] + "#" + text[at + 1:] for at in rng.sample(range(len(text)), n)]
+
+
+def listed(lists: list[list[str]]) -> pa.RecordBatch:
+    of = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    lines = [line for x in lists for line in x]
+    none = np.zeros(len(lines), np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (of, none, none, np.arange(len(lines)), lines)],
+                                      ["list", "one", "two", "id", "line"])
+
+
+def test_lists_of_near_copies_are_not_compared_one_by_one(monkeypatch):
+    """All lines are compared with their list's first at once, so no list needs a step for each of its lines."""
+    monkeypatch.setattr(line_dups, "link_sets", lambda *_: pytest.fail("compared line by line"))
+    rng = random.Random(4)
+    lists = [near_copies(rng, n) for n in (2, 5, 30)] + [near_copies(rng, 3) + near_copies(rng, 4), ["one line", "another"]]
+    links = [(a, b) for batch in line_dups.exact_links([listed(lists)]) for a, b in zip(*batch.to_pydict().values(), strict=True)]
+    assert sorted(links) == [(1, 0), *((i, 2) for i in range(3, 7)), *((i, 7) for i in range(8, 37)),
+                             (38, 37), (39, 37), (41, 40), (42, 40), (43, 40)]
+
+
+@pytest.mark.parametrize("cells", [0, 10**9], ids=["line by line", "matrix"])
+def test_groups_follow_links_through_other_lines(monkeypatch, cells):
+    monkeypatch.setattr(line_dups, "MATRIX_CELLS", cells)
+    sets = [range(0, 100), range(20, 120), range(10, 110), range(500, 600), range(505, 605)]
+    group = line_dups.similar_sets(np.concatenate(sets), np.arange(0, 501, 100)).tolist()
+    assert group[0] == group[1] == group[2] != group[3] == group[4]
